@@ -1,0 +1,107 @@
+"""Manifests as real files, at ``<root>/<center code>/<manifest id>/storage_manifest.csv``.
+
+Spark's file sources skip empty files and keep the whole listing in one process, and its sinks
+cannot name a file. Files are therefore listed, read and written by the tasks, through Arrow's file
+systems. The task functions are nested, so that workers don't need this package installed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheafwork.sources.folders import Folder
+from sheafwork.sources.literals import literal_table
+
+FILE_NAME = "storage_manifest.csv"
+
+_BYTES_PER_BATCH = 16 << 20
+
+
+def write_manifest_folder(manifests: DataFrame, root: str) -> None:
+    """Store each ``csv_text`` unchanged under its ``center_code`` and ``manifest_id``.
+
+    A file gets its name only once it is whole, so a lost or repeated task does no harm.
+    """
+    uri = _arrow_uri(manifests.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder, content in zip(batch["folder"].to_pylist(), batch["content"]):
+                system.create_dir(f"{base}/{folder}")
+                unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as stream:
+                    stream.write(content.as_buffer())
+                system.move(unfinished, f"{base}/{folder}/{FILE_NAME}")
+            yield batch.select(["folder"])
+
+    files = manifests.where("csv_text IS NOT NULL").select(
+        F.concat_ws("/", _escape("center_code"), _escape("manifest_id")).alias("folder"),
+        F.col("csv_text").cast("binary").alias("content"),
+    )
+    files.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+
+
+def read_manifest_folder(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file: ``center_code``, ``manifest_id`` and ``csv_text``, null if not UTF-8."""
+    uri = _arrow_uri(spark, root)
+
+    def list_manifests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for center in (name for batch in batches for name in batch["folder"].to_pylist()):
+            if system.get_file_info(f"{base}/{center}").is_file:
+                continue
+            entries = system.get_file_info(fs.FileSelector(f"{base}/{center}"))
+            folders = [f"{center}/{entry.base_name}" for entry in entries if not entry.is_file]
+            yield pa.record_batch({"folder": pa.array(folders, pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        files, size = [], 0
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            try:
+                with system.open_input_stream(f"{base}/{folder}/{FILE_NAME}") as stream:
+                    content = stream.read()
+            except FileNotFoundError:
+                continue
+            files.append({"folder": folder, "content": content})
+            size += len(folder) + len(content)
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    centers = literal_table(spark, zip(Folder(spark, root).names()), "folder string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        centers.repartition(tasks)
+        .mapInArrow(list_manifests, "folder string")
+        .repartition(tasks, "folder")
+        .mapInArrow(read, "folder string, content binary")
+        .select(
+            _unescape(F.substring_index("folder", "/", 1)).alias("center_code"),
+            _unescape(F.substring_index("folder", "/", -1)).alias("manifest_id"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
+        )
+    )
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return Folder(spark, path).uri().replace("s3a://", "s3://", 1)
+
+
+def _escape(name: str) -> Column:
+    """Percent-encode a folder name, dots included, so that no id can point outside the root."""
+    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    return F.replace(encoded, F.lit("."), F.lit("%2E"))
+
+
+def _unescape(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
