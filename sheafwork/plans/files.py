@@ -1,0 +1,153 @@
+"""Jobs that take CSV files in or hand CSV files over."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheafwork.concurrency import for_each
+from sheafwork.functions.text import sanitize_name, sql_text
+from sheafwork.operators.catalog import file_facts
+from sheafwork.operators.enrich import FILE_FACTS
+from sheafwork.operators.layout import SPARK_TYPES, TableLayout, table_layouts
+from sheafwork.operators.parsing import explode_records, header_names, parse_manifests
+from sheafwork.plans.consolidation import Consolidation
+from sheafwork.plans.publishing import refused_tables
+from sheafwork.plans.refresh import combine, judged_records
+from sheafwork.settings import DEFAULTS, Settings
+from sheafwork.sources.inputs import Source
+from sheafwork.sources.literals import literal_table
+from sheafwork.sources.manifest_folder import read_manifest_folder, write_manifest_folder
+from sheafwork.sources.scratch import work_folder
+from sheafwork.sources.tables import CsvTable, VersionedTable
+from sheafwork.sources.warehouse import Warehouse, on_shelf_of, stored_name, union_all
+
+_TRANSFER_LIST_SCHEMA = (
+    "cds_release string, entity_id string, file_name string, file_size bigint, md5 string, "
+    "cloud_storage_path string, list string"
+)
+_HELD_BACK = "held_back"
+
+
+def ingest_folder(spark: SparkSession, root: str, target: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Parse a tree of manifest files into ``target``, and account for every file.
+
+    The table ``records`` gets each record with its file and ``row_idx``; a file without records
+    has one row without an index. The table ``malformed`` names the files that were set aside.
+    """
+    parsed = parse_manifests(read_manifest_folder(spark, root), settings.null_tokens)
+    judged = parsed.withColumn("malformed", F.expr("malformed IS NOT FALSE")).withColumn(
+        "records", F.expr("IF(malformed, NULL, records)")
+    )
+    file = ["manifest_id", "center_code", "malformed"]
+    rows = explode_records(judged, header_names(), file, outer=True)
+    table = VersionedTable(spark, f"{target}/records", rows.schema)
+    records = table.read(table.replace(rows))
+    VersionedTable(spark, f"{target}/malformed").replace(
+        records.where("malformed").select("center_code", "manifest_id")
+    )
+
+    counts = {
+        "header_count": "max(size(cell_names))",
+        "record_count": "count(row_idx)",
+        "filled_cells": "sum(size(array_compact(cell_values)))",
+        "cell_chars": "sum(length(concat_ws('', cell_values)))",
+    }
+    return records.groupBy(*file).agg(
+        *(F.expr(f"IF(malformed, NULL, bigint({sql})) AS {name}") for name, sql in counts.items())
+    )
+
+
+def ingest_manifest_folder(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Download the chosen manifests into a fresh folder tree, and ingest the files from there."""
+    downloads = work_folder(spark, "manifests")
+    write_manifest_folder(Consolidation(spark, source, settings).fetched, downloads)
+    return ingest_folder(spark, downloads, target or work_folder(spark, "ingest"), settings)
+
+
+def load_csv_tables(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Hand every table over as CSV, load it under its declared schema, and profile what arrived.
+
+    The CSV folders lie under ``csv`` in the target. Types and descriptions come from the
+    dictionary, never from guessing.
+    """
+    run = Consolidation(spark, source, settings)
+    warehouse = Warehouse.at(spark, target)
+    combined = Warehouse.at(spark).store_combined(combine(run, judged_records(run.accepted)))
+    layouts = table_layouts(run.dictionary(combined.select("component").distinct()))
+
+    def hand_over(layout: TableLayout) -> None:
+        files = CsvTable(spark, f"{warehouse.root}/csv/{stored_name(layout.component)}", layout.schema)
+        written = files.replace(layout.project(combined.where(on_shelf_of(layout.component))))
+        warehouse.table(layout.component).replace(files.read(written))
+
+    refused = refused_tables(layouts)
+    loadable = [layout for layout in layouts if layout.component not in refused]
+    for load in for_each(spark, hand_over, loadable, settings.concurrent_writes).values():
+        load.result()
+    return profile_columns(warehouse)
+
+
+def profile_columns(warehouse: Warehouse) -> DataFrame:
+    """Rows, filled cells, distinct values and characters of every column of every stored table."""
+    spark, tables = warehouse.spark, warehouse.read_tables()
+    type_names = {kind: name for name, kind in SPARK_TYPES.items()}
+    columns = [
+        (component, position, column.name, type_names[column.dataType])
+        for component, table in tables.items()
+        for position, column in enumerate(table.schema)
+    ]
+    cells = [
+        table.selectExpr(
+            f"{sql_text(component)} AS component",
+            f"posexplode(array({', '.join(f'string(`{name}`)' for name in table.columns)}))",
+        )
+        for component, table in tables.items()
+    ]
+    measures = (
+        union_all(spark, cells, "component string, pos int, col string")
+        .groupBy("component", "pos", "col")
+        .count()
+        .groupBy("component", "pos")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(col IS NULL, 0, count)) AS filled_cells"),
+            F.expr("count(col) AS distinct_values"),
+            F.expr("coalesce(sum(length(col) * count), 0) AS cell_chars"),
+        )
+    )
+    names = literal_table(spark, columns, "component string, pos int, column_name string, data_type string")
+    return names.join(measures, ["component", "pos"]).drop("pos")
+
+
+def export_transfer_packages(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Write one CSV file list per transfer package, replacing any earlier export, and read it back.
+
+    An archive needs each file's name, size, checksum and address. Files that lack one of them go
+    to a common held-back list instead.
+    """
+    run = Consolidation(spark, source, settings)
+    packaged = run.inputs["released_entities"].select("cds_release", "entity_id").dropna().distinct()
+    files = file_facts(run.live_files.withColumnRenamed("entity_name", "file_name"), "file_name")
+
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("file_name", *FILE_FACTS)))
+    package_folder = F.concat_ws(
+        "_", F.substring(sanitize_name("cds_release"), 1, 64), F.md5("cds_release")
+    )
+    entries = packaged.join(files, "entity_id", "left").select(
+        "cds_release",
+        "entity_id",
+        "file_name",
+        *FILE_FACTS,
+        F.when(complete, package_folder).otherwise(_HELD_BACK).alias("list"),
+    )
+    export = CsvTable(spark, target or work_folder(spark, "packages"), _TRANSFER_LIST_SCHEMA, ["list"])
+    lists = export.read(export.replace(entries.hint("rebalance", "list")))
+    outcome = F.when(F.col("list") == _HELD_BACK, "held").otherwise("listed")
+    return lists.withColumn("outcome", outcome).drop("list")
