@@ -3,42 +3,56 @@
 Spark's CSV source applies one header to all of its files by position, and ``from_csv`` needs a
 fixed width. Manifests have a header each, of any width, so they are split with patterns instead.
 Every repeated group is possessive, which keeps matching linear and off the stack for any length.
+
+The functions take and return SQL expressions, since they are mostly used inside SQL lambdas.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from sheafwork.functions.text import sql_text
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BYTE_ORDER_MARK = sql_text("\N{BYTE ORDER MARK}")
+_QUOTE, _DOUBLED_QUOTE = sql_text('"'), sql_text('""')
 
 # A quote opens a field only at the field's start; elsewhere, as in `5" disk`, it is plain text.
 _INSIDE_QUOTES = '(?:[^"]+|"")*+'
-_RECORD = rf'(?:[^"\r\n]+|(?:\A|(?<=[,\n]))"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
-_FIELD = f',((?:"{_INSIDE_QUOTES})?+[^,]*)'
-_ENCLOSED = rf'\A"({_INSIDE_QUOTES})"'
-_UNCLOSED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_RECORD = sql_text(rf'(?:[^"\r\n]+|(?:\A|(?<=[,\n]))"{_INSIDE_QUOTES}"?|"|\r(?!\n))++')
+_FIELD = sql_text(f',((?:"{_INSIDE_QUOTES})?+[^,]*)')
+_ENCLOSED = sql_text(rf'\A"({_INSIDE_QUOTES})"')
+_UNCLOSED = sql_text(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z')
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: str) -> str:
     """The records of a CSV file, still as text, without a byte-order mark or empty lines."""
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    body = f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), {text})"
+    return f"regexp_extract_all({body}, {_RECORD}, 0)"
+
 
+def split_header(record: str) -> str:
+    """The unquoted fields of one record, none of them null."""
+    return f"transform({_raw_fields(record)}, field -> {_unquote('field')})"
 
-def split_fields(record: Column) -> Column:
-    """The unquoted fields of one record. Most records hold no quote and take a plain split."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
 
+def split_cells(record: str, null_tokens: Sequence[str]) -> str:
+    """The unquoted fields of one record, with null for empty ones and null tokens, quoted or not."""
+    missing = ["", *null_tokens]
+    quoted = ['"' + token.replace('"', '""') + '"' for token in missing]
+    is_missing = f"field IN ({', '.join(map(sql_text, missing + quoted))})"
+    return f"transform({_raw_fields(record)}, field -> IF({is_missing}, NULL, {_unquote('field')}))"
 
-def has_unclosed_quote(record: Column) -> Column:
+
+def has_unclosed_quote(record: str) -> str:
     """Whether a record ends inside quotes, which only the last record of a file can do."""
-    return record.rlike(_UNCLOSED)
+    return f"regexp_like({record}, {_UNCLOSED})"
+
+
+def _raw_fields(record: str) -> str:
+    quoted = f"regexp_extract_all(',' || {record}, {_FIELD}, 1)"
+    return f"IF(contains({record}, {_QUOTE}), {quoted}, split({record}, ','))"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _unquote(field: str) -> str:
+    inner = f"replace(regexp_replace({field}, {_ENCLOSED}, '$1'), {_DOUBLED_QUOTE}, {_QUOTE})"
+    return f"IF(startswith({field}, {_QUOTE}), {inner}, {field})"

@@ -10,69 +10,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One bit for each sort of cell; a column's type follows from the bits that its cells set.
-_MISSING, _INTEGER, _NEGATIVE, _UNSIGNED, _HUGE, _FLOAT, _BOOLEAN, _TEXT = (1 << n for n in range(8))
+_INTEGER = r"\A\s*[+-]?\d+\s*\z"
+_NUMBER = r"(?i)\A(\s*[+-]?(\d++\.?\d*|\.\d+)(e[+-]?\d{1,3})?\s*|[+-]?inf(inity)?)\z"
+_BOOLEAN = r"(?i)\A(true|false)\z"
 
-_INTEGER_TEXT = r"\A\s*[+-]?\d+\s*\z"
-_FLOAT_TEXT = r"(?i)\A(\s*[+-]?(\d++\.?\d*|\.\d+)(e[+-]?\d{1,3})?\s*|[+-]?inf(inity)?)\z"
-_BOOLEAN_TEXT = r"(?i)\A(true|false)\z"
 
+def guess_column_type(records: Column, position: Column) -> Column:
+    """The type of one column of a file: ``integer``, ``float``, ``boolean``, or null for text.
 
-def guess_column_types(header: Column, records: Column) -> Column:
-    """For each column of one file: ``integer``, ``float``, ``boolean``, or null for text."""
+    Each test ends at the first cell that fails it, so a text column costs next to nothing.
+    """
 
-    def sorts_in_column(_: Column, position: Column) -> Column:
-        return F.aggregate(
-            records, F.lit(0), lambda seen, record: seen.bitwiseOR(_sort_of(F.get(record, position)))
+    def all_filled_match(pattern: str) -> Column:
+        return F.forall(records, lambda r: F.coalesce(F.get(r, position).rlike(pattern), F.lit(True)))
+
+    def all_filled_within(low: int, high: int) -> Column:
+        bounds = F.expr(f"{low}BD"), F.expr(f"{high}BD")
+        return F.forall(
+            records,
+            lambda r: F.coalesce(_whole(F.get(r, position)).between(*bounds), F.get(r, position).isNull()),
         )
 
-    return F.transform(F.transform(header, sorts_in_column), _column_type)
+    has_gap = F.exists(records, lambda r: F.get(r, position).isNull())
+    numeric_type = (
+        F.when(~all_filled_match(_INTEGER), "float")
+        .when(all_filled_within(-(2**63), 2**63 - 1), F.when(has_gap, "float").otherwise("integer"))
+        .when(~has_gap & all_filled_within(0, 2**64 - 1), "integer")
+    )
+    return F.when(all_filled_match(_NUMBER), numeric_type).when(all_filled_match(_BOOLEAN), "boolean")
 
 
 def respell(value: Column, column_type: Column) -> Column:
     """A cell as it prints once its column has the guessed type."""
     return (
-        F.when(column_type == "integer", _whole_number(value).cast("string"))
+        F.when(column_type.isNull() | value.isNull(), value)
+        .when(column_type == "integer", _whole(value).cast("string"))
         .when(column_type == "float", _float_text(value.try_cast("double")))
-        .when(column_type == "boolean", F.initcap(value))
-        .otherwise(value)
+        .when(F.lower(value) == "true", "True")
+        .otherwise("False")
     )
 
 
-def _whole_number(value: Column) -> Column:
+def _whole(value: Column) -> Column:
     return value.try_cast("decimal(38,0)")
 
 
-def _sort_of(value: Column) -> Column:
-    number = _whole_number(value)
-    width = (
-        F.when(number.between(0, 2**63 - 1), _INTEGER)
-        .when(number.between(-(2**63), -1), _NEGATIVE)
-        .when(number.between(0, _whole_number(F.lit(str(2**64 - 1)))), _UNSIGNED)
-        .otherwise(_HUGE)
-    )
-    return (
-        F.when(value.isNull(), _MISSING)
-        .when(value.rlike(_INTEGER_TEXT), width)
-        .when(value.rlike(_FLOAT_TEXT), _FLOAT)
-        .when(value.rlike(_BOOLEAN_TEXT), _BOOLEAN)
-        .otherwise(_TEXT)
-    )
-
-
-def _column_type(seen: Column) -> Column:
-    def only(sorts: int) -> Column:
-        return seen.bitwiseAND(~sorts) == 0
-
-    has_fraction = seen.bitwiseAND(_FLOAT) != 0
-    return (
-        F.when(only(_INTEGER | _NEGATIVE) | only(_INTEGER | _UNSIGNED), "integer")
-        .when(only(_INTEGER | _NEGATIVE | _MISSING), "float")
-        .when(has_fraction & only(~(_BOOLEAN | _TEXT)), "float")
-        .when(only(_BOOLEAN | _MISSING), "boolean")
-    )
-
-
 def _float_text(number: Column) -> Column:
     """Python's spelling of a float, which turns scientific later than the JVM's does."""
     text = number.cast("string")
@@ -80,7 +62,7 @@ def _float_text(number: Column) -> Column:
     mantissa = F.regexp_replace(text, r"(\.0)?E.*", "")
     exponent = F.format_string("e%+03d", F.substring_index(text, "E", -1).cast("int"))
     return (
-        F.when(~text.contains("E"), text)
+        F.when(~text.contains("E"), F.replace(text, F.lit("Infinity"), F.lit("inf")))
         .when((F.abs(number) >= 1e-4) & (F.abs(number) < 1e16), plain)
         .otherwise(F.concat(mantissa, exponent))
     )

@@ -11,48 +11,46 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafwork.functions.cells import normalize_cells
-from sheafwork.functions.csv import has_unclosed_quote, split_fields, split_records
+from sheafwork.functions import csv
 from sheafwork.functions.text import sql_text
-from sheafwork.functions.type_guessing import guess_column_types, respell
+from sheafwork.functions.type_guessing import guess_column_type, respell
 
 
 def parse_manifests(files: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
-    """Replace ``csv_text`` by ``header``, ``first_record``, ``records`` and ``malformed``.
+    """Parse ``csv_text`` into ``header``, ``first_record``, ``records`` and ``malformed``.
 
     A file is malformed if a quote is never closed or a record is longer than the header. The
     header and first record are split ahead of the rest, so that a filter on them spares the work
     of splitting unwanted files.
     """
-
-    def parse(line: Column) -> Column:
-        return normalize_cells(split_fields(line), null_tokens)
-
-    body = F.expr("slice(lines, 2, array_size(lines))")
-    too_long = F.expr("exists(records, record -> size(record) > size(header))")
-    unclosed = F.coalesce(has_unclosed_quote(F.expr("try_element_at(lines, -1)")), F.lit(False))
-
-    files = _compute_once(files, lines=split_records(F.col("csv_text")))
+    body = "slice(lines, 2, array_size(lines))"
+    files = _compute_once(files, lines=csv.split_records("csv_text"))
     files = _compute_once(
         files,
-        header=F.coalesce(split_fields(F.get("lines", 0)), F.array()),
-        first_record=parse(F.get("lines", 1)),
+        header=f"coalesce({csv.split_header('get(lines, 0)')}, array())",
+        first_record=csv.split_cells("get(lines, 1)", null_tokens),
     )
-    files = _compute_once(files, records=F.transform(body, parse), unclosed=unclosed)
-    return files.withColumn("malformed", F.col("unclosed") | too_long).drop(
-        "csv_text", "lines", "unclosed"
+    files = _compute_once(
+        files,
+        records=f"transform({body}, line -> {csv.split_cells('line', null_tokens)})",
+        unclosed=f"{csv.has_unclosed_quote('try_element_at(lines, -1)')} IS TRUE",
     )
+    malformed = F.expr("unclosed OR exists(records, record -> size(record) > size(header))")
+    return files.withColumn("malformed", malformed).drop("lines", "unclosed")
 
 
 def guess_types(parsed: DataFrame) -> DataFrame:
     """Respell the numeric and boolean columns of each parsed file."""
-    typed = _compute_once(parsed, types=guess_column_types(F.col("header"), F.col("records")))
+    types = F.transform("header", lambda _, at: guess_column_type(F.col("records"), at))
     respelled = F.transform(
         "records",
         lambda record: F.transform(record, lambda value, at: respell(value, F.get("types", at))),
     )
-    typed = _compute_once(typed, respelled=respelled)
-    return typed.drop("types", "records").withColumnRenamed("respelled", "records")
+    return (
+        parsed.withColumn("types", F.explode(F.array(types)))
+        .withColumn("records", F.explode(F.array(respelled)))
+        .drop("types")
+    )
 
 
 def header_names() -> Column:
@@ -101,8 +99,9 @@ def explode_records(
 
 def explode_cells(records: DataFrame, name: str = "attribute") -> DataFrame:
     """One row per non-null cell, adding its name and its ``cell_value``."""
+    # The outer form keeps Spark from computing the array twice more, to test it for emptiness.
     return (
-        records.selectExpr("*", "posexplode(cell_values) AS (cell_position, cell_value)")
+        records.selectExpr("*", "posexplode_outer(cell_values) AS (cell_position, cell_value)")
         .where("cell_value IS NOT NULL")
         .withColumn(name, F.expr("cell_names[cell_position]"))
     )
@@ -120,11 +119,11 @@ def explode_headers(parsed: DataFrame, names: Column, *keep: str | Column) -> Da
     return parsed.withColumn("names", names).select(*keep, F.expr(counts))
 
 
-def _compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+def _compute_once(frame: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns through a one-row generator.
 
     Spark would copy a projected expression into every later filter that mentions it, and so
     parse a file once per condition. It does not push filters through a generator's output.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(values)))
+    values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return frame.selectExpr("*", f"inline(array(struct({values})))")

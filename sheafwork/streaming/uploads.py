@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheafwork.operators.discovery import distinct_uploads, latest_uploads
@@ -70,7 +69,7 @@ class UploadValidation(StreamJob):
     )
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        judged = self.run.judge(distinct_uploads(stream).withColumn("submitted", F.col("csv_text")))
+        judged = self.run.judge(distinct_uploads(stream))
         rows = verdicts(
             judged.withColumn("unknown", unknown_headers()),
             "manifest_id",
@@ -78,7 +77,7 @@ class UploadValidation(StreamJob):
             "uploaded_at",
             "uploaded_by",
             "IF(status = 'ok', bigint(size(unknown)), NULL) AS unknown_headers",
-            "IF(status = 'ok', NULL, submitted) AS csv_text",
+            "IF(status = 'ok', NULL, csv_text) AS csv_text",
             "status <> 'ok' AS quarantined",
         )
         writer = rows.writeStream.format("parquet").partitionBy("quarantined")
