@@ -1 +1,24 @@
 """Consolidate CSV metadata manifests into one documented table per kind of record."""
+
+from sheafwork.plans.consolidation import Consolidation
+from sheafwork.plans.incremental import refresh_changes
+from sheafwork.plans.publishing import PublishError, PublishResult
+from sheafwork.plans.refresh import refresh
+from sheafwork.plans.single_tables import refresh_tables
+from sheafwork.session import build_session
+from sheafwork.settings import Settings
+from sheafwork.sources.inputs import MissingInput
+from sheafwork.sources.warehouse import Warehouse
+
+__all__ = [
+    "Consolidation",
+    "MissingInput",
+    "PublishError",
+    "PublishResult",
+    "Settings",
+    "Warehouse",
+    "build_session",
+    "refresh",
+    "refresh_changes",
+    "refresh_tables",
+]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.functions.cells import cell
-from sheafwork.functions.text import split_list
+from sheafwork.functions.text import normalize_label, split_list
 from sheafwork.operators.enrich import released_ids
 from sheafwork.operators.graph import connected_components, fewest_hops
 from sheafwork.operators.links import DATA_FILE, PARTICIPANT, SPECIMEN, introduced_names
@@ -62,6 +62,22 @@ def cohort_file_counts(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
+def withdrawn_consent_files(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every stored entity that holds data of a participant who has withdrawn, and whether it is public.
+
+    A participant counts as withdrawn if any of their records says so, in any case or spacing.
+    """
+    run = Consolidation(spark, source, settings)
+    withdrawn = (normalize_label(cell("Consent Group")) == "withdrawn").alias("withdrawn")
+    records = _origins(run.conformed, settings, F.col("entity_id"), withdrawn)
+    withdrawals = records.withColumn(PARTICIPANT, F.expr(f"IF(withdrawn, {PARTICIPANT}, NULL)"))
+    entities = records.select(DATA_FILE, "entity_id").dropna().distinct()
+    affected = _file_participants(withdrawals).join(entities, DATA_FILE)
+    return lookup_join(affected, released_ids(run.inputs["released_entities"]), "entity_id").selectExpr(
+        f"{PARTICIPANT} AS participant_id", f"{DATA_FILE} AS data_file_id", "entity_id", "released IS TRUE AS released"
+    )
+
+
 def unreleased_ancestors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Unreleased files from which released files derive, and which a release therefore lacks."""
     run = Consolidation(spark, source, settings)

@@ -50,14 +50,14 @@ def attach_versions(manifests: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The highest ``manifest_version`` of each manifest, with its ``csv_text``.
+    """The highest ``manifest_version`` of each manifest, with its ``uploaded_at`` and ``csv_text``.
 
     Spark plans this as a top-1 on both sides of the shuffle, so each task passes on one text per
     manifest however many versions and copies it holds.
     """
     age = "row_number() OVER (PARTITION BY manifest_id ORDER BY version_number DESC) AS age"
     return (
-        uploads.selectExpr("manifest_id", "version_number AS manifest_version", "csv_text", age)
+        uploads.selectExpr("manifest_id", "version_number AS manifest_version", "uploaded_at", "csv_text", age)
         .where("age = 1")
         .drop("age")
     )

@@ -10,6 +10,7 @@ from sheafwork.functions.components import is_file_based
 from sheafwork.functions.files import total_bytes
 from sheafwork.operators.catalog import catalog_standing
 from sheafwork.operators.conform import conform_records
+from sheafwork.operators.parsing import column_values
 from sheafwork.operators.skew import lookup_join
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
@@ -67,3 +68,40 @@ def unannotated_files(spark: SparkSession, source: Source, settings: Settings =
         )
         .where("unannotated_count > 0")
     )
+
+
+def stale_annotations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Manifests that describe files which have been modified since the manifest was last uploaded.
+
+    A refresh pairs such a file's new size and checksum with metadata written for its old content.
+    """
+    run = Consolidation(spark, source, settings)
+    listed = run.accepted.where(is_file_based(settings)).select(
+        "manifest_id", "center", "uploaded_at", F.explode_outer(column_values("entityId")).alias("entity_id")
+    )
+    return (
+        lookup_join(listed, run.live_files.select("entity_id", "modified_on"), "entity_id", "inner")
+        .groupBy("manifest_id", "center", "uploaded_at")
+        .agg(
+            F.expr("count(*) AS file_count"),
+            F.expr("count_if(modified_on > uploaded_at) AS stale_files"),
+            F.expr("max(modified_on) AS last_modified"),
+        )
+        .where("stale_files > 0")
+    )
+
+
+def cross_center_annotations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many files each center describes that lie in a project which isn't its own.
+
+    Published rows name the center of the manifest, so these files are credited to the wrong one.
+    ``storing_center`` is null for projects of no approved center.
+    """
+    run = Consolidation(spark, source, settings)
+    owners = run.located_files.selectExpr("entity_id", "project_id AS storing_project", "center AS storing_center")
+    return (
+        lookup_join(run.file_records, owners, "entity_id", "inner")
+        .where("center IS DISTINCT FROM storing_center")
+        .groupBy("center", "storing_project", "storing_center")
+        .agg(F.count("*").alias("record_count"), F.count_distinct("entity_id").alias("file_count"))
+    )

@@ -29,3 +29,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
+
+
+def writes_tables(name: str) -> bool:
+    """Whether a query takes a ``target`` folder for tables of its own."""
+    return "target" in inspect.signature(QUERIES[name]).parameters

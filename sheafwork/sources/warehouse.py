@@ -90,6 +90,22 @@ class Warehouse:
         shelved = rows.selectExpr(*COMBINED_COLUMNS, "crc32(component) AS shelf")
         return self.combined.read(self.combined.replace(shelved.hint("rebalance", "shelf"), tag))
 
+    def register_views(self, database: str) -> dict[str, str]:
+        """Point one view per component at its current table, and return the views' names.
+
+        A view is named like its component, made safe. Where several would share a name, the first
+        spelling in order, which has the most capitals, keeps it and the others take their folder's.
+        """
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        views: dict[str, str] = {}
+        for component in self.components():
+            name = re.sub("[^A-Za-z0-9]+", "_", component).lower()
+            views[component] = stored_name(component).lower() if name in views.values() else name
+            location = self.table(component).current().path.replace("`", "``")
+            view = f"`{database}`.`{views[component]}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+        return views
+
     def superseded_versions(self) -> list[str]:
         """Folders that no new reader will open, for the storage's retention policy to expire."""
         tables = [self.combined, self.dictionary, self.report, *map(self.table, self.components())]

@@ -16,7 +16,7 @@ ODD_TEXTS = [
 MISSING_TEXTS = ["", "", "NA", "None", "null", "#N/A N/A"]
 
 MODEL = [
-    ("Participant", "Component, Participant ID, Sex, Vital Status", None),
+    ("Participant", "Component, Participant ID, Sex, Vital Status, Consent Group", None),
     ("Diagnosis", "Component, Participant ID, Primary Diagnosis, Organ Site, Days to Diagnosis", None),
     ("Clinic Visit", "Component,Participant ID,  Days to Visit, Disease Status ,", None),
     ("Biospecimen", "Component, Biospecimen ID, Parent ID, Storage Method, Tumor Cells (%), Comments", None),
@@ -204,6 +204,7 @@ def _cell(rng, name, component):
         "Assay Type": ["Biospecimen", "Stain", "stain"],
         "Storage Method": ["Frozen", "Fresh", "None", "Dried"],
         "Sex": ["Female", "Male", "male "],
+        "Consent Group": ["General"] * 6 + ["Withdrawn", "withdrawn "],
         "Primary Diagnosis": ["Mass", "Cyst"],
         "Organ Site": ["Lung", "lung"],
         "Days to Diagnosis": days,
