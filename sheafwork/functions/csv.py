@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from sheafwork.functions.text import sql_text
 
 _BYTE_ORDER_MARK = sql_text("\N{BYTE ORDER MARK}")
-_QUOTE, _DOUBLED_QUOTE = sql_text('"'), sql_text('""')
+_QUOTE = sql_text('"')
 
 # A quote opens a field only at the field's start; elsewhere, as in `5" disk`, it is plain text.
 _INSIDE_QUOTES = '(?:[^"]+|"")*+'
 _RECORD = sql_text(rf'(?:[^"\r\n]+|(?:\A|(?<=[,\n]))"{_INSIDE_QUOTES}"?|"|\r(?!\n))++')
 _FIELD = sql_text(f',((?:"{_INSIDE_QUOTES})?+[^,]*)')
-_ENCLOSED = sql_text(rf'\A"({_INSIDE_QUOTES})"')
+_SYNTAX_QUOTES = sql_text(r'(?s)\A"|"("|.*)')
 _UNCLOSED = sql_text(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z')
 
 
@@ -54,5 +54,5 @@ def _raw_fields(record: str) -> str:
 
 
 def _unquote(field: str) -> str:
-    inner = f"replace(regexp_replace({field}, {_ENCLOSED}, '$1'), {_DOUBLED_QUOTE}, {_QUOTE})"
-    return f"IF(startswith({field}, {_QUOTE}), {inner}, {field})"
+    """Drop the opening quote, the first of each doubled quote, and the closing quote."""
+    return f"IF(startswith({field}, {_QUOTE}), regexp_replace({field}, {_SYNTAX_QUOTES}, '$1'), {field})"

@@ -18,7 +18,8 @@ _BOOLEAN = r"(?i)\A(true|false)\z"
 def guess_column_type(records: Column, position: Column) -> Column:
     """The type of one column of a file: ``integer``, ``float``, ``boolean``, or null for text.
 
-    Each test ends at the first cell that fails it, so a text column costs next to nothing.
+    Integers with a gap are ``widened`` to floating point. Each test ends at the first cell that
+    fails it, so a text column costs next to nothing.
     """
 
     def all_filled_match(pattern: str) -> Column:
@@ -34,7 +35,7 @@ def guess_column_type(records: Column, position: Column) -> Column:
     has_gap = F.exists(records, lambda r: F.get(r, position).isNull())
     numeric_type = (
         F.when(~all_filled_match(_INTEGER), "float")
-        .when(all_filled_within(-(2**63), 2**63 - 1), F.when(has_gap, "float").otherwise("integer"))
+        .when(all_filled_within(-(2**63), 2**63 - 1), F.when(has_gap, "widened").otherwise("integer"))
         .when(~has_gap & all_filled_within(0, 2**64 - 1), "integer")
     )
     return F.when(all_filled_match(_NUMBER), numeric_type).when(all_filled_match(_BOOLEAN), "boolean")
@@ -42,10 +43,11 @@ def guess_column_type(records: Column, position: Column) -> Column:
 
 def respell(value: Column, column_type: Column) -> Column:
     """A cell as it prints once its column has the guessed type."""
+    number = F.when(column_type == "widened", _whole(value).cast("double")).otherwise(value.try_cast("double"))
     return (
         F.when(column_type.isNull() | value.isNull(), value)
         .when(column_type == "integer", _whole(value).cast("string"))
-        .when(column_type == "float", _float_text(value.try_cast("double")))
+        .when(column_type != "boolean", _float_text(number))
         .when(F.lower(value) == "true", "True")
         .otherwise("False")
     )

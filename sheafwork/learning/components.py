@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +16,17 @@ from sheafwork.operators.parsing import header_names
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
-from sheafwork.sources.scratch import materialize_measured
+from sheafwork.sources.scratch import materialize, materialize_measured
 
-# Tokens are hashed, which bounds the model's size whatever the vocabulary.
-_FEATURES = 1 << 13
-_SMOOTHING = 0.05
+# Only the commonest tokens become features, which bounds the size of the model.
+_VOCABULARY = 2048
 
 
 def classify(rows: DataFrame) -> DataFrame:
-    """Train naive Bayes on the rows whose ``row_role`` is ``train``, and predict all others.
+    """Fit a logistic regression on the rows whose ``row_role`` is ``train``, and predict all others.
 
     Each distinct example counts once, so a center that submits the same thing a million times
-    doesn't outvote the rest.
+    neither outvotes the rest nor slows the fit.
 
     Args:
         rows: ``row_role``, an array of ``tokens`` and, where known, ``actual_component``.
@@ -39,16 +39,17 @@ def classify(rows: DataFrame) -> DataFrame:
     if not counts["examples"]:
         return unseen.drop("tokens").withColumn("predicted_component", F.expr("string(NULL)"))
 
-    examples = rows.where("row_role = 'train'").select("tokens", "actual_component")
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    labels = StringIndexer(
-        inputCol="actual_component", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(examples)
-    model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="").fit(
-        hasher.transform(labels.transform(examples.distinct()))
-    )
+    examples = materialize(rows.where("row_role = 'train'").select("tokens", "actual_component").distinct())
+    steps = [
+        StringIndexer(inputCol="actual_component", outputCol="label", stringOrderType="alphabetAsc"),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+        # Left unscaled, rare tokens are shrunk the most, and those tend to be accidents of one batch.
+        LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=20),
+    ]
+    labels, vocabulary, model = Pipeline(stages=steps).fit(examples).stages
     names = IndexToString(inputCol="prediction", outputCol="predicted_component", labels=labels.labels)
-    return names.transform(model.transform(hasher.transform(unseen))).drop("tokens", "features", "prediction")
+    predicted = names.transform(model.transform(vocabulary.transform(unseen)))
+    return predicted.select(*unseen.drop("tokens").columns, "predicted_component")
 
 
 def predict_manifest_component(
@@ -100,7 +101,10 @@ def predict_file_component(
 
 
 def _file_tokens() -> Column:
-    """The words of a file's name, and its extension together with the magnitude of its size."""
+    """The words of a file's name, and its extension with its size on a fine and a coarse scale."""
     words = F.regexp_extract_all(F.expr("lower(coalesce(entity_name, ''))"), F.lit(r"\p{L}+"), 0)
-    magnitude = F.concat_ws(":", file_extension("entity_name"), F.expr("string(floor(log2(file_size)))"))
-    return F.array_append(words, magnitude)
+    sizes = [
+        F.concat_ws(f":{base}^", file_extension("entity_name"), F.expr(f"string(floor(log({base}, file_size)))"))
+        for base in (2, 8)
+    ]
+    return F.concat(words, F.array(*sizes))

@@ -22,7 +22,7 @@ MIN_CONFIDENCE = 0.6
 
 # The chance of one particular slip of the hand, and of one particular letter in unrelated text.
 _SLIP_CHANCE = 0.02
-_LETTER_CHANCE = 0.1
+_LETTER_CHANCE = 0.05
 
 # Spelling counts as much as this many past corrections.
 _SPELLING_WEIGHT = 2
