@@ -22,3 +22,8 @@ def for_each(
     """
     with ThreadPoolExecutor(workers) as pool:
         return {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of several actions, or the first failure once all of them have ended."""
+    return [outcome.result() for outcome in for_each(spark, lambda action: action(), actions).values()]

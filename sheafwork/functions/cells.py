@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 from sheafwork.functions.text import sql_text
 
 
-def cell_sql(name: str) -> str:
-    """The SQL form of :func:`cell`."""
-    return f"get(cell_values, array_position(cell_names, {sql_text(name)}) - 1)"
-
-
 def cell(name: str) -> Column:
     """A record's cell of this exact name; null if it has none."""
-    return F.expr(cell_sql(name))
+    return F.expr(f"get(cell_values, array_position(cell_names, {sql_text(name)}) - 1)")
 
 
 def render_cells() -> Column:

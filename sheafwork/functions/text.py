@@ -53,5 +53,10 @@ def file_extension(name: Column | str) -> Column:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """A 256-bit digest that stands in for wide values in a shuffle; null differs from any text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """A 128-bit hash that stands in for wide values in a shuffle.
+
+    Spark's hashes skip nulls, so each value is preceded by its position. Where an array has its
+    nulls still goes unnoticed, unless that is passed as a value of its own.
+    """
+    marked = [part for position, value in enumerate(values) for part in (F.lit(position), value)]
+    return F.struct(F.xxhash64(*marked).alias("high"), F.xxhash64(F.lit("low"), *marked).alias("low"))

@@ -26,25 +26,31 @@ def table_columns(components: DataFrame, settings: Settings) -> DataFrame:
     """One row per column of each ``component``, given its ``attributes``.
 
     ``position`` orders the columns: ids, submitted attributes, provenance, enrichment.
-    ``is_cell`` tells the submitted attributes from those that the refresh fills itself.
+    ``cell_index`` is a column's place in ``cell_values``, or null if the refresh fills it itself.
     """
     enrichment = (
         F.when(is_file_based(settings), text_array(FILE_ATTRIBUTES))
         .when(is_accessory(settings), text_array(ACCESSORY_ATTRIBUTES))
         .otherwise(text_array([]))
     )
-    submitted = F.array_except(cell_attributes(), enrichment)
-    ordered = F.concat(
-        text_array(["entityId", "Id"]), submitted, text_array(PROVENANCE_ATTRIBUTES), enrichment
-    )
-    attribute = F.col("attribute")
-    return components.select("*", F.posexplode(ordered).alias("position", "attribute")).select(
-        "component",
-        "position",
-        "attribute",
-        F.array_contains(submitted, attribute).alias("is_cell"),
-        sanitize_name(attribute).alias("column_name"),
-        F.when(attribute.isin(*INTEGER_ATTRIBUTES), "integer").otherwise("string").alias("data_type"),
+    parts = {
+        "cells": cell_attributes(),
+        "filled": F.concat(text_array(PROVENANCE_ATTRIBUTES), enrichment),
+        "integers": text_array(INTEGER_ATTRIBUTES),
+    }
+    ordered = "array('entityId', 'Id') || array_except(cells, filled) || filled"
+    return (
+        components.withColumns(parts)
+        .selectExpr("*", f"posexplode({ordered}) AS (position, attribute)")
+        .select(
+            "component",
+            "position",
+            "attribute",
+            F.expr("IF(array_contains(filled, attribute), NULL, nullif(array_position(cells, attribute), 0) - 1)")
+            .alias("cell_index"),
+            sanitize_name("attribute").alias("column_name"),
+            F.expr("IF(array_contains(integers, attribute), 'integer', 'string') AS data_type"),
+        )
     )
 
 

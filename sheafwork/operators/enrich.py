@@ -28,16 +28,16 @@ def described_entity(settings: Settings) -> Column:
 
 
 def with_release_key(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add the key that finds a row's releases, and discard an accessory's submitted entity id."""
-    accessory = is_accessory(settings)
-    kind = F.when(accessory, "accessory").when(is_file_based(settings), "file")
-    return rows.withColumns(
-        {
-            "release_kind": kind,
-            "release_id": F.nvl2(kind, described_entity(settings), "manifest_id"),
-            "entity_id": F.when(~accessory, F.col("entity_id")),
-        }
-    )
+    """Add the key that finds a conformed row's releases, and discard an accessory's submitted entity id."""
+    kind = F.when(is_accessory(settings), "accessory").when(is_file_based(settings), "file")
+    key = {"release_kind": kind, "release_id": F.nvl2(kind, described_entity(settings), "manifest_id")}
+    return without_releases(rows.withColumns(key))
+
+
+def without_releases(keyed: DataFrame) -> DataFrame:
+    """Take from keyed rows all that :func:`attach_releases` gives them."""
+    entity_id = F.expr("IF(release_kind = 'accessory', NULL, entity_id)")
+    return keyed.withColumn("entity_id", entity_id).drop(*RELEASE_LABELS)
 
 
 def release_listings(releases: DataFrame, settings: Settings) -> DataFrame:
@@ -59,11 +59,7 @@ def attach_releases(keyed: DataFrame, releases: DataFrame, settings: Settings) -
     """
     listings = release_listings(releases, settings).distinct().withColumn("listed", F.lit(True))
     entity_id = F.expr("IF(release_kind = 'accessory' AND listed, release_id, entity_id)")
-    return (
-        lookup_join(keyed, listings, RELEASE_KEY)
-        .withColumn("entity_id", entity_id)
-        .drop("listed", *RELEASE_KEY)
-    )
+    return lookup_join(keyed, listings, RELEASE_KEY).withColumn("entity_id", entity_id).drop("listed")
 
 
 def attach_file_facts(rows: DataFrame, facts: DataFrame, settings: Settings) -> DataFrame:
@@ -91,10 +87,10 @@ def enrich_rows(
     return attach_file_facts(labelled, facts, settings)
 
 
-def without_enrichment(rows: DataFrame) -> DataFrame:
+def without_enrichment(keyed: DataFrame) -> DataFrame:
     """The published rows of components that take neither file facts nor release labels."""
     blanks = {name: F.lit(None).cast("string") for name in FILE_FACTS + RELEASE_LABELS}
-    return drop_duplicate_rows(rows).withColumns(blanks | {"file_size": F.lit(None).cast("bigint")})
+    return drop_duplicate_rows(keyed).withColumns(blanks | {"file_size": F.lit(None).cast("bigint")})
 
 
 def released_ids(releases: DataFrame) -> DataFrame:

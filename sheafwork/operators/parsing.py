@@ -107,16 +107,16 @@ def explode_cells(records: DataFrame, name: str = "attribute") -> DataFrame:
     )
 
 
-def explode_headers(parsed: DataFrame, names: Column, *keep: str | Column) -> DataFrame:
-    """One row per file and name: ``header_name``, ``has_header`` and its ``filled_cells``."""
-    counts = """
-        inline(zip_with(names, transform(names, name -> array_position(header, name)),
-            (name, at) -> named_struct(
-                'header_name', name,
-                'has_header', at > 0,
-                'filled_cells', bigint(size(filter(records, r -> get(r, at - 1) IS NOT NULL))))))
+def explode_columns(parsed: DataFrame, names: Column, *keep: str | Column) -> DataFrame:
+    """One row per file and name: ``header_name``, ``has_header`` and the array of its ``filled`` cells."""
+    columns = """
+        inline(zip_with(names, transform(names, name -> int(array_position(header, name)) - 1),
+            (name, at) -> struct(
+                name AS header_name,
+                at >= 0 AS has_header,
+                array_compact(transform(records, record -> get(record, at))) AS filled)))
     """
-    return parsed.withColumn("names", names).select(*keep, F.expr(counts))
+    return parsed.withColumn("names", names).select(*keep, F.expr(columns))
 
 
 def _compute_once(frame: DataFrame, **columns: str) -> DataFrame:

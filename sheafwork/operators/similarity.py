@@ -24,7 +24,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         ``owner_a`` < ``owner_b``, ``shared_count``, ``union_count`` and ``similarity``.
     """
     owned = materialize(
-        sets.withColumn("set_id", fingerprint(F.sort_array("members").alias("members"))).withColumn(
+        sets.withColumn("set_id", fingerprint(F.sort_array("members"))).withColumn(
             "size", F.expr("bigint(size(members))")
         )
     ).where("size > 0")

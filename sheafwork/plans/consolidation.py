@@ -151,10 +151,13 @@ class Consolidation:
         """Add the ``attributes`` of each row's component."""
         return model.attach_attributes(rows, self.templates, self.settings)
 
-    def with_cell_names(self, rows: DataFrame) -> DataFrame:
-        """Give ``cell_names`` back to rows that left them behind to shuffle less."""
-        names = conform.cell_attributes().alias("cell_names")
-        return self.with_attributes(rows).select(*rows.columns, names)
+    def keyed_records(self, validated: DataFrame) -> DataFrame:
+        """The records of validated manifests as they enter the joins: keyed, and without cell names."""
+        return enrich.with_release_key(conform.judged_records(validated), self.settings).drop("cell_names")
+
+    def combine(self, validated: DataFrame) -> DataFrame:
+        """A warehouse's combined rows for validated manifests."""
+        return self.enrich(self.keyed_records(validated))
 
     def enrich(self, keyed: DataFrame) -> DataFrame:
         """Deduplicate conformed rows that have a release key, and add labels and file facts."""

@@ -13,7 +13,6 @@ from sheafwork.operators.layout import SPARK_TYPES, TableLayout, table_layouts
 from sheafwork.operators.parsing import explode_records, header_names, parse_manifests
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.plans.publishing import refused_tables
-from sheafwork.plans.refresh import combine, judged_records
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
@@ -77,7 +76,7 @@ def load_csv_tables(
     """
     run = Consolidation(spark, source, settings)
     warehouse = Warehouse.at(spark, target)
-    combined = Warehouse.at(spark).store_combined(combine(run, judged_records(run.accepted)))
+    combined = Warehouse.at(spark).store_combined(run.combine(run.accepted))
     layouts = table_layouts(run.dictionary(combined.select("component").distinct()))
 
     def hand_over(layout: TableLayout) -> None:

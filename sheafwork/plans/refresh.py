@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafwork.concurrency import side_by_side
 from sheafwork.functions.text import sql_text
-from sheafwork.operators.conform import conform_records
-from sheafwork.operators.enrich import with_release_key
 from sheafwork.operators.layout import table_layouts
 from sheafwork.operators.validation import verdicts
 from sheafwork.plans.consolidation import Consolidation
@@ -38,38 +37,23 @@ def refresh(source: Source, warehouse: Warehouse, settings: Settings = DEFAULTS)
     """
     run = Consolidation(warehouse.spark, source, settings)
     run.inputs.verify(*REFRESH_INPUTS)
-    combined = warehouse.store_combined(combine(run, judged_records(run.validated)), rules_tag(run))
-    return publish(run, warehouse, combined)
-
-
-def judged_records(validated: DataFrame) -> DataFrame:
-    """The conformed rows of accepted manifests, and a row without a component for each other one."""
-    manifests = validated.withColumns(
-        {
-            "stated_component": F.expr("IF(malformed, NULL, component)"),
-            "component": F.expr("IF(status = 'ok', component, NULL)"),
-            "records": F.expr("IF(status = 'ok', records, NULL)"),
-        }
-    )
-    return conform_records(manifests, "status", "stated_component", outer=True)
-
+    warehouse.store_combined(run.combine(run.validated), rules_tag(run))
+    return publish(run, warehouse)
 
-def combine(run: Consolidation, records: DataFrame) -> DataFrame:
-    """Turn the result of :func:`judged_records` into a warehouse's combined rows."""
-    keyed = with_release_key(records, run.settings).drop("cell_names")
-    return run.with_cell_names(run.enrich(keyed))
 
-
-def publish(
-    run: Consolidation, warehouse: Warehouse, combined: DataFrame, skip_unchanged: bool = False
-) -> PublishResult:
+def publish(run: Consolidation, warehouse: Warehouse, skip_unchanged: bool = False) -> PublishResult:
     """Write the dictionary, the report and the component tables from stored combined rows."""
+    version = warehouse.combined.current()
+    combined = warehouse.combined.read(version)
     components = combined.select("component").where("component IS NOT NULL").distinct()
-    dictionary = warehouse.dictionary.read(warehouse.dictionary.replace(run.dictionary(components)))
+    dictionary = warehouse.dictionary.read(warehouse.dictionary.replace(run.dictionary(components), version.tag))
     judged = combined.selectExpr("manifest_id", "center", "status", "stated_component AS component")
-    warehouse.report.replace(report_rows(judged.distinct(), dictionary))
-    layouts = table_layouts(dictionary)
-    return publish_components(warehouse, combined, layouts, run.settings, skip_unchanged)
+    _, result = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.report.replace(report_rows(judged.distinct(), dictionary)),
+        lambda: publish_components(warehouse, combined, table_layouts(dictionary), run.settings, skip_unchanged),
+    )
+    return result
 
 
 def rules_tag(run: Consolidation) -> str:

@@ -12,7 +12,6 @@ from sheafwork.operators.enrich import without_enrichment
 from sheafwork.operators.layout import table_layouts
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.plans.publishing import PublishResult, publish_components
-from sheafwork.plans.refresh import combine, judged_records
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
@@ -49,11 +48,11 @@ def refresh_tables(
     Manifests of other components are dropped after their first record has been split.
     """
     run = Consolidation(warehouse.spark, source, settings)
-    records = judged_records(run.accepted.where(F.col("component").isin(*components)))
+    manifests = run.accepted.where(F.col("component").isin(*components))
     if any(map(settings.is_enriched, components)):
-        rows = combine(run, records)
+        rows = run.combine(manifests)
     else:
-        rows = without_enrichment(records)
+        rows = without_enrichment(run.keyed_records(manifests))
     combined = Warehouse.at(warehouse.spark).store_combined(rows)
     layouts = table_layouts(run.dictionary(combined.select("component").distinct()))
     return publish_components(warehouse, combined, layouts, settings)

@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafwork.functions.cells import render_cells
 from sheafwork.functions.text import normalize_label
 from sheafwork.operators import model
 from sheafwork.operators.catalog import file_facts
+from sheafwork.operators.conform import with_rendered_cells
 from sheafwork.operators.dictionary import DICTIONARY_COLUMNS
 from sheafwork.operators.discovery import attach_versions
 from sheafwork.operators.enrich import FILE_FACTS, RELEASE_LABELS, with_release_key
@@ -100,8 +100,3 @@ def data_dictionary(spark: SparkSession, source: Source, settings: Settings = DE
     """The stored name, type and description of every column of every table."""
     run = Consolidation(spark, source, settings)
     return run.dictionary(run.components).select(*DICTIONARY_COLUMNS)
-
-
-def with_rendered_cells(rows: DataFrame) -> DataFrame:
-    """Replace the two arrays of cells by one readable text, ``cells``."""
-    return rows.withColumn("cells", render_cells()).drop("cell_names", "cell_values")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheafwork.functions.text import bare_name, sanitize_name
 from sheafwork.operators.dictionary import table_columns
-from sheafwork.operators.parsing import explode_headers, header_names
+from sheafwork.operators.parsing import explode_columns, header_names
 from sheafwork.operators.validation import unknown_headers
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
@@ -22,12 +22,12 @@ def dropped_columns(spark: SparkSession, source: Source, settings: Settings = DE
     """The submitted columns that the model doesn't know, and how much data is lost with them."""
     run = Consolidation(spark, source, settings)
     return (
-        explode_headers(run.accepted, unknown_headers(), "component", "center")
+        explode_columns(run.accepted, unknown_headers(), "component", "center")
         .groupBy("component", "header_name")
         .agg(
             F.count("*").alias("manifest_count"),
             F.count_distinct("center").alias("center_count"),
-            F.sum("filled_cells").alias("lost_cells"),
+            F.sum(F.size("filled")).alias("lost_cells"),
         )
     )
 
@@ -36,7 +36,7 @@ def header_near_misses(spark: SparkSession, source: Source, settings: Settings =
     """Dropped headers that are probably misspellings of an attribute which their manifest lacks."""
     run = Consolidation(spark, source, settings)
     absent = F.array_except("attributes", "header").alias("absent")
-    dropped = explode_headers(run.accepted, unknown_headers(), "manifest_id", "component", absent)
+    dropped = explode_columns(run.accepted, unknown_headers(), "manifest_id", "component", absent)
     distances = F.transform(
         "absent",
         lambda name: F.struct(
@@ -51,7 +51,7 @@ def header_near_misses(spark: SparkSession, source: Source, settings: Settings =
         .where(f"edit_distance <= {MAX_HEADER_EDITS}")
         .selectExpr(
             "manifest_id", "header_name", "component", "attribute", "edit_distance",
-            "filled_cells AS lost_cells",
+            "bigint(size(filled)) AS lost_cells",
         )
     )
 
@@ -89,7 +89,7 @@ def model_change_impact(spark: SparkSession, source: Source, settings: Settings
     ).withColumn("drafted", F.expr("coalesce(attributes, array())"))
     differing = F.expr("array_except(present, drafted) || array_except(drafted, present)")
     return (
-        explode_headers(both, differing, "component", "present")
+        explode_columns(both, differing, "component", "present")
         .groupBy(
             "component",
             F.expr("header_name AS attribute"),
@@ -97,7 +97,7 @@ def model_change_impact(spark: SparkSession, source: Source, settings: Settings
         )
         .agg(
             F.count_if("has_header").alias("manifest_count"),
-            F.sum("filled_cells").alias("cell_count"),
+            F.sum(F.size("filled")).alias("cell_count"),
         )
     )
 

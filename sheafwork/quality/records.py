@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheafwork.functions.cells import cell, render_cells
 from sheafwork.functions.text import fingerprint, normalize_label, split_list
 from sheafwork.operators import links
-from sheafwork.operators.conform import attribute_cells
+from sheafwork.operators.conform import attribute_cells, with_rendered_cells
 from sheafwork.operators.parsing import explode_records
 from sheafwork.operators.skew import lookup_join
 from sheafwork.plans.consolidation import Consolidation
@@ -40,9 +40,10 @@ def duplicate_records(spark: SparkSession, source: Source, settings: Settings =
     Publishing removes repeats within a manifest, but keeps those across manifests.
     """
     run = Consolidation(spark, source, settings)
-    content = fingerprint("entity_id", "id", render_cells().alias("cells")).alias("content")
+    content = fingerprint("entity_id", "id", "cells").alias("content")
     return (
-        run.conformed.groupBy("manifest_id", "center", "component", content)
+        with_rendered_cells(run.conformed)
+        .groupBy("manifest_id", "center", "component", content)
         .agg(F.count("*").alias("copies"), F.min("row_idx").alias("row_idx"))
         .groupBy("content", "component")
         .agg(
@@ -90,13 +91,11 @@ def conflicting_annotations(spark: SparkSession, source: Source, settings: Setti
 def reused_identifiers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Record, participant, specimen and file identifiers that are given to differing records."""
     run = Consolidation(spark, source, settings)
-    identifiers = [F.col("id").alias("Id")] + [
-        links.introduced_name(kind, settings).alias(attribute)
-        for kind, attribute in links.NAMING_ATTRIBUTES.items()
-    ]
-    variant = fingerprint("component", "entity_id", "id", render_cells().alias("cells"))
+    names = [links.introduced_name(kind, settings).alias(name) for kind, name in links.NAMING_ATTRIBUTES.items()]
+    variant = fingerprint("component", "entity_id", "id", "cells").alias("variant")
+    rows = run.conformed.withColumn("cells", render_cells())
     claims = (
-        materialize(run.conformed.select("manifest_id", "center", variant.alias("variant"), *identifiers))
+        materialize(rows.select("manifest_id", "center", variant, F.col("id").alias("Id"), *names))
         .unpivot(["manifest_id", "center", "variant"], None, "attribute", "identifier")
         .where("identifier IS NOT NULL")
     )

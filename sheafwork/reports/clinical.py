@@ -70,10 +70,8 @@ def participant_overview(spark: SparkSession, source: Source, settings: Settings
 def value_facets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Published rows, centers and released rows for every allowed value, ranked, unused ones too."""
     run = Consolidation(spark, source, settings)
-    keyed = enrich.with_release_key(run.conformed, settings).drop("cell_names")
-    published = run.with_cell_names(
-        enrich.attach_releases(enrich.drop_duplicate_rows(keyed), run.inputs["released_entities"], settings)
-    )
+    records = enrich.drop_duplicate_rows(enrich.with_release_key(run.conformed, settings))
+    published = enrich.attach_releases(records, run.inputs["released_entities"], settings)
     cells = with_id_cells(published).selectExpr(
         "*", "posexplode(cell_names) AS (position, attribute)"
     )

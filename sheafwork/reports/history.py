@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.functions.cells import render_cells
-from sheafwork.functions.text import fingerprint, text_array
+from sheafwork.functions.text import text_array
 from sheafwork.operators.discovery import distinct_uploads
 from sheafwork.operators.parsing import explode_records, header_names
 from sheafwork.operators.skew import with_successor
@@ -69,14 +69,15 @@ def _keyed_records(run: Consolidation, uploads: DataFrame) -> DataFrame:
     readable = run.parse(uploads).where("NOT malformed")
     names = F.array_except(header_names(), text_array(["Id", "Uuid"]))
     ids = {"id": "Id", "uuid": "Uuid", "entity_id": "entityId"}
-    filled = F.expr("filter(arrays_zip(cell_names, cell_values), c -> c.cell_values IS NOT NULL)")
+    # A digest is only ever compared with the one before it, for which 64 bits are ample.
+    content = "xxhash64(zip_with(cell_names, cell_values, (n, v) -> IF(v IS NULL, NULL, xxhash64(n, v))))"
     return (
         explode_records(readable, names, _UPLOAD, ids, outer=True)
         .withColumn("record_key", F.coalesce("id", "uuid", "entity_id"))
         .select(
             *_UPLOAD,
             "record_key",
-            F.when(F.isnotnull("record_key"), fingerprint(filled.alias("cells"))).alias("content"),
+            F.expr(f"IF(record_key IS NULL, NULL, {content}) AS content"),
             render_cells().alias("cells"),
             F.expr(
                 "row_number() OVER (PARTITION BY record_key, manifest_id, version_number"

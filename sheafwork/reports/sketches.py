@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheafwork.functions.text import file_extension
 from sheafwork.operators.conform import attribute_cells
 from sheafwork.operators.discovery import distinct_uploads
-from sheafwork.operators.parsing import explode_cells, explode_records, header_names
+from sheafwork.operators.parsing import explode_columns, header_names
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
@@ -57,8 +57,11 @@ def approx_frequent_values(spark: SparkSession, source: Source, settings: Settin
     run = Consolidation(spark, source, settings)
     readable = run.parse(distinct_uploads(run.uploads)).where("NOT malformed")
     top = f"approx_top_k(cell_value, {_FREQUENT_CANDIDATES}, {_FREQUENT_COUNTERS}) AS top"
+    # With many headers Spark sorts a sketch's input, which is much quicker column by column.
     return (
-        explode_cells(explode_records(readable, header_names(), []), "header_name")
+        explode_columns(readable, header_names())
+        .sortWithinPartitions("header_name")
+        .selectExpr("header_name", "explode(filled) AS cell_value")
         .groupBy("header_name")
         .agg(F.count("*").alias("header_cells"), F.expr(top))
         .selectExpr("header_name", "header_cells", "inline(top) AS (cell_value, count_estimate)")

@@ -12,8 +12,9 @@ RECOMMENDED_CONFIG = {
     # Hot join keys and hot output folders are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Every table has generated code of its own, which overflows the default cache of 100 classes.
+    # Tables, passes and batches repeat the same stages, whose compiled code can then be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Loading the ICU case tables holds up every new executor for several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression doubles the time to build a plan.

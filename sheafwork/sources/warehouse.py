@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.concurrency import for_each
-from sheafwork.functions.text import sql_text
+from sheafwork.functions.text import fingerprint, sql_text
 from sheafwork.sources.folders import Folder
 from sheafwork.sources.literals import literal_table
 from sheafwork.sources.scratch import work_folder
@@ -18,17 +18,17 @@ from sheafwork.sources.tables import VersionedTable
 
 _COMBINED_SCHEMA = (
     "component string, center string, manifest_id string, manifest_version bigint, "
-    "entity_id string, id string, cell_names array<string>, cell_values array<string>, "
+    "entity_id string, id string, cell_values array<string>, "
     "file_size bigint, md5 string, cloud_storage_path string, data_release string, "
-    "cds_release string, status string, stated_component string"
+    "cds_release string, release_kind string, release_id string, status string, stated_component string"
 )
 _DICTIONARY_SCHEMA = (
-    "component string, position int, attribute string, is_cell boolean, column_name string, "
+    "component string, position int, attribute string, cell_index bigint, column_name string, "
     "data_type string, description string, description_source string"
 )
 _REPORT_SCHEMA = "kind string, center string, component string, subject string"
 
-COMBINED_COLUMNS = tuple(column.split()[0] for column in _COMBINED_SCHEMA.split(", "))
+_COMBINED_COLUMNS = tuple(column.split()[0] for column in _COMBINED_SCHEMA.split(", "))
 
 
 class Warehouse:
@@ -38,7 +38,8 @@ class Warehouse:
         combined: The published rows of all components, from which their tables are cut. A
             rejected manifest has one row without a component, so this also records which
             version of every chosen manifest was read, and with what ``status``.
-        dictionary: The columns of every table, with types and descriptions.
+        dictionary: The columns of every table, with types and descriptions. Its ``cell_index``
+            names the ``cell_values`` of the combined rows whose version has the same tag.
         report: What the last refresh accepted, rejected and found undocumented.
     """
 
@@ -87,7 +88,7 @@ class Warehouse:
 
         Rebalancing gives a small component one file and splits a large one over many tasks.
         """
-        shelved = rows.selectExpr(*COMBINED_COLUMNS, "crc32(component) AS shelf")
+        shelved = rows.selectExpr(*_COMBINED_COLUMNS, "crc32(component) AS shelf")
         return self.combined.read(self.combined.replace(shelved.hint("rebalance", "shelf"), tag))
 
     def register_views(self, database: str) -> dict[str, str]:
@@ -117,6 +118,11 @@ def on_shelf_of(component: str) -> Column:
     return F.expr(f"shelf = {zlib.crc32(component.encode())} AND component = {sql_text(component)}")
 
 
+def combined_row_digest() -> Column:
+    """A fingerprint of a whole combined row."""
+    return fingerprint(*_COMBINED_COLUMNS, F.expr("transform(cell_values, value -> value IS NULL)"))
+
+
 def stored_name(component: str) -> str:
     """A name of letters, digits and underscores that stays unique where case is ignored."""
     escaped = re.sub("[^A-Za-z0-9]", lambda match: f"_{ord(match[0]):x}_", component)

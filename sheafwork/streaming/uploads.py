@@ -7,10 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sheafwork.operators.conform import judged_records, with_rendered_cells
 from sheafwork.operators.discovery import distinct_uploads, latest_uploads
 from sheafwork.operators.validation import unknown_headers, verdicts
-from sheafwork.plans.refresh import judged_records
-from sheafwork.plans.stages import with_rendered_cells
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.scratch import materialize
