@@ -19,7 +19,7 @@ def attribute_closure(spark: SparkSession, source: Source, settings: Settings =
     listed = base.select("attribute")
     steps = model.conditional_attributes(listed, run.requirements, settings.unexpanded_attributes)
     reachable = fewest_hops(
-        steps.selectExpr("attribute AS node", "required AS target", "explode(array(false, true)) AS is_goal")
+        steps.selectExpr("attribute AS node", "required AS target", "explode(array(false, true)) AS is_goal", "1 AS hops")
     )
     deeper = base.join(reachable, F.expr("attribute = node")).select("label", "target", "hops")
     depths = (

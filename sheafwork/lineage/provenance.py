@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheafwork.functions.cells import cell
 from sheafwork.functions.text import normalize_label, split_list
 from sheafwork.operators.enrich import released_ids
-from sheafwork.operators.graph import connected_components, fewest_hops
+from sheafwork.operators.graph import connected_components, count_sources, fewest_hops
 from sheafwork.operators.links import DATA_FILE, PARTICIPANT, SPECIMEN, introduced_names
 from sheafwork.operators.skew import lookup_join
 from sheafwork.plans.consolidation import Consolidation
@@ -82,26 +82,13 @@ def unreleased_ancestors(spark: SparkSession, source: Source, settings: Settings
     """Unreleased files from which released files derive, and which a release therefore lacks."""
     run = Consolidation(spark, source, settings)
     records = _origins(run.file_records, settings, F.col("entity_id"))
-    files = materialize(
-        lookup_join(
-            records.where(f"{DATA_FILE} IS NOT NULL"), released_ids(run.inputs["released_entities"]), "entity_id"
-        )
-        .groupBy(DATA_FILE)
-        .agg(F.expr("count(released) > 0 AS released"))
-    )
-    derivations = _named(records, DATA_FILE, "parent_files")
-    unreleased = files.where("NOT released").selectExpr(f"{DATA_FILE} AS target")
-    released = files.where("released").selectExpr(f"{DATA_FILE} AS node")
-    return (
-        fewest_hops(
-            derivations.withColumn("is_goal", F.lit(False)).union(
-                lookup_join(derivations, unreleased, "target", "left_semi").withColumn("is_goal", F.lit(True))
-            )
-        )
-        .join(released, "node", "left_semi")
-        .groupBy(F.col("target").alias("data_file_id"))
-        .agg(F.count("*").alias("released_descendants"), F.min("hops").alias("nearest_hops"))
+    files = (
+        lookup_join(records, released_ids(run.inputs["released_entities"]), "entity_id")
+        .groupBy(F.col(DATA_FILE).alias("node"))
+        .agg(F.expr("count(released) > 0 AS is_source"))
     )
+    counts = count_sources(_named(records, DATA_FILE, "parent_files"), files)
+    return counts.toDF("data_file_id", "released_descendants", "nearest_hops")
 
 
 def derivation_families(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -148,13 +135,13 @@ def _specimen_links(records: DataFrame) -> DataFrame:
     parents = _named(records, SPECIMEN, "parents")
     donors = lookup_join(parents, _names(records, PARTICIPANT).toDF("target"), "target", "left_semi")
     return _onward(parents, _SPECIMEN_NODE, _SPECIMEN_NODE).union(
-        donors.selectExpr(f"{_SPECIMEN_NODE} || node", "target", "true")
+        donors.selectExpr(f"{_SPECIMEN_NODE} || node", "target", "true", "1")
     )
 
 
 def _onward(named: DataFrame, node_kind: str, target_kind: str) -> DataFrame:
     return named.selectExpr(
-        f"{node_kind} || node AS node", f"{target_kind} || target AS target", "false AS is_goal"
+        f"{node_kind} || node AS node", f"{target_kind} || target AS target", "false AS is_goal", "1 AS hops"
     )
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafwork.operators.skew import lookup_join
-from sheafwork.sources.scratch import materialize, materialize_measured
+from sheafwork.sources.scratch import StoredParts, materialize, materialize_measured
+
+HUB_DEGREE = 64
 
 _JUMPS_PER_PASS = 3
 
@@ -53,50 +55,112 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
             return state.drop("open")
 
 
-def fewest_hops(links: DataFrame, max_fanout: int = 16) -> DataFrame:
+def fewest_hops(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """The fewest ``hops`` from each ``node`` to every goal that it reaches, given as ``target``.
 
     In a pass, each node takes over the goals of the nodes it links to, and replaces those links
-    by their onward links, which halves every chain. A node with more than ``max_fanout`` onward
-    links is a hub: it hands over its goals but stays linked, so that its many predecessors are
-    never paired with its many successors. That costs passes, never results.
+    by their onward links, which halves every chain. A hub hands over its goals but stays linked,
+    so that its many predecessors are never paired with its many successors. That costs passes,
+    never results. A pass stores only the remaining links and the goals that are new or nearer.
 
     Args:
-        links: ``node``, ``target`` and ``is_goal``. A path goes on from a target that is no goal,
-            and ends at one that is; a target that is both needs both rows.
-        max_fanout: The number of onward links above which a node is a hub.
+        links: ``node``, ``target``, ``is_goal`` and positive ``hops``. A path goes on from a target
+            that is no goal, and ends at one that is; a target that is both needs both rows.
+        hub_degree: The number of onward links above which a node is a hub.
     """
+    key = ("node", "target", "is_goal")
     measures = {
-        "links": F.expr("count_if(NOT is_goal)"),
-        "goals": F.expr("count_if(is_goal)"),
-        "hops": F.expr("sum(IF(is_goal, hops, 0))"),
+        "farthest_goal": F.expr("max(IF(is_goal, hops, NULL))"),
+        "shortest_link": F.expr("min(IF(is_goal, NULL, hops))"),
     }
-    first = links.selectExpr("node", "target", "is_goal", "1L AS hops").distinct()
-    state, counts = materialize_measured(first, **measures)
-    longest_path, previous = counts["links"] + 1, None
-
-    while counts["links"] and (counts["goals"], counts["hops"]) != previous:
-        previous = counts["goals"], counts["hops"]
-        open_links = state.where("NOT is_goal")
-        hubs = open_links.groupBy(F.expr("node AS hub")).count().where(f"count > {max_fanout}")
+    first = links.groupBy(*key).agg(F.expr("bigint(min(hops)) AS hops"))
+    passes = StoredParts(first.sparkSession, first.schema)
+    latest, seen = passes.add_measured(first, **measures, total=F.sum("hops"), longest=F.max("hops"))
+    longest_path, longest_step, farthest = seen["total"], seen["longest"], 0
+
+    while seen["shortest_link"] and seen["farthest_goal"]:
+        farthest = max(farthest, seen["farthest_goal"])
+        if seen["shortest_link"] >= farthest + longest_step:
+            # The nearest missing goal would be one step beyond a known one, which no link is short enough for.
+            break
+        open_links, goals = latest.where("NOT is_goal"), passes.read().where("is_goal")
+        degrees = open_links.groupBy("node").count()
+        hubs = degrees.where(f"count > {hub_degree}")
         onward = (
-            state.join(hubs, F.expr("node <=> hub AND NOT is_goal"), "left_anti")
-            .union(hubs.selectExpr("hub", "hub", "false", "0L"))
+            lookup_join(open_links, hubs, "node", "left_anti")
+            .union(hubs.selectExpr("node", "node", "false", "0L"))
+            .union(goals)
             .toDF("via", "target", "is_goal", "further")
         )
-        extended = (
+        found = (
             open_links.selectExpr("node", "target AS via", "hops")
             .join(onward, "via")
-            .selectExpr("node", "target", "is_goal", "hops + further AS hops")
+            .selectExpr(*key, "hops + further AS hops", "bigint(NULL) AS known")
             .where(f"hops <= {longest_path} AND (is_goal OR node <> target)")
         )
-        shortest = (
-            extended.union(state.where("is_goal"))
-            .groupBy("node", "target", "is_goal")
-            .agg(F.expr("min(hops) AS hops"))
+        progress = (
+            found.union(lookup_join(goals, degrees, "node", "left_semi").selectExpr(*key, "NULL", "hops"))
+            .groupBy(*key)
+            .agg(F.expr("min(hops) AS hops"), F.expr("min(known) AS known"))
+            .where("known IS NULL OR hops < known")
         )
-        state, counts = materialize_measured(shortest, **measures)
-    return state.where("is_goal").drop("is_goal")
+        latest, seen = passes.add_measured(progress.drop("known"), **measures)
+    return passes.read().where("is_goal").groupBy("node", "target").agg(F.expr("min(hops) AS hops"))
+
+
+def count_sources(edges: DataFrame, nodes: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """For each other node that sources reach: the ``target``, its distinct ``sources``, their fewest ``hops``.
+
+    Listing each source with all that it reaches would pair everything before a hub with everything
+    behind it. Walks therefore stop at hubs. Sources that arrive at the same hubs form one class,
+    and what lies behind those hubs is counted once per class, with the size of the class.
+
+    Args:
+        edges: ``node`` and ``target``. Edges to unknown nodes lead nowhere.
+        nodes: Each ``node`` once, and whether it ``is_source``.
+        hub_degree: The number of incoming edges above which a node that leads on is a hub.
+    """
+    degrees = (
+        edges.selectExpr("stack(2, target, 1, node, 0) AS (node, incoming)")
+        .groupBy("node")
+        .agg(F.expr(f"sum(incoming) > {hub_degree} AND min(incoming) = 0 AS is_hub"))
+    )
+    roles, counts = materialize_measured(nodes.join(degrees, "node"), hubs=F.count_if("is_hub"))
+    targets, sources = roles.withColumnRenamed("node", "target"), roles.where("is_source")
+
+    def links(steps: DataFrame, goes_on: str, is_goal: str) -> DataFrame:
+        either = steps.withColumn("is_goal", F.expr("explode(array(false, true))"))
+        return either.where(f"IF(is_goal, {is_goal}, {goes_on})")
+
+    first_steps = lookup_join(edges, targets, "target", "inner").withColumn("hops", F.lit(1))
+    near = fewest_hops(links(first_steps, "NOT is_hub", "is_hub OR NOT is_source"), hub_degree)
+    if counts["hubs"]:
+        near = materialize(lookup_join(near, targets, "target"))
+        from_hubs = lookup_join(near, roles.where("is_hub"), "node", "left_semi")
+        behind = fewest_hops(links(from_hubs, "is_hub", "NOT is_source"), hub_degree)
+        shares = _shares_by_class(lookup_join(near, sources, "node", "left_semi"), behind)
+    else:
+        shares = lookup_join(near, sources, "node", "left_semi").withColumn("sources", F.lit(1))
+    return shares.groupBy("target").agg(F.sum("sources").alias("sources"), F.min("hops").alias("hops"))
+
+
+def _shares_by_class(near: DataFrame, behind: DataFrame) -> DataFrame:
+    """Rows of ``target``, ``hops`` and ``sources`` in which every source counts once per target."""
+    arrivals = near.where("is_hub").selectExpr("node", "target AS hub", "hops AS arrival")
+    classes = arrivals.groupBy("node").agg(
+        F.expr("struct(bit_xor(xxhash64(hub)), bit_xor(xxhash64(0, hub))) AS class")
+    )
+    entries = lookup_join(arrivals, classes, "node").groupBy("class", "hub").agg(
+        F.count("*").alias("sources"), F.min("arrival").alias("arrival")
+    )
+    far = (
+        entries.join(behind.withColumnRenamed("node", "hub"), "hub")
+        .groupBy("class", "target", "sources")
+        .agg(F.expr("min(arrival + hops) AS hops"))
+    )
+    counted = far.selectExpr("class", "target", "true AS counted")
+    direct = lookup_join(lookup_join(near.where("NOT is_source"), classes, "node"), counted, ["class", "target"])
+    return far.select("target", "hops", "sources").union(direct.selectExpr("target", "hops", "IF(counted, 0, 1)"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

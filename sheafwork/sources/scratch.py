@@ -6,6 +6,7 @@ import tempfile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from sheafwork.sources.folders import OwnFolder
 
@@ -17,25 +18,46 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, store it, and continue from the stored copy.
+class StoredParts:
+    """Intermediate results of one schema, which can be read one by one or all together.
 
-    Parquet is used rather than ``checkpoint()`` because later plans then know the true size of
-    the result and can prune its columns, while a checkpoint inherits an estimate that every join
-    inflates.
+    Parquet is used rather than ``checkpoint()`` because later plans then know the size of a result
+    and can prune its columns, while a checkpoint inherits an estimate that every join inflates.
+    Dictionary encoding is off: it can shrink millions of repetitive rows to a size that Spark
+    would take for small enough to broadcast.
     """
-    spark = frame.sparkSession
-    path = f"{work_folder(spark, 'stage')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, schema: StructType) -> None:
+        self._folder = work_folder(spark, "stage")
+        self._reader = spark.read.schema(schema)
+        self._paths: list[str] = []
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Compute and store one more part, and return it as stored."""
+        path = f"{self._folder}/part{len(self._paths)}"
+        frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
+        self._paths.append(path)
+        return self._reader.parquet(path)
+
+    def add_measured(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`add`, and evaluate aggregates over the rows while they are written."""
+        observation = Observation()
+        stored = self.add(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+        return stored, observation.get
+
+    def read(self) -> DataFrame:
+        """All parts so far, in one scan."""
+        return self._reader.parquet(*self._paths)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a DataFrame once, store it, and continue from the stored copy."""
+    return StoredParts(frame.sparkSession, frame.schema).add(frame)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows while they are written."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(frame.observe(observation, *named))
-    return stored, observation.get
+    return StoredParts(frame.sparkSession, frame.schema).add_measured(frame, **measures)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -188,7 +188,7 @@ def _cell(rng, name, component):
         return rng.choice(MISSING_TEXTS)
     days = ["5", "-5", "005", "0", "12", "+7", "1234567890", "7\n"]
     choices = {
-        "entityId": _FILES[:2] * 30 + _FILES + ["dir1", "nowhere", f"{_FILES[0]} "],
+        "entityId": [_FILES[0], _FILES[-1]] * 30 + _FILES + ["dir1", "nowhere", f"{_FILES[0]} "],
         "Accessory Entity ID": _FILES[:45] + ["dir1"],
         "Id": names("id", 40),
         "Uuid": names("id", 40),

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from sheafwork.operators.graph import connected_components, fewest_hops, trace_ancestry
+from sheafwork.operators.graph import connected_components, count_sources, fewest_hops, trace_ancestry
 from sheafwork.operators.similarity import similar_sets
 from sheafwork.operators.skew import exact_percentiles, with_successor
 from sheafwork.sources.literals import literal_table
@@ -38,9 +38,9 @@ def test_fewest_hops(spark):
     neighbours = defaultdict(set)
     for node, target in edges:
         neighbours[node].add(target)
-    links = [(*edge, False) for edge in edges] + [(*edge, True) for edge in edges if edge[1] in goals]
+    links = [(*edge, False, 1) for edge in edges] + [(*edge, True, 1) for edge in edges if edge[1] in goals]
     assert_same_rows(
-        fewest_hops(literal_table(spark, links, "node string, target string, is_goal boolean"), max_fanout=2),
+        fewest_hops(literal_table(spark, links, "node string, target string, is_goal boolean, hops int"), hub_degree=2),
         [
             (node, target, hops)
             for node in list(neighbours)
@@ -50,6 +50,25 @@ def test_fewest_hops(spark):
     )
 
 
+@pytest.mark.parametrize("hub_degree", [2, 1000])
+def test_count_sources(spark, hub_degree):
+    rng = random.Random(5)
+    edges = [(f"n{rng.randrange(120)}", f"n{rng.randrange(rng.choice([12, 130]))}") for _ in range(190)]
+    nodes = {f"n{n}": rng.random() < 0.5 for n in range(120)}
+    neighbours, reached = defaultdict(set), defaultdict(list)
+    for node, target in edges:
+        neighbours[node].add(target)
+    for source in filter(nodes.get, nodes):
+        for target, hops in distances_from(source, neighbours).items():
+            reached[target].append(hops)
+    counts = count_sources(
+        literal_table(spark, edges, "node string, target string"),
+        literal_table(spark, nodes.items(), "node string, is_source boolean"),
+        hub_degree,
+    )
+    assert_same_rows(counts, [(node, len(hops), min(hops)) for node, hops in reached.items() if nodes.get(node) is False])
+
+
 def test_connected_components(spark):
     edges = tangled_edges(random.Random(2))
     neighbours = defaultdict(set)
