@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ from sheafwork.plans.handover import ingest_folder
 from sheafwork.plans.incremental import refresh_changes
 from sheafwork.plans.merges import add_release, update_file_facts
 from sheafwork.plans.publishing import PublishError, PublishResult
-from sheafwork.plans.refresh import refresh
+from sheafwork.plans.refresh import refresh, with_stored_manifests
 from sheafwork.plans.single_tables import refresh_tables
 from sheafwork.queries import QUERIES, writes_tables
 from sheafwork.session import build_session
@@ -64,12 +64,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.target)
+    source = with_stored_manifests(spark, args.source, args.settings) if args.from_storage else args.source
     if args.only:
-        result = refresh_tables(args.source, warehouse, args.only, args.settings)
+        result = refresh_tables(source, warehouse, args.only, args.settings)
     elif args.incremental:
-        result = refresh_changes(args.source, warehouse, args.settings).tables
+        result = refresh_changes(source, warehouse, args.settings).tables
     else:
-        result = refresh(args.source, warehouse, args.settings)
+        result = refresh(source, warehouse, args.settings)
     _register(warehouse, args)
     _print_result(result)
 
@@ -128,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    def command(name: str, run: object, purpose: str, needs_target: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, needs_target: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         sub.add_argument("--source", required=True, help="folder of the input")
@@ -137,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     full = command("refresh", _refresh, "rebuild the published tables")
+    full.add_argument("--from-storage", action="store_true", help="read manifests at their catalog addresses")
     scope = full.add_mutually_exclusive_group()
     scope.add_argument("--incremental", action="store_true", help="parse only the manifests that changed")
     scope.add_argument("--only", nargs="+", metavar="COMPONENT", help="rebuild only these tables")

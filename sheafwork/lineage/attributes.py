@@ -16,12 +16,10 @@ def attribute_closure(spark: SparkSession, source: Source, settings: Settings =
     """Every attribute that a submitted component can call for, its depth, and whether it is kept."""
     run = Consolidation(spark, source, settings)
     base = model.base_attributes(run.terms)
-    listed = base.select("attribute")
-    steps = model.conditional_attributes(listed, run.requirements, settings.unexpanded_attributes)
-    reachable = fewest_hops(
-        steps.selectExpr("attribute AS node", "required AS target", "explode(array(false, true)) AS is_goal", "1 AS hops")
+    steps = run.conditional_rules.selectExpr(
+        "attribute AS node", "required AS target", "explode(array(false, true)) AS is_goal", "1 AS hops"
     )
-    deeper = base.join(reachable, F.expr("attribute = node")).select("label", "target", "hops")
+    deeper = base.join(fewest_hops(steps), F.expr("attribute = node")).select("label", "target", "hops")
     depths = (
         base.withColumn("depth", F.lit(0))
         .union(deeper)

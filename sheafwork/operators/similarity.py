@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafwork.functions.text import fingerprint
-from sheafwork.operators.skew import lookup_join
+from sheafwork.operators.skew import lookup_join, spread
 from sheafwork.sources.scratch import materialize
 
 
@@ -50,11 +50,8 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         .select("set_id", "set_id", "size", "size")
     )
     # The pairs of a much-copied set are produced by many tasks, each for some of its owners.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        unequal.union(equal)
-        .join(owners("a"), "set_a")
-        .repartition(tasks, "a")
+        spread(unequal.union(equal).join(owners("a"), "set_a"), "a")
         .join(owners("b"), "set_b")
         .where("set_a <> set_b OR a < b")
         .selectExpr(

@@ -28,6 +28,11 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread small rows that are about to become large; adaptive execution would pack them together."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def with_successor(
     rows: DataFrame, keys: Sequence[str], order: str, *carried: str, block_bits: int = 10
 ) -> DataFrame:

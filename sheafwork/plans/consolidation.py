@@ -75,6 +75,12 @@ class Consolidation:
         """The attributes that each allowed value of the data model calls for."""
         return self.inputs.lookup(model.value_requirements(self.terms), "data_model")
 
+    @cached_property
+    def conditional_rules(self) -> DataFrame:
+        """Per component ``label``, each ``attribute`` and ``allowed_value`` that make another one ``required``."""
+        base, unexpanded = model.base_attributes(self.terms), self.settings.unexpanded_attributes
+        return self.inputs.lookup(model.conditional_attributes(base, self.requirements, unexpanded), "data_model")
+
     @cached_property
     def templates(self) -> DataFrame:
         """The attributes of every component that the data model allows."""

@@ -16,7 +16,7 @@ from sheafwork.plans.publishing import refused_tables
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
-from sheafwork.sources.manifest_folder import read_manifest_folder, write_manifest_folder
+from sheafwork.sources.manifest_files import read_manifest_folder, write_manifest_folder
 from sheafwork.sources.scratch import work_folder
 from sheafwork.sources.tables import CsvTable, VersionedTable
 from sheafwork.sources.warehouse import Warehouse, on_shelf_of, stored_name, union_all

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.concurrency import side_by_side
@@ -14,7 +15,8 @@ from sheafwork.operators.validation import verdicts
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.plans.publishing import PublishResult, publish_components, short_digest
 from sheafwork.settings import DEFAULTS, Settings
-from sheafwork.sources.inputs import Source
+from sheafwork.sources.inputs import Source, locate_tables
+from sheafwork.sources.manifest_files import download_manifests
 from sheafwork.sources.scratch import materialize
 from sheafwork.sources.warehouse import Warehouse, union_all
 
@@ -41,6 +43,15 @@ def refresh(source: Source, warehouse: Warehouse, settings: Settings = DEFAULTS)
     return publish(run, warehouse)
 
 
+def with_stored_manifests(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store: Column | None = None
+) -> Source:
+    """A source that needs no ``manifest_files``: it reads each chosen manifest from its storage address."""
+    run = Consolidation(spark, source, replace(settings, as_of=None))
+    entries = run.live_files.join(run.chosen, F.expr("entity_id = manifest_id"), "left_semi")
+    return locate_tables(source) | {"manifest_files": materialize(download_manifests(entries, store))}
+
+
 def publish(run: Consolidation, warehouse: Warehouse, skip_unchanged: bool = False) -> PublishResult:
     """Write the dictionary, the report and the component tables from stored combined rows."""
     version = warehouse.combined.current()
@@ -57,7 +68,7 @@ def publish(run: Consolidation, warehouse: Warehouse, skip_unchanged: bool = Fal
 
 
 def rules_tag(run: Consolidation) -> str:
-    """A digest of all that decides, besides a manifest's text, which conformed rows it gives."""
+    """A digest of all that decides, besides a manifest's text, which keyed records it gives."""
     rule = "to_json(struct(model_row, attribute_name, depends_on, valid_values))"
     model = run.inputs["data_model"].selectExpr(f"bit_xor(xxhash64({rule}))").first()[0]
     settings = run.settings
@@ -66,7 +77,9 @@ def rules_tag(run: Consolidation) -> str:
         sorted(settings.null_tokens),
         sorted(settings.unexpanded_attributes),
         sorted((name, sorted(extras)) for name, extras in settings.extra_attributes.items()),
+        sorted(settings.assay_tokens),
         settings.accessory_component,
+        settings.accessory_link,
         settings.guess_types,
     )
 
@@ -82,18 +95,18 @@ def report_rows(judged: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def summarize_tables(warehouse: Warehouse, components: Sequence[str]) -> DataFrame:
     """Rows, columns, centers, manifests and filled cells of some tables, counted as stored."""
-    rows = [
-        table.selectExpr(
+
+    def measured(component: str, table: DataFrame) -> DataFrame:
+        gaps = ", ".join(f"isnull(`{name}`)" for name in table.columns)
+        return table.selectExpr(
             f"{sql_text(component)} AS component",
-            f"bigint({len(table.columns)}) AS column_count",
+            f"{len(table.columns)}L AS column_count",
             "Center",
             "Manifest_Id",
-            f"size(array_remove(array({', '.join(f'isnull(`{c}`)' for c in table.columns)}), true))"
-            " AS filled",
+            f"size(array_remove(array({gaps}), true)) AS filled",
         )
-        for component, table in warehouse.read_tables().items()
-        if component in components
-    ]
+
+    rows = [measured(name, table) for name, table in warehouse.read_tables(components).items()]
     schema = "component string, column_count bigint, Center string, Manifest_Id string, filled int"
     return (
         union_all(warehouse.spark, rows, schema)

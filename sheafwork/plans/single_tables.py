@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafwork.concurrency import side_by_side
 from sheafwork.operators.dictionary import INTEGER_ATTRIBUTES
 from sheafwork.operators.enrich import without_enrichment
 from sheafwork.operators.layout import table_layouts
@@ -15,7 +16,8 @@ from sheafwork.plans.publishing import PublishResult, publish_components
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
-from sheafwork.sources.warehouse import Warehouse
+from sheafwork.sources.scratch import materialize_measured
+from sheafwork.sources.warehouse import Warehouse, shelved
 
 # The columns that consumers of these tables count on, whatever the data model says tonight.
 _SOURCE = ("Center", "Manifest_Id", "Manifest_Version")
@@ -53,9 +55,14 @@ def refresh_tables(
         rows = run.combine(manifests)
     else:
         rows = without_enrichment(run.keyed_records(manifests))
-    combined = Warehouse.at(warehouse.spark).store_combined(rows)
-    layouts = table_layouts(run.dictionary(combined.select("component").distinct()))
-    return publish_components(warehouse, combined, layouts, settings)
+    dictionary = run.dictionary(literal_table(warehouse.spark, zip(set(components)), "component string"))
+    (combined, seen), layouts = side_by_side(
+        warehouse.spark,
+        lambda: materialize_measured(shelved(rows), components=F.collect_set("component")),
+        lambda: table_layouts(dictionary),
+    )
+    submitted = [layout for layout in layouts if layout.component in seen["components"]]
+    return publish_components(warehouse, combined, submitted, settings)
 
 
 def read_columns(warehouse: Warehouse, component: str, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafwork.functions.components import is_accessory, is_file_based
 from sheafwork.functions.text import normalize_label
 from sheafwork.operators import model
 from sheafwork.operators.catalog import file_facts
@@ -28,6 +29,18 @@ def file_locations(spark: SparkSession, source: Source, settings: Settings = DEF
     return file_facts(run.located_files, "project_id", "center")
 
 
+def find_manifests(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every manifest file with its fate, which tells a submitter why theirs was or wasn't read.
+
+    The fate is ``chosen``, ``shadowed`` by another file of its folder, or ``unapproved_project``.
+    """
+    run = Consolidation(spark, source, settings)
+    winners = run.selected.join(run.approved_projects, "project_id", "left").selectExpr(
+        "manifest_id", "IF(center IS NULL, 'unapproved_project', 'chosen') AS fate"
+    )
+    return run.candidates.join(winners, "manifest_id", "left").fillna({"fate": "shadowed"})
+
+
 def select_manifests(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The one manifest that stands for each folder, and how many files competed for that."""
     return Consolidation(spark, source, settings).selected.drop("max_id_manifest")
@@ -55,6 +68,14 @@ def validate_manifests(spark: SparkSession, source: Source, settings: Settings =
     return verdicts(run.validated, "manifest_id", "center", "manifest_version")
 
 
+def classify_components(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The tables that a refresh would write, what each is enriched with, and how much input it has."""
+    run = Consolidation(spark, source, settings)
+    return run.accepted.groupBy(
+        "component", is_file_based(settings).alias("file_based"), is_accessory(settings).alias("accessory")
+    ).agg(F.count("*").alias("manifest_count"), F.sum(F.size("records")).alias("record_count"))
+
+
 def model_edges(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The data model as a graph: every item of every list, and the term it names if there is one."""
     run = Consolidation(spark, source, settings)
@@ -72,6 +93,14 @@ def resolve_attributes(spark: SparkSession, source: Source, settings: Settings =
     return model.resolve_attributes(run.components, run.templates, settings)
 
 
+def conditional_attributes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Why a submitted component has each conditional column: the allowed value that calls for it."""
+    run = Consolidation(spark, source, settings)
+    return run.components.join(run.conditional_rules, F.expr("lower(component) = label")).selectExpr(
+        "component", "attribute", "allowed_value", "required AS required_attribute"
+    )
+
+
 def conform_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """All accepted records, cut to their component's attributes and stamped with their source."""
     return with_rendered_cells(Consolidation(spark, source, settings).conformed)

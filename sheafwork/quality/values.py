@@ -66,12 +66,10 @@ def invalid_values(spark: SparkSession, source: Source, settings: Settings = DEF
 def conditional_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Records that choose an allowed value but leave empty an attribute which it calls for."""
     run = Consolidation(spark, source, settings)
-    rules = model.conditional_attributes(
-        model.base_attributes(run.terms), run.requirements, settings.unexpanded_attributes
-    ).selectExpr("label", "attribute", "allowed_value AS cell_value", "required AS missing_attribute")
+    rules = run.conditional_rules.withColumnsRenamed({"allowed_value": "cell_value", "required": "missing_attribute"})
     return (
         attribute_cells(run.conformed.withColumn("label", F.lower("component")))
-        .join(run.inputs.lookup(rules, "data_model"), ["label", "attribute", "cell_value"])
+        .join(rules, ["label", "attribute", "cell_value"])
         .where("get(cell_values, array_position(cell_names, missing_attribute) - 1) IS NULL")
         .select("manifest_id", "row_idx", "attribute", "missing_attribute", "cell_value", "center")
     )

@@ -14,21 +14,103 @@ from sheafwork.quality import files, headers, manifests, records, values
 from sheafwork.reports import centers, clinical, history, releases, sketches, storage
 from sheafwork.streaming import activity, catalog, uploads
 
-_MODULES = (
-    stages, refresh, single_tables, handover, merges, rehearsals,
-    manifests, headers, values, records, files,
-    centers, clinical, releases, storage, history, sketches,
-    attributes, folders, provenance,
-    uploads, catalog, activity,
-    components, file_sizes, vocabulary,
+_ALL = (
+    stages.file_locations,
+    stages.find_manifests,
+    stages.select_manifests,
+    stages.discover_manifests,
+    stages.read_manifests,
+    stages.validate_manifests,
+    stages.classify_components,
+    stages.model_edges,
+    stages.resolve_attributes,
+    stages.conditional_attributes,
+    stages.conform_rows,
+    stages.combine_manifests,
+    stages.combine_with_type_guessing,
+    stages.data_dictionary,
+    refresh.nightly_refresh,
+    refresh.run_report,
+    single_tables.publish_imaging_level2,
+    single_tables.publish_sequencing_level2,
+    single_tables.publish_biospecimen,
+    single_tables.publish_accessory,
+    handover.ingest_manifest_folder,
+    handover.load_csv_tables,
+    handover.export_transfer_packages,
+    merges.catalog_upsert,
+    merges.merge_file_facts,
+    merges.merge_release_labels,
+    rehearsals.refresh_over_existing,
+    rehearsals.refresh_restart,
+    rehearsals.incremental_refresh,
+    manifests.manifests_by_project,
+    manifests.select_newest_manifests,
+    manifests.row_reconciliation,
+    manifests.shadowed_manifests,
+    manifests.last_good_uploads,
+    manifests.rejection_outcomes,
+    manifests.overlapping_manifests,
+    headers.dropped_columns,
+    headers.header_near_misses,
+    headers.header_layouts,
+    headers.model_change_impact,
+    headers.name_collisions,
+    values.column_completeness,
+    values.invalid_values,
+    values.conditional_gaps,
+    values.column_type_profile,
+    values.null_token_losses,
+    records.mixed_component_rows,
+    records.duplicate_records,
+    records.conflicting_annotations,
+    records.reused_identifiers,
+    records.broken_references,
+    files.orphan_rows,
+    files.relink_by_filename,
+    files.unannotated_files,
+    files.stale_annotations,
+    files.cross_center_annotations,
+    centers.center_scorecard,
+    centers.submission_growth,
+    centers.annotation_lag,
+    clinical.participant_overview,
+    clinical.value_facets,
+    releases.release_inventory,
+    releases.release_growth,
+    releases.released_without_metadata,
+    releases.release_candidates,
+    storage.storage_footprint,
+    storage.duplicate_files,
+    history.manifest_version_diff,
+    history.record_history,
+    sketches.approx_column_cardinality,
+    sketches.approx_file_size_quantiles,
+    sketches.approx_frequent_values,
+    attributes.attribute_closure,
+    folders.folder_paths,
+    folders.folder_rollup,
+    provenance.specimen_lineage,
+    provenance.file_provenance,
+    provenance.cohort_file_counts,
+    provenance.withdrawn_consent_files,
+    provenance.unreleased_ancestors,
+    provenance.derivation_families,
+    uploads.stream_manifest_ingest,
+    uploads.stream_upload_validation,
+    catalog.stream_folder_manifests,
+    catalog.stream_storage_totals,
+    activity.stream_nightly_activity,
+    activity.stream_upload_sessions,
+    activity.stream_files_awaiting_manifest,
+    components.predict_manifest_component,
+    components.predict_file_component,
+    file_sizes.predict_file_size,
+    vocabulary.harmonize_values,
+    vocabulary.group_custom_headers,
 )
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _ALL}
 
 
 def writes_tables(name: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,9 +67,10 @@ class Warehouse:
         """The table of a component, whether or not it has been written."""
         return VersionedTable(self.spark, f"{self.root}/tables/{stored_name(component)}")
 
-    def read_tables(self) -> dict[str, DataFrame]:
-        """Every component's table as it is now, under the schema stored with it."""
-        reads = for_each(self.spark, lambda name: self.table(name).read(), self.components())
+    def read_tables(self, components: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The tables of some or all components as they are now, under the schemas stored with them."""
+        names = self.components() if components is None else components
+        reads = for_each(self.spark, lambda name: self.table(name).read(), names)
         return {component: read.result() for component, read in reads.items()}
 
     def read_provenance(self) -> DataFrame:
@@ -88,8 +90,7 @@ class Warehouse:
 
         Rebalancing gives a small component one file and splits a large one over many tasks.
         """
-        shelved = rows.selectExpr(*_COMBINED_COLUMNS, "crc32(component) AS shelf")
-        return self.combined.read(self.combined.replace(shelved.hint("rebalance", "shelf"), tag))
+        return self.combined.read(self.combined.replace(shelved(rows).hint("rebalance", "shelf"), tag))
 
     def register_views(self, database: str) -> dict[str, str]:
         """Point one view per component at its current table, and return the views' names.
@@ -113,6 +114,11 @@ class Warehouse:
         return [version.path for table in tables for version in list(table.versions())[1:]]
 
 
+def shelved(rows: DataFrame) -> DataFrame:
+    """Combined rows with their ``shelf``: a number per component, which any file system can spell."""
+    return rows.selectExpr(*_COMBINED_COLUMNS, "crc32(component) AS shelf")
+
+
 def on_shelf_of(component: str) -> Column:
     """Select one component from the stored combined rows, reading only its folder."""
     return F.expr(f"shelf = {zlib.crc32(component.encode())} AND component = {sql_text(component)}")

@@ -14,6 +14,11 @@ from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import SCHEMAS, Source
 from sheafwork.sources.scratch import work_folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Every partition of state writes files in every batch, so a small feed shouldn't have many.
+_ROWS_PER_STATE_PARTITION = 20_000
+
 
 class StreamJob(ABC):
     """A job that keeps tables under ``target`` current from one feed.
@@ -47,9 +52,14 @@ class StreamJob(ABC):
         writer = self.sink(stream).option("checkpointLocation", f"{self.target}/checkpoint")
         return writer.trigger(**trigger).start()
 
-    def watch(self, landing: str, interval: str | None = None) -> StreamingQuery:
-        """Like :meth:`start`, for the Parquet files that arrive in a folder."""
-        return self.start(self.spark.readStream.schema(SCHEMAS[self.feed]).parquet(landing), interval)
+    def watch(self, landing: str, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Like :meth:`start`, for the Parquet files that arrive in a folder.
+
+        A stream's first start fixes into how many ``partitions`` its state is split. The default
+        is the session's number of shuffle partitions.
+        """
+        session = self.spark if partitions is None else _with_partitions(self.spark, partitions)
+        return self.start(session.readStream.schema(SCHEMAS[self.feed]).parquet(landing), interval)
 
     def replay(self, deliveries: int = 3) -> DataFrame:
         """Backfill from the stored feed, in order of arrival, and return the result.
@@ -59,7 +69,9 @@ class StreamJob(ABC):
         """
         feed, landing = self.run.inputs[self.feed], f"{self.target}/landing"
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        cuts = feed.agg(F.percentile_approx(F.unix_micros("received_at"), shares, 100)).first()[0]
+        cuts, size = feed.agg(F.percentile_approx(F.unix_micros("received_at"), shares, 100), F.count("*")).first()
+        needed = max(self.spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
+        partitions = needed if needed < int(self.spark.conf.get(_SHUFFLE_PARTITIONS)) else None
         for after, until in pairwise([None, *(cuts or [])[:-1], None]):
             delivery = feed
             if after is not None:
@@ -67,10 +79,20 @@ class StreamJob(ABC):
             if until is not None:
                 delivery = delivery.where(f"received_at <= timestamp_micros({until})")
             delivery.write.mode("append").parquet(landing)
-            self.watch(landing).awaitTermination()
+            self.watch(landing, partitions=partitions).awaitTermination()
         return self.result()
 
 
 def step_of(batch_id: int) -> int:
     """The table step that a batch writes. Step 0 is kept for a table's starting state."""
     return batch_id + 1
+
+
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like the caller's, which stays as it is, with another number of shuffle partitions."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    return session

@@ -56,8 +56,8 @@ _COMPONENT_HEADERS = {
     name.replace(" ", ""): [item.strip(" ") for item in listed.split(",")] for name, listed, _ in MODEL[:12]
 }
 _STRAY_HEADERS = [
-    "", "Notes", "file name", "Filenames", "Coments", "Center", "Id", "Genome Build", "Temperature (°C)",
-    "Parent Data File ID", "Parent Biospecimen ID", "備考", "a,b", "Shelf Life",
+    "", "Notes", "file name", "Filenames", "Coments", "genome_bild", "UUID", "Center", "Id", "Genome Build",
+    "Temperature (°C)", "Parent Data File ID", "Parent Biospecimen ID", "備考", "a,b", "Shelf Life",
 ]
 _PROJECTS = ["p1"] * 8 + ["p2"] * 5 + ["p3", "p4", "p5", "ent91", "unknown", None]
 _FILES = [f"ent{n}" for n in range(960, 1020)]
@@ -67,7 +67,7 @@ def awkward_tables(seed):
     """Rows for every input table, the same for the same seed."""
     rng = random.Random(seed)
     catalog = _folders() + [_entity(rng, name, rng.choice(_file_names())) for name in _FILES]
-    manifests = [f"man{n}" for n in range(940, 1060)]
+    manifests = [f"man{n}" for n in range(860, 1140)]
     names = ["storage_manifest.csv"] * 12 + ["old_storage_manifest_2.txt", "Storage_Manifest.csv"]
     catalog += [
         _entity(rng, name, rng.choice(names)) | {"parent_id": rng.choice([f"dir{n}"] * 5 + [f"dir{n % 6}"])}
@@ -194,10 +194,10 @@ def _cell(rng, name, component):
         "Uuid": names("id", 40),
         "Participant ID": names("P", 8) + ["P1, P2"],
         "Biospecimen ID": names("B", 14),
-        "Data File ID": names("F", 90),
+        "Data File ID": names("F", 150),
         "Parent ID": [listed(names("B", 14) + names("P", 8))],
         "Parent Biospecimen ID": [listed(names("B", 14))],
-        "Parent Data File ID": [listed(names("F", 130)), ""],
+        "Parent Data File ID": [listed(names("F", 150)), ""],
         "Filename": [f"run/{name}" for name in _file_names()[:7]] + ["a.bam"],
         "File Format": ["bam", "Bam", "BAM", "OME TIFF", "ometiff", "csv", "bma"],
         "Genome Build": ["B1", "Custom", "b 1"],

@@ -66,7 +66,8 @@ def test_count_sources(spark, hub_degree):
         literal_table(spark, nodes.items(), "node string, is_source boolean"),
         hub_degree,
     )
-    assert_same_rows(counts, [(node, len(hops), min(hops)) for node, hops in reached.items() if nodes.get(node) is False])
+    expected = [(node, len(hops), min(hops)) for node, hops in reached.items() if nodes.get(node) is False]
+    assert_same_rows(counts, expected)
 
 
 def test_connected_components(spark):
@@ -85,7 +86,7 @@ def test_connected_components(spark):
 def test_trace_ancestry(spark):
     parents = {f"d{n}": f"d{n + 1}" for n in range(200)} | {f"r{n}": f"r{(n + 1) % 21}" for n in range(21)}
     parents |= {f"t{n}": f"t{n + 1}" for n in range(9)} | {"t9": "r4", "self": "self", "top": None, "kid": "top"}
-    nodes = literal_table(spark, [(*link, link[0]) for link in parents.items()], "node string, parent string, name string")
+    nodes = literal_table(spark, parents.items(), "node string, parent string").selectExpr("*", "node AS name")
     traced = trace_ancestry(nodes).collect()
     assert len(traced) == len(parents)
     for row in traced:
@@ -114,7 +115,8 @@ def test_similar_sets(spark, percent):
 
 def test_successors_are_found_across_blocks(spark):
     orders = {"a": [-9, -1, 0, 1, 3, 4, 5, 400, 2**50], "b": [7], "c": [3, 4]}
-    rows = literal_table(spark, [(key, n, f"v{n}") for key, ns in orders.items() for n in ns], "k string, n long, v string")
+    values = [(key, n, f"v{n}") for key, ns in orders.items() for n in ns]
+    rows = literal_table(spark, values, "k string, n bigint, v string")
     assert_same_rows(
         with_successor(rows, ["k"], "n", "v", block_bits=2).select("k", "n", "successor.v"),
         [(key, n, None if m is None else f"v{m}") for key, ns in orders.items() for n, m in zip(ns, [*ns[1:], None])],

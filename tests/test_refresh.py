@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheafwork import MissingInput, PublishError, Settings, Warehouse, refresh, refresh_changes, refresh_tables
 from sheafwork.cli import main
 from sheafwork.plans.handover import load_csv_tables
 from sheafwork.plans.merges import add_release, catalog_upsert, update_file_facts
+from sheafwork.plans.refresh import with_stored_manifests
 from sheafwork.plans.rehearsals import FailingWarehouse
 from sheafwork.sources.inputs import Inputs, locate_tables
 from tests.helpers import assert_same_rows, rows_of, submissions, write_tables
@@ -73,6 +75,21 @@ def test_tables_are_typed_described_and_reported(spark, night, warehouse):
     assert_same_rows(spark.sql("DESCRIBE published.sample"), expected)
 
 
+def test_manifests_can_be_read_from_their_storage_addresses(spark, night, warehouse, tmp_path):
+    tables = submissions(SAMPLES, IMAGES, None, None, model=MODEL, files=[{"entity_id": "f1", "file_size": 10}])
+    (tmp_path / "bucket").mkdir()
+    for entry, text in zip(tables["file_catalog"][1:], (SAMPLES, IMAGES, None)):
+        entry |= {"file_bucket": "bucket", "file_key": f"{entry['entity_id']} 100%.csv"}
+        if text:
+            (tmp_path / "bucket" / entry["file_key"]).write_text(text)
+    source = write_tables(tmp_path / "inputs", **tables | {"manifest_files": []})
+
+    store = F.concat(F.lit(f"{tmp_path.as_uri()}/"), "file_bucket")
+    refresh(with_stored_manifests(spark, source, store=store), warehouse)
+    assert content(warehouse) == rebuilt(spark, night(SAMPLES, IMAGES))
+    assert_same_rows(warehouse.report.read().where("kind = 'no_content'").select("subject"), [("m2",), ("m3",)])
+
+
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, night, warehouse):
     tables = locate_tables(night(SAMPLES))
     with pytest.raises(MissingInput, match="released_entities"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sheafwork.plans.handover import export_transfer_packages, ingest_folder
 from sheafwork.sources.literals import literal_table
-from sheafwork.sources.manifest_folder import read_manifest_folder, write_manifest_folder
+from sheafwork.sources.manifest_files import read_manifest_folder, write_manifest_folder
 from sheafwork.sources.scratch import materialize
 from sheafwork.sources.tables import CsvTable, VersionedTable
 from sheafwork.sources.warehouse import component_of, stored_name
@@ -75,7 +75,8 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
 
 def test_manifest_files_round_trip_and_stay_inside_their_root(spark, tmp_path):
     rows = [("c1", "m1", "a\r\n1"), ("c1", "_m 2+%", ""), ("..", "../é", "\N{BYTE ORDER MARK}🧪")]
-    manifests = literal_table(spark, [*rows, ("c1", "m3", None)], "center_code string, manifest_id string, csv_text string")
+    schema = "center_code string, manifest_id string, csv_text string"
+    manifests = literal_table(spark, [*rows, ("c1", "m3", None)], schema)
     root = tmp_path / "the root"
     for _ in range(2):
         write_manifest_folder(manifests, str(root))
