@@ -12,6 +12,8 @@ RECOMMENDED_CONFIG = {
     # Hot join keys and hot output folders are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of one key compress well, so a hot partition looks smaller than the work it holds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Tables, passes and batches repeat the same stages, whose compiled code can then be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

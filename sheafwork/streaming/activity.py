@@ -139,7 +139,7 @@ class FilesAwaitingManifest(StreamJob):
     def alerts(self) -> KeyedTable:
         """The files that are still waiting."""
         schema = "change_id bigint, entity_id string, parent_id string, changed_at timestamp"
-        return KeyedTable(self.spark, f"{self.target}/alerts", schema, ["change_id"])
+        return KeyedTable(self.spark, f"{self.target}/alerts", schema, ["change_id", "parent_id"])
 
     @cached_property
     def manifest_times(self) -> KeyedTable:
@@ -162,10 +162,11 @@ class FilesAwaitingManifest(StreamJob):
         manifests = batch.where("is_manifest AND parent_id IS NOT NULL").select("parent_id", "changed_at")
         self.manifest_times.upsert(step, manifests.distinct())
 
-        folders = self.manifest_times.written_in(step).select("parent_id").distinct()
+        folders = batch.where("parent_id IS NOT NULL").select("parent_id").distinct()
         waiting = lookup_join(self.alerts.read(step - 1), folders, "parent_id", "left_semi")
+        answers = lookup_join(self.manifest_times.read(step), folders, "parent_id", "left_semi")
         arrivals = batch.where("NOT is_manifest AND change_type = 'create'").select(*waiting.columns)
-        judged = mark_answered(waiting.union(arrivals).distinct(), self.manifest_times.read(step))
+        judged = mark_answered(waiting.union(arrivals).distinct(), answers)
         self.alerts.upsert(step, judged, F.col("answered"))
 
 

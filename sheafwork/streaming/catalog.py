@@ -115,11 +115,12 @@ class FolderManifests(CatalogView):
     def update_view(self, step: int, states: DataFrame) -> None:
         folders = find_manifests(states, self.settings).select("parent_id").distinct()
         changed = self.transitions.read(step).select("entity_id", "after.*")
-        unchanged = self.run.candidates.join(changed, F.expr("manifest_id = entity_id"), "left_anti")
-        candidates = unchanged.union(find_manifests(changed, self.settings))
-        selected = select_manifests(
-            lookup_join(candidates, folders, "parent_id", "left_semi"), self.settings.selection_policy
+        from_snapshot, from_feed = (
+            lookup_join(candidates, folders, "parent_id", "left_semi")
+            for candidates in (self.run.candidates, find_manifests(changed, self.settings))
         )
+        unchanged = from_snapshot.join(changed, F.expr("manifest_id = entity_id"), "left_anti")
+        selected = select_manifests(unchanged.union(from_feed), self.settings.selection_policy)
         self.view.upsert(step, folders.join(selected, "parent_id", "left"), F.isnull("manifest_id"))
 
     def result(self) -> DataFrame:

@@ -77,6 +77,12 @@ class KeyedTable:
         if not self.has_step(step):
             self._steps.replace(self._stamp(step, rows), _FULL, step)
 
+    def superseded_versions(self) -> list[str]:
+        """Folders that neither a reader nor a repeated batch needs, for a retention policy to expire."""
+        stored = list(self._steps.versions())
+        needed = {*stored[:1], *self._versions(stored[0].number - 1)} if stored else set()
+        return [version.path for version in stored if version not in needed]
+
     def _versions(self, step: int | None = None) -> list[Version]:
         """The writes that make up the table after a step, newest first."""
         needed: dict[int, Version] = {}

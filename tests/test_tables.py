@@ -128,3 +128,4 @@ def test_keyed_table_replaces_deletes_repeats_and_compacts(spark, tmp_path):
         assert_same_rows(table.read(step), expected)
     assert_same_rows(table.written_in(3), [("b", 6)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert len(table.superseded_versions()) == 3
