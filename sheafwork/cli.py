@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from sheafwork.operators.catalog import apply_changes
+from sheafwork.plans.consolidation import Consolidation
 from sheafwork.plans.handover import ingest_folder
 from sheafwork.plans.incremental import refresh_changes
 from sheafwork.plans.merges import add_release, update_file_facts
@@ -83,9 +84,9 @@ def _update_facts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _add_release(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs, warehouse = Inputs(spark, args.source), Warehouse(spark, args.target)
-    inputs.verify("released_entities")
-    add_release(warehouse, inputs["released_entities"], args.label, args.settings)
+    run, warehouse = Consolidation(spark, args.source, args.settings), Warehouse(spark, args.target)
+    run.inputs.verify("released_entities")
+    add_release(warehouse, run.releases, args.label, args.settings)
     _register(warehouse, args)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sheafwork.functions.cells import cell
 from sheafwork.functions.text import normalize_label, split_list
-from sheafwork.operators.enrich import released_ids
 from sheafwork.operators.graph import connected_components, count_sources, fewest_hops
 from sheafwork.operators.links import DATA_FILE, PARTICIPANT, SPECIMEN, introduced_names
 from sheafwork.operators.skew import lookup_join
@@ -73,7 +72,7 @@ def withdrawn_consent_files(spark: SparkSession, source: Source, settings: Setti
     withdrawals = records.withColumn(PARTICIPANT, F.expr(f"IF(withdrawn, {PARTICIPANT}, NULL)"))
     entities = records.select(DATA_FILE, "entity_id").dropna().distinct()
     affected = _file_participants(withdrawals).join(entities, DATA_FILE)
-    return lookup_join(affected, released_ids(run.inputs["released_entities"]), "entity_id").selectExpr(
+    return lookup_join(affected, run.released_ids, "entity_id").selectExpr(
         f"{PARTICIPANT} AS participant_id", f"{DATA_FILE} AS data_file_id", "entity_id", "released IS TRUE AS released"
     )
 
@@ -83,7 +82,7 @@ def unreleased_ancestors(spark: SparkSession, source: Source, settings: Settings
     run = Consolidation(spark, source, settings)
     records = _origins(run.file_records, settings, F.col("entity_id"))
     files = (
-        lookup_join(records, released_ids(run.inputs["released_entities"]), "entity_id")
+        lookup_join(records, run.released_ids, "entity_id")
         .groupBy(F.col(DATA_FILE).alias("node"))
         .agg(F.expr("count(released) > 0 AS is_source"))
     )

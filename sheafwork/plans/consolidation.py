@@ -59,6 +59,16 @@ class Consolidation:
         """The live files of approved centers that aren't manifests, and so should be described."""
         return self.center_files.where(~has_manifest_name(self.settings))
 
+    @cached_property
+    def releases(self) -> DataFrame:
+        """The release list as a lookup. It compresses so well that Spark would broadcast far too much of it."""
+        return self.inputs.lookup(self.inputs["released_entities"], "released_entities")
+
+    @cached_property
+    def released_ids(self) -> DataFrame:
+        """Each ``entity_id`` that is part of a named release, with ``released`` set to true."""
+        return enrich.released_ids(self.releases)
+
     @cached_property
     def terms(self) -> DataFrame:
         """The terms of the data model."""
@@ -168,7 +178,7 @@ class Consolidation:
     def enrich(self, keyed: DataFrame) -> DataFrame:
         """Deduplicate conformed rows that have a release key, and add labels and file facts."""
         facts = catalog.file_facts(self.live_files)
-        return enrich.enrich_rows(keyed, facts, self.inputs["released_entities"], self.settings)
+        return enrich.enrich_rows(keyed, facts, self.releases, self.settings)
 
     def dictionary(self, components: DataFrame) -> DataFrame:
         """The described columns of the tables of the given components."""

@@ -71,7 +71,7 @@ def value_facets(spark: SparkSession, source: Source, settings: Settings = DEFAU
     """Published rows, centers and released rows for every allowed value, ranked, unused ones too."""
     run = Consolidation(spark, source, settings)
     records = enrich.drop_duplicate_rows(enrich.with_release_key(run.conformed, settings))
-    published = enrich.attach_releases(records, run.inputs["released_entities"], settings)
+    published = enrich.attach_releases(records, run.releases, settings)
     cells = with_id_cells(published).selectExpr(
         "*", "posexplode(cell_names) AS (position, attribute)"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheafwork.functions.files import total_bytes
 from sheafwork.operators.catalog import catalog_standing, file_facts
-from sheafwork.operators.enrich import described_entity, released_ids
+from sheafwork.operators.enrich import described_entity
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.quality.records import find_conflicts, stored_file_records
 from sheafwork.settings import DEFAULTS, Settings
@@ -26,7 +26,7 @@ def release_inventory(spark: SparkSession, source: Source, settings: Settings =
     return (
         run.file_records.select("entity_id", "center", "component")
         .distinct()
-        .join(_named_releases(run), "entity_id")
+        .join(_named_releases(run.releases), "entity_id")
         .join(run.live_files.select(*file), "entity_id", "left")
         .groupingSets([file + group[:depth] for depth in range(len(group) + 1)], *file, *group)
         .agg(F.bit_count(F.grouping_id()).cast("bigint").alias("group_level"))
@@ -42,7 +42,7 @@ def release_inventory(spark: SparkSession, source: Source, settings: Settings =
 def release_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The entities and bytes that each release adds to what was public before, and the totals."""
     run = Consolidation(spark, source, settings)
-    pairs = _named_releases(run)
+    pairs = _named_releases(run.inputs["released_entities"])
     sizes = pairs.groupBy("data_release").agg(F.count("*").alias("entity_count"))
     debuts = (
         pairs.groupBy("entity_id")
@@ -101,12 +101,12 @@ def release_candidates(spark: SparkSession, source: Source, settings: Settings =
     )
     return (
         file_facts(run.located_files, "center")
-        .join(released_ids(run.inputs["released_entities"]), "entity_id", "left_anti")
+        .join(run.released_ids, "entity_id", "left_anti")
         .join(described, "entity_id")
         .join(conflicting, "entity_id", "left")
         .select("entity_id", "center", "file_size", "manifest_count", verdict.alias("verdict"))
     )
 
 
-def _named_releases(run: Consolidation) -> DataFrame:
-    return run.inputs["released_entities"].select("entity_id", "data_release").dropna().distinct()
+def _named_releases(releases: DataFrame) -> DataFrame:
+    return releases.select("entity_id", "data_release").dropna().distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.functions.files import storage_scheme, total_bytes
-from sheafwork.operators.enrich import released_ids
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
@@ -16,7 +15,7 @@ def storage_footprint(spark: SparkSession, source: Source, settings: Settings =
     """Files and bytes by center, cloud and bucket, and how much of that is released."""
     run = Consolidation(spark, source, settings)
     return (
-        run.located_files.join(released_ids(run.inputs["released_entities"]), "entity_id", "left")
+        run.located_files.join(run.released_ids, "entity_id", "left")
         .groupBy("center", storage_scheme(F.col("handle_type")).alias("scheme"), "file_bucket")
         .agg(
             F.count("*").alias("file_count"),

@@ -106,8 +106,8 @@ class Inputs:
             self._frames[table] = outcome.result()
 
     def lookup(self, frame: DataFrame, *tables: str) -> DataFrame:
-        """Broadcast a frame derived from ``tables`` if they are small; else leave it to shuffle."""
-        return frame.hint("broadcast") if all(map(self._is_small, tables)) else frame
+        """Have joins broadcast a frame derived from ``tables`` if those are small, and else shuffle it."""
+        return frame.hint("broadcast" if all(map(self._is_small, tables)) else "merge")
 
     def _is_small(self, table: str) -> bool:
         if table not in self._small:
