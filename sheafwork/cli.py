@@ -14,7 +14,7 @@ from sheafwork.operators.catalog import apply_changes
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.plans.handover import ingest_folder
 from sheafwork.plans.incremental import refresh_changes
-from sheafwork.plans.merges import add_release, update_file_facts
+from sheafwork.plans.merges import RefreshNeeded, add_release, update_file_facts
 from sheafwork.plans.publishing import PublishError, PublishResult
 from sheafwork.plans.refresh import refresh, with_stored_manifests
 from sheafwork.plans.single_tables import refresh_tables
@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.name} writes no tables; use --output to store its result")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (MissingInput, FileNotFoundError) as error:
+    except (MissingInput, FileNotFoundError, RefreshNeeded) as error:
         log.error("%s", error)
         return 1
     except PublishError as error:

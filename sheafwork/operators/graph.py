@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from sheafwork.operators.skew import lookup_join
 from sheafwork.sources.scratch import StoredParts, materialize, materialize_measured
 
-HUB_DEGREE = 64
-
 _JUMPS_PER_PASS = 3
 
 
@@ -55,7 +53,7 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
             return state.drop("open")
 
 
-def fewest_hops(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def fewest_hops(links: DataFrame, hub_degree: int = 64) -> DataFrame:
     """The fewest ``hops`` from each ``node`` to every goal that it reaches, given as ``target``.
 
     In a pass, each node takes over the goals of the nodes it links to, and replaces those links
@@ -108,7 +106,7 @@ def fewest_hops(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     return passes.read().where("is_goal").groupBy("node", "target").agg(F.expr("min(hops) AS hops"))
 
 
-def count_sources(edges: DataFrame, nodes: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def count_sources(edges: DataFrame, nodes: DataFrame, hub_degree: int = 1024) -> DataFrame:
     """For each other node that sources reach: the ``target``, its distinct ``sources``, their fewest ``hops``.
 
     Listing each source with all that it reaches would pair everything before a hub with everything
@@ -133,11 +131,11 @@ def count_sources(edges: DataFrame, nodes: DataFrame, hub_degree: int = HUB_DEGR
         return either.where(f"IF(is_goal, {is_goal}, {goes_on})")
 
     first_steps = lookup_join(edges, targets, "target", "inner").withColumn("hops", F.lit(1))
-    near = fewest_hops(links(first_steps, "NOT is_hub", "is_hub OR NOT is_source"), hub_degree)
+    near = fewest_hops(links(first_steps, "NOT is_hub", "is_hub OR NOT is_source"))
     if counts["hubs"]:
         near = materialize(lookup_join(near, targets, "target"))
         from_hubs = lookup_join(near, roles.where("is_hub"), "node", "left_semi")
-        behind = fewest_hops(links(from_hubs, "is_hub", "NOT is_source"), hub_degree)
+        behind = fewest_hops(links(from_hubs, "is_hub", "NOT is_source"))
         shares = _shares_by_class(lookup_join(near, sources, "node", "left_semi"), behind)
     else:
         shares = lookup_join(near, sources, "node", "left_semi").withColumn("sources", F.lit(1))

@@ -12,7 +12,8 @@ from sheafwork.operators.enrich import FILE_FACTS
 from sheafwork.operators.layout import SPARK_TYPES, TableLayout, table_layouts
 from sheafwork.operators.parsing import explode_records, header_names, parse_manifests
 from sheafwork.plans.consolidation import Consolidation
-from sheafwork.plans.publishing import refused_tables
+from sheafwork.plans.publishing import STANDALONE, refused_tables
+from sheafwork.plans.refresh import REFRESH_INPUTS
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
@@ -75,6 +76,7 @@ def load_csv_tables(
     dictionary, never from guessing.
     """
     run = Consolidation(spark, source, settings)
+    run.inputs.verify(*REFRESH_INPUTS)
     warehouse = Warehouse.at(spark, target)
     combined = Warehouse.at(spark).store_combined(run.combine(run.accepted))
     layouts = table_layouts(run.dictionary(combined.select("component").distinct()))
@@ -82,7 +84,7 @@ def load_csv_tables(
     def hand_over(layout: TableLayout) -> None:
         files = CsvTable(spark, f"{warehouse.root}/csv/{stored_name(layout.component)}", layout.schema)
         written = files.replace(layout.project(combined.where(on_shelf_of(layout.component))))
-        warehouse.table(layout.component).replace(files.read(written))
+        warehouse.table(layout.component).replace(files.read(written), STANDALONE)
 
     refused = refused_tables(layouts)
     loadable = [layout for layout in layouts if layout.component not in refused]

@@ -12,7 +12,8 @@ from sheafwork.operators.dictionary import INTEGER_ATTRIBUTES
 from sheafwork.operators.enrich import without_enrichment
 from sheafwork.operators.layout import table_layouts
 from sheafwork.plans.consolidation import Consolidation
-from sheafwork.plans.publishing import PublishResult, publish_components
+from sheafwork.plans.publishing import STANDALONE, PublishResult, publish_components
+from sheafwork.plans.refresh import REFRESH_INPUTS
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
@@ -50,11 +51,10 @@ def refresh_tables(
     Manifests of other components are dropped after their first record has been split.
     """
     run = Consolidation(warehouse.spark, source, settings)
-    manifests = run.accepted.where(F.col("component").isin(*components))
-    if any(map(settings.is_enriched, components)):
-        rows = run.combine(manifests)
-    else:
-        rows = without_enrichment(run.keyed_records(manifests))
+    enriched = any(map(settings.is_enriched, components))
+    run.inputs.verify(*(table for table in REFRESH_INPUTS if enriched or table != "released_entities"))
+    records = run.keyed_records(run.accepted.where(F.col("component").isin(*components)))
+    rows = run.enrich(records) if enriched else without_enrichment(records)
     dictionary = run.dictionary(literal_table(warehouse.spark, zip(set(components)), "component string"))
     (combined, seen), layouts = side_by_side(
         warehouse.spark,
@@ -62,7 +62,7 @@ def refresh_tables(
         lambda: table_layouts(dictionary),
     )
     submitted = [layout for layout in layouts if layout.component in seen["components"]]
-    return publish_components(warehouse, combined, submitted, settings)
+    return publish_components(warehouse, combined, submitted, settings, tag=STANDALONE)
 
 
 def read_columns(warehouse: Warehouse, component: str, columns: Sequence[str]) -> DataFrame:

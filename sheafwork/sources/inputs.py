@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sheafwork.concurrency import for_each
@@ -87,28 +88,29 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            place = self._place(table)
-            if isinstance(place, DataFrame):
-                self._frames[table] = require_columns(place, table)
-            else:
-                self._frames[table] = self._spark.read.schema(SCHEMAS[table]).parquet(place)
+            self._frames[table] = self._open(table, checked=False)
         return self._frames[table]
 
     def verify(self, *tables: str) -> None:
         """Check the stored schemas, since Parquet reads a declared but absent column as null."""
-
-        def checked(table: str) -> DataFrame:
-            place = self._place(table)
-            stored = place if isinstance(place, DataFrame) else self._spark.read.parquet(place)
-            return require_columns(stored, table)
-
-        for table, outcome in for_each(self._spark, checked, tables).items():
-            self._frames[table] = outcome.result()
+        for table, opened in for_each(self._spark, lambda name: self._open(name, checked=True), tables).items():
+            self._frames[table] = opened.result()
 
     def lookup(self, frame: DataFrame, *tables: str) -> DataFrame:
         """Have joins broadcast a frame derived from ``tables`` if those are small, and else shuffle it."""
         return frame.hint("broadcast" if all(map(self._is_small, tables)) else "merge")
 
+    def _open(self, table: str, checked: bool) -> DataFrame:
+        place = self._place(table)
+        if isinstance(place, DataFrame):
+            return require_columns(place, table)
+        try:
+            if checked:
+                return require_columns(self._spark.read.parquet(place), table)
+            return self._spark.read.schema(SCHEMAS[table]).parquet(place)
+        except AnalysisException as error:
+            raise MissingInput(f"cannot read {table}: {error.getMessage()}") from error
+
     def _is_small(self, table: str) -> bool:
         if table not in self._small:
             place = self._place(table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheafwork import MissingInput, PublishError, Settings, Warehouse, refresh, refresh_changes, refresh_tables
 from sheafwork.cli import main
 from sheafwork.plans.handover import load_csv_tables
-from sheafwork.plans.merges import add_release, catalog_upsert, update_file_facts
+from sheafwork.plans.merges import RefreshNeeded, add_release, catalog_upsert, update_file_facts
 from sheafwork.plans.refresh import with_stored_manifests
 from sheafwork.plans.rehearsals import FailingWarehouse
 from sheafwork.sources.inputs import Inputs, locate_tables
@@ -153,6 +153,10 @@ def test_merges_bring_the_published_tables_to_what_a_rebuild_gives(spark, night,
         add_release(warehouse, inputs["released_entities"], "R2")
     assert content(warehouse) == rebuilt(spark, later)
 
+    refresh_tables(night(SAMPLES + "\nSample,3"), warehouse, ["Sample"])
+    with pytest.raises(RefreshNeeded, match="Sample"):
+        update_file_facts(warehouse, inputs["file_catalog"])
+
 
 def test_merging_the_change_feed_twice_equals_merging_it_once(spark, awkward, tmp_path):
     once, twice = (catalog_upsert(spark, awkward, target=str(tmp_path)) for _ in range(2))

@@ -128,6 +128,12 @@ def test_a_catalog_without_a_required_column_is_refused(spark, awkward, tmp_path
             stages.file_locations(spark, locate_tables(awkward) | {"file_catalog": catalog})
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    for source in (tmp_path, {}):
+        with pytest.raises(MissingInput, match="file_catalog"):
+            stages.select_manifests(spark, source)
+
+
 def test_settings_from_json():
     assert Settings.from_json("{}") == DEFAULTS
     assert Settings.from_json('{"as_of": "2024-01-01T00:00:00Z"}').as_of == utc("2024-01-01")
