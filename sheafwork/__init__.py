@@ -1,6 +1,6 @@
 """Consolidate CSV metadata manifests into one documented table per kind of record."""
 
-from sheafwork.plans.consolidation import Consolidation
+from sheafwork.plans.consolidation import Consolidation, parsed_once
 from sheafwork.plans.incremental import refresh_changes
 from sheafwork.plans.publishing import PublishError, PublishResult
 from sheafwork.plans.refresh import refresh
@@ -18,6 +18,7 @@ __all__ = [
     "Settings",
     "Warehouse",
     "build_session",
+    "parsed_once",
     "refresh",
     "refresh_changes",
     "refresh_tables",

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from sheafwork.operators.catalog import apply_changes
-from sheafwork.plans.consolidation import Consolidation
+from sheafwork.plans.consolidation import Consolidation, parsed_once
 from sheafwork.plans.handover import ingest_folder
 from sheafwork.plans.incremental import refresh_changes
 from sheafwork.plans.merges import RefreshNeeded, add_release, update_file_facts
@@ -49,8 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
-    if args.command == "query" and args.target and not writes_tables(args.name):
-        parser.error(f"{args.name} writes no tables; use --output to store its result")
+    if args.command == "query" and args.target and (len(args.names) > 1 or not writes_tables(args.names[0])):
+        parser.error("--target is for a single query that keeps tables; use --output to store results")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except (MissingInput, FileNotFoundError, RefreshNeeded) as error:
@@ -101,12 +101,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = parsed_once(spark, args.source, args.settings) if args.parse_once else args.source
     options = {"target": args.target} if args.target else {}
-    result = QUERIES[args.name](spark, args.source, args.settings, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    for name in args.names:
+        result = QUERIES[name](spark, source, args.settings, **options)
+        if args.output:
+            result.write.parquet(f"{args.output}/{name}")
+        else:
+            print(name)
+            result.show(truncate=40)
 
 
 def _register(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -156,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which the feed's files arrive")
     stream.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
 
-    query = command("query", _query, "run a query, and show or store its result", needs_target=False)
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
+    query = command("query", _query, "run queries, and show or store their results", needs_target=False)
+    query.add_argument("names", nargs="+", choices=QUERIES, metavar="NAME")
+    query.add_argument("--output", help="folder in which each result is written as new Parquet files")
+    query.add_argument("--parse-once", action="store_true", help="parse the chosen manifests once for all queries")
     return parser

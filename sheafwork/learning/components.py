@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from sheafwork.operators.parsing import header_names
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
-from sheafwork.sources.scratch import materialize, materialize_measured
+from sheafwork.sources.scratch import materialize, materialize_measured, work_folder
 
 # Only the commonest tokens become features, which bounds the size of the model.
 _VOCABULARY = 2048
@@ -47,6 +47,11 @@ def classify(rows: DataFrame) -> DataFrame:
         LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=20),
     ]
     labels, vocabulary, model = Pipeline(stages=steps).fit(examples).stages
+    if model.numClasses <= 2:
+        # Such a model's training summary holds the session, which cannot be sent to tasks; a saved one has none.
+        saved = f"{work_folder(rows.sparkSession, 'model')}/classifier"
+        model.save(saved)
+        model = LogisticRegressionModel.load(saved)
     names = IndexToString(inputCol="prediction", outputCol="predicted_component", labels=labels.labels)
     predicted = names.transform(model.transform(vocabulary.transform(unseen)))
     return predicted.select(*unseen.drop("tokens").columns, "predicted_component")

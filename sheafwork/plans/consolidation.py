@@ -20,7 +20,8 @@ from sheafwork.operators import (
     validation,
 )
 from sheafwork.settings import DEFAULTS, Settings
-from sheafwork.sources.inputs import Inputs, Source
+from sheafwork.sources.inputs import Inputs, Source, locate_tables
+from sheafwork.sources.scratch import materialize
 
 
 class Consolidation:
@@ -32,6 +33,7 @@ class Consolidation:
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.inputs = Inputs(spark, source, settings)
+        self._stored_manifests = locate_tables(source).get(_judged_key(source, settings))
 
     @cached_property
     def live_files(self) -> DataFrame:
@@ -132,7 +134,7 @@ class Consolidation:
     @cached_property
     def validated(self) -> DataFrame:
         """The chosen manifests, parsed and judged."""
-        return self.judge(self.fetched)
+        return self.judge(self.fetched) if self._stored_manifests is None else self._stored_manifests
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -190,3 +192,18 @@ class Consolidation:
             self.inputs.lookup(descriptions, "data_model", "extra_descriptions"),
             self.settings,
         )
+
+
+def parsed_once(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Source:
+    """Parse and store the chosen manifests, and return a source on which many queries share that work.
+
+    A query with other settings, or with a table swapped for another, still parses for itself.
+    """
+    validated = Consolidation(spark, source, settings).validated.drop("csv_text", "base", "conditional")
+    return locate_tables(source) | {_judged_key(source, settings): materialize(validated)}
+
+
+def _judged_key(source: Source, settings: Settings) -> str:
+    tables = locate_tables(source)
+    places = [tables.get(name) for name in ("file_catalog", "projects", "centers", "manifest_files", "data_model")]
+    return f"manifests of {[p if isinstance(p, str) else id(p) for p in places]} judged under {settings}"

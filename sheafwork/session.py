@@ -17,6 +17,8 @@ RECOMMENDED_CONFIG = {
     # Tables, passes and batches repeat the same stages, whose compiled code can then be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Sketches are kept per column, and beyond this many Spark sorts all cells instead of hashing them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Loading the ICU case tables holds up every new executor for several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression doubles the time to build a plan.

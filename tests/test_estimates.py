@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sheafwork.learning.components import predict_file_component, predict_manifest_component
+from sheafwork.learning.components import classify, predict_file_component, predict_manifest_component
 from sheafwork.learning.file_sizes import predict_file_size
 from sheafwork.learning.vocabulary import group_custom_headers, harmonize_values
 from sheafwork.reports.sketches import approx_column_cardinality, approx_file_size_quantiles, approx_frequent_values
+from sheafwork.sources.literals import literal_table
 from tests.helpers import assert_same_rows, defined_result, rows_of, submissions, utc, write_tables
 
 
@@ -74,6 +75,13 @@ def test_components_are_predicted_for_held_out_rows(spark, data_root, query, lea
     assert all(row.predicted_component for row in rows) and len(rows) > len(tested)
 
 
+@pytest.mark.parametrize("labels", ["a", "ab"])
+def test_one_or_two_labels_are_enough_to_learn_from(spark, labels):
+    rows = [(role, [label, "common"], label) for label in labels for role in ("train", "test")]
+    predicted = classify(literal_table(spark, rows, "row_role string, tokens array<string>, actual_component string"))
+    assert_same_rows(predicted, [("test", label, label) for label in labels])
+
+
 def test_every_readable_upload_outside_the_training_gets_one_prediction(spark, awkward):
     with_header = rows_of(defined_result("upload_headers", awkward), "manifest_id", "version_number")
     expected = [

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sheafwork import parsed_once
 from sheafwork.operators.skew import lookup_join
 from sheafwork.plans import stages
 from sheafwork.sources import inputs
@@ -27,6 +28,14 @@ def test_texts_are_scanned_shuffled_and_split_once_and_without_python(spark, awk
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+def test_queries_on_a_parsed_source_read_no_text_unless_their_settings_differ(spark, awkward):
+    shared = parsed_once(spark, awkward)
+    result = stages.combine_manifests(spark, shared)
+    assert "csv_text" not in executed_plan(result)
+    assert_same_rows(result, defined_result("combine_manifests", awkward))
+    assert "csv_text" in executed_plan(stages.combine_with_type_guessing(spark, shared))
+
+
 def test_discovery_reads_no_text_and_filters_in_the_scan(spark, awkward, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(stages.discover_manifests(spark, awkward))
@@ -51,8 +60,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, how)
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
 
 
-def test_a_file_that_a_third_of_all_records_describe_is_split_in_both_joins(spark, configure, tmp_path):
+def test_a_file_that_a_third_of_all_records_describe_is_split_in_both_joins(spark, configure, monkeypatch, tmp_path):
     configure(EVERYTHING_IS_LARGE)
+    monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES", 0)
     texts = [
         "Component,entityId,Filename\n"
         + "\n".join(f"ImagingLevel2,{f'f{m}_{n}' if n % 3 else 'hot'},{hash((m, n))}" for n in range(300))
@@ -60,4 +70,5 @@ def test_a_file_that_a_third_of_all_records_describe_is_split_in_both_joins(spar
     ]
     tables = submissions(*texts, files=[{"entity_id": "hot"}], releases=[("hot", "R1", None)])
     plan = executed_plan(stages.combine_manifests(spark, write_tables(tmp_path, **tables)))
-    assert plan.count("SortMergeJoin(skew=true)") >= 2
+    split_joins = "".join(line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line)
+    assert "lookup_release_id" in split_joins and "file_id" in split_joins

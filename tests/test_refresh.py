@@ -179,8 +179,8 @@ def test_command_line(spark, night, warehouse, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["written"] == ["Sample"]
     assert "File_Size" in warehouse.table("Sample").read().columns
 
-    assert main(["query", "conform_rows", "--output", str(tmp_path / "rows"), *common]) == 0
-    assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
+    assert main(["query", "conform_rows", "run_report", "--parse-once", "--output", str(tmp_path), *common]) == 0
+    assert spark.read.parquet(str(tmp_path / "conform_rows")).count() == 3
 
     assert main(["add-release", "R1", "--target", str(tmp_path / "never_written"), *common]) == 1
     assert main(["list"]) == 0 and "nightly_refresh: " in capsys.readouterr().out
