@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,12 +92,12 @@ def load_csv_tables(
     loadable = [layout for layout in layouts if layout.component not in refused]
     for load in for_each(spark, hand_over, loadable, settings.concurrent_writes).values():
         load.result()
-    return profile_columns(warehouse)
+    return profile_columns(warehouse, [layout.component for layout in loadable])
 
 
-def profile_columns(warehouse: Warehouse) -> DataFrame:
-    """Rows, filled cells, distinct values and characters of every column of every stored table."""
-    spark, tables = warehouse.spark, warehouse.read_tables()
+def profile_columns(warehouse: Warehouse, components: Sequence[str]) -> DataFrame:
+    """Rows, filled cells, distinct values and characters of every column of some stored tables."""
+    spark, tables = warehouse.spark, warehouse.read_tables(components)
     type_names = {kind: name for name, kind in SPARK_TYPES.items()}
     columns = [
         (component, position, column.name, type_names[column.dataType])

@@ -95,12 +95,13 @@ class Warehouse:
     def register_views(self, database: str) -> dict[str, str]:
         """Point one view per component at its current table, and return the views' names.
 
-        A view is named like its component, made safe. Where several would share a name, the first
-        spelling in order, which has the most capitals, keeps it and the others take their folder's.
+        A view is named like its component, made safe. Where several spellings would share a name,
+        the one with the most rows keeps it and the others are named like their folders.
         """
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         views: dict[str, str] = {}
-        for component in self.components():
+        sizes = dict(self.read_provenance().groupBy("component").count().collect())
+        for component in sorted(self.components(), key=lambda name: -sizes.get(name, 0)):
             name = re.sub("[^A-Za-z0-9]+", "_", component).lower()
             views[component] = stored_name(component).lower() if name in views.values() else name
             location = self.table(component).current().path.replace("`", "``")
