@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheafwork.operators.conform import attribute_cells, cell_attributes
+from sheafwork.operators.discovery import revised_uploads
 from sheafwork.operators.graph import connected_components
 from sheafwork.operators.model import attach_allowed_values, base_attributes
 from sheafwork.operators.parsing import explode_cells, explode_records
@@ -57,7 +58,7 @@ def harmonize_values(spark: SparkSession, source: Source, settings: Settings = D
 def past_corrections(run: Consolidation) -> DataFrame:
     """In how many records a stray ``cell_value`` has since become the allowed value ``candidate``."""
     records = explode_records(
-        run.judge(run.uploads).where("status = 'ok'"),
+        run.judge(revised_uploads(run.uploads)).where("status = 'ok'"),
         cell_attributes(),
         ["manifest_id", "version_number"],
         {"id": "Id", "uuid": "Uuid", "entity_id": "entityId"},

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafwork.functions.files import is_manifest_candidate
+from sheafwork.operators.skew import lookup_join
 from sheafwork.settings import Settings
 
 _NEWEST = "max(struct(modified_on, manifest_id, project_id))"
@@ -75,3 +76,12 @@ def fetch_latest(manifests: DataFrame, uploads: DataFrame) -> DataFrame:
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
     """Each uploaded version once, however often it was delivered."""
     return uploads.dropDuplicates(["manifest_id", "version_number"])
+
+
+def revised_uploads(uploads: DataFrame) -> DataFrame:
+    """Each version, once, of the manifests that have several; the others need no comparing."""
+    key = ["manifest_id", "version_number"]
+    spans = uploads.groupBy("manifest_id").agg(F.expr("min(version_number) < max(version_number) AS revised"))
+    wanted = lookup_join(uploads.select(*key), spans.where("revised"), "manifest_id", "left_semi").distinct()
+    # Joining on the whole key reuses the shuffle that removes the repeats.
+    return distinct_uploads(uploads).join(wanted, key, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheafwork.functions.cells import render_cells
 from sheafwork.functions.text import text_array
-from sheafwork.operators.discovery import distinct_uploads
+from sheafwork.operators.discovery import distinct_uploads, revised_uploads
 from sheafwork.operators.parsing import explode_records, header_names
 from sheafwork.operators.skew import with_successor
 from sheafwork.plans.consolidation import Consolidation
@@ -22,7 +22,7 @@ _UPLOAD = ["manifest_id", "version_number", "uploaded_at"]
 def manifest_version_diff(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many records each version of a manifest adds, removes, changes and keeps."""
     run = Consolidation(spark, source, settings)
-    records = materialize(_keyed_records(run, distinct_uploads(run.uploads)).drop("cells"))
+    records = materialize(_keyed_records(run, revised_uploads(run.uploads)).drop("cells"))
     return (
         _transitions(records)
         .groupBy("manifest_id", "version_number")
