@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheafwork.sources.folders import OwnFolder
@@ -13,9 +17,7 @@ from sheafwork.sources.folders import OwnFolder
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = OwnFolder(spark, _shared_folder(spark), purpose)
-    folder.remove_on_exit()
-    return folder.path
+    return _own_folder(spark, purpose).path
 
 
 class StoredParts:
@@ -28,13 +30,13 @@ class StoredParts:
     """
 
     def __init__(self, spark: SparkSession, schema: StructType) -> None:
-        self._folder = work_folder(spark, "stage")
+        self._folder = _own_folder(spark, "stage")
         self._reader = spark.read.schema(schema)
         self._paths: list[str] = []
 
     def add(self, frame: DataFrame) -> DataFrame:
         """Compute and store one more part, and return it as stored."""
-        path = f"{self._folder}/part{len(self._paths)}"
+        path = f"{self._folder.path}/part{len(self._paths)}"
         frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
         self._paths.append(path)
         return self._reader.parquet(path)
@@ -49,6 +51,22 @@ class StoredParts:
         """All parts so far, in one scan."""
         return self._reader.parquet(*self._paths)
 
+    def release(self) -> None:
+        """Remove all parts. Nothing that is still to be computed may depend on them."""
+        self._folder.remove()
+
+
+class Stored:
+    """One intermediate result that can be removed early: its ``rows`` and what was ``measured`` on them."""
+
+    def __init__(self, frame: DataFrame, **measures: Column) -> None:
+        self._parts = StoredParts(frame.sparkSession, frame.schema)
+        self.rows, self.measured = self._parts.add_measured(frame, rows=F.count("*"), **measures)
+
+    def release(self) -> None:
+        """Remove the result. Nothing that is still to be computed may depend on it."""
+        self._parts.release()
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, store it, and continue from the stored copy."""
@@ -60,12 +78,35 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return StoredParts(frame.sparkSession, frame.schema).add_measured(frame, **measures)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of a session for the jobs that run within the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_folder(spark), purpose)
+    folder.remove_on_exit()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheafwork-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="sheafwork-")
