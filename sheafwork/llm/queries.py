@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from sheafwork.llm.bpe import ByteBpe, decode, encode
 from sheafwork.llm.corpus import in_fold, read_table
 from sheafwork.llm.decontamination import benchmark_ngrams, find_contamination
+from sheafwork.llm.jaccard_join import near_duplicate_groups
 from sheafwork.llm.language_id import identify_language, learn_profiles
+from sheafwork.llm.language_model import fit_language_model, score_documents
+from sheafwork.llm.neighbours import build_index, nearest_neighbours
+from sheafwork.llm.pii import find_pii
+from sheafwork.llm.pii_patterns import KINDS
+from sheafwork.llm.pii_training import train_tagger, weak_labels
+from sheafwork.llm.suffix_dedup import remove_repeats
 from sheafwork.llm.token_store import read_tokens, write_tokens
 from sheafwork.llm.warc import capture_index, read_warc, write_warc
 from sheafwork.sources.scratch import work_folder
@@ -22,6 +29,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text for 100 bytes or more, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+
+
 def token_store(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Store the documents' tokens, read them back, and give each document's place, length and checksum."""
     store = work_folder(spark, "tokens")
@@ -61,10 +85,42 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language from profiles learned on three quarters of the documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(folds=4))
-    profiles = learn_profiles(docs.where("NOT held_out AND doc_id IS NOT NULL"))
+    profiles = learn_profiles(docs.where("NOT held_out"))
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of what the patterns find, and all spans with the tagger's added."""
+    docs = read_table(spark, folder, "documents")
+    return find_pii(docs, train_tagger(weak_labels(docs))).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        _digest(_spelled("pattern_spans"), ",").alias("base_sha256"),
+        F.concat_ws(",", _spelled("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model of six sevenths of the documents, and by their unigram counts."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", _held_out(folds=7))
+    model = fit_language_model(docs.where("NOT held_out"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        _held_out(folds=7),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and from which items they come."""
     ngrams = benchmark_ngrams(read_table(spark, folder, "benchmark"))
@@ -82,5 +138,9 @@ def _held_out(folds: int) -> Column:
     return in_fold(F.col("doc_id"), folds, 2).alias("held_out")
 
 
+def _spelled(spans: str) -> Column:
+    return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+
 def _digest(texts: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, texts), 256)
