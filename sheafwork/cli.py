@@ -10,13 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from sheafwork.operators.catalog import apply_changes
 from sheafwork.plans.consolidation import Consolidation, parsed_once
+from sheafwork.plans.editions import publish_edition, purge_withdrawn
 from sheafwork.plans.handover import ingest_folder
 from sheafwork.plans.incremental import refresh_changes
-from sheafwork.plans.merges import RefreshNeeded, add_release, update_file_facts
+from sheafwork.plans.merges import add_release, update_file_facts
 from sheafwork.plans.publishing import PublishError, PublishResult
 from sheafwork.plans.refresh import refresh, with_stored_manifests
+from sheafwork.plans.revising import RefreshNeeded
 from sheafwork.plans.single_tables import refresh_tables
 from sheafwork.queries import QUERIES, writes_tables
 from sheafwork.session import build_session
@@ -64,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.target)
+    warehouse = _warehouse(spark, args)
     source = with_stored_manifests(spark, args.source, args.settings) if args.from_storage else args.source
     if args.only:
         result = refresh_tables(source, warehouse, args.only, args.settings)
@@ -72,26 +73,30 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         result = refresh_changes(source, warehouse, args.settings).tables
     else:
         result = refresh(source, warehouse, args.settings)
-    _register(warehouse, args)
     _print_result(result)
 
 
 def _update_facts(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs, warehouse = Inputs(spark, args.source), Warehouse(spark, args.target)
-    inputs.verify("file_catalog", "catalog_changes")
-    update_file_facts(warehouse, apply_changes(inputs["file_catalog"], inputs["catalog_changes"]), args.settings)
-    _register(warehouse, args)
+    inputs = Inputs(spark, args.source)
+    update_file_facts(_warehouse(spark, args), inputs["file_catalog"], args.settings, inputs["catalog_changes"])
 
 
 def _add_release(spark: SparkSession, args: argparse.Namespace) -> None:
-    run, warehouse = Consolidation(spark, args.source, args.settings), Warehouse(spark, args.target)
-    run.inputs.verify("released_entities")
-    add_release(warehouse, run.releases, args.label, args.settings)
-    _register(warehouse, args)
+    releases = Consolidation(spark, args.source, args.settings).releases
+    add_release(_warehouse(spark, args), releases, args.label, args.settings)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    purge_withdrawn(args.source, _warehouse(spark, args), args.settings)
+
+
+def _edition(spark: SparkSession, args: argparse.Namespace) -> None:
+    _print_result(publish_edition(args.source, _warehouse(spark, args), args.settings))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest_folder(spark, args.source, args.target, args.settings).groupBy("malformed").count().show()
+    listing = spark.read.parquet(args.listing) if args.listing else None
+    ingest_folder(spark, args.source, args.target, args.settings, listing).groupBy("malformed").count().show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,9 +117,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
             result.show(truncate=40)
 
 
-def _register(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    if args.database:
-        warehouse.register_views(args.database)
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.target, args.database)
 
 
 def _print_result(result: PublishResult) -> None:
@@ -136,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, purpose: str, needs_target: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
-        sub.add_argument("--source", required=True, help="folder of the input")
+        sub.add_argument("--source", required=True, help="folder of the input, or catalog:DATABASE")
         sub.add_argument("--target", required=needs_target, help="folder of the tables that the job keeps")
         sub.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of settings")
         return sub
@@ -149,10 +153,13 @@ def _parser() -> argparse.ArgumentParser:
     facts = command("update-facts", _update_facts, "update sizes, checksums and addresses from the change feed")
     release = command("add-release", _add_release, "merge a new release into the published tables")
     release.add_argument("label", help="the release's data_release")
-    for publishing in (full, facts, release):
-        publishing.add_argument("--database", help="also expose the tables as views in this Spark database")
+    purge = command("purge", _purge, "delete the records of participants who withdrew consent")
+    edition = command("edition", _edition, "publish only the released records and those they descend from")
+    for publishing in (full, facts, release, purge, edition):
+        publishing.add_argument("--database", help="give the tables lasting names in this Spark database")
 
-    command("ingest", _ingest, "parse a folder tree of manifest files")
+    ingest = command("ingest", _ingest, "parse a folder tree of manifest files")
+    ingest.add_argument("--listing", help="Parquet table with the path of each file, which saves listing the tree")
 
     stream = command("stream", _stream, "follow a feed of Parquet files")
     stream.add_argument("job", choices=STREAM_JOBS)

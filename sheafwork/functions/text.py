@@ -52,6 +52,13 @@ def file_extension(name: Column | str) -> Column:
     return extension.otherwise("")
 
 
+def slips(typed: Column, meant: Column) -> Column:
+    """The edit distance, in which swapping two letters counts as one slip rather than two."""
+    edits = F.levenshtein(typed, meant)
+    same_letters = F.sort_array(F.split(typed, "")) == F.sort_array(F.split(meant, ""))
+    return F.when((edits == 2) & same_letters, 1).otherwise(edits)
+
+
 def fingerprint(*values: Column | str) -> Column:
     """A 128-bit hash that stands in for wide values in a shuffle.
 

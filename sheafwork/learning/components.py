@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.scratch import materialize, materialize_measured, work_folder
 
-# Only the commonest tokens become features, which bounds the size of the model.
-_VOCABULARY = 2048
+# Every token is hashed to one of so many features, which bounds the size of the model and drops none.
+_FEATURES = 1 << 15
 
 
 def classify(rows: DataFrame) -> DataFrame:
@@ -42,18 +42,18 @@ def classify(rows: DataFrame) -> DataFrame:
     examples = materialize(rows.where("row_role = 'train'").select("tokens", "actual_component").distinct())
     steps = [
         StringIndexer(inputCol="actual_component", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True),
         # Left unscaled, rare tokens are shrunk the most, and those tend to be accidents of one batch.
         LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=20),
     ]
-    labels, vocabulary, model = Pipeline(stages=steps).fit(examples).stages
+    labels, hashing, model = Pipeline(stages=steps).fit(examples).stages
     if model.numClasses <= 2:
         # Such a model's training summary holds the session, which cannot be sent to tasks; a saved one has none.
         saved = f"{work_folder(rows.sparkSession, 'model')}/classifier"
         model.save(saved)
         model = LogisticRegressionModel.load(saved)
     names = IndexToString(inputCol="prediction", outputCol="predicted_component", labels=labels.labels)
-    predicted = names.transform(model.transform(vocabulary.transform(unseen)))
+    predicted = names.transform(model.transform(hashing.transform(unseen)))
     return predicted.select(*unseen.drop("tokens").columns, "predicted_component")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,19 @@ from sheafwork.operators.skew import lookup_join
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
-from sheafwork.sources.scratch import materialize, materialize_measured
+from sheafwork.sources.scratch import materialize
 
-# The attributes that say how much a file holds; a record uses the first that is a positive number.
+# The attributes that say how much a file holds, where they are positive numbers.
 AMOUNT_ATTRIBUTES = ("Total Reads", "Channel Count", "Feature Count")
 
 # A file this many times smaller than expected looks truncated.
 TRUNCATION_FACTOR = 10
 
-# One line is fitted per group. A row takes the most specific group that has enough examples.
-_GROUPINGS = (("assay", "measure", "format"), ("assay", "measure"), ("assay",))
-_MIN_EXAMPLES = 12
+# A group's fit is drawn towards that of the coarser group as if by so many examples.
+_PRIOR_WEIGHT = 0.1
+
+# The exponential of anything within this bound is positive and finite.
+_LARGEST_LOGARITHM = 700
 
 _NUMBER = r"\A *[0-9]{1,18}(\.[0-9]+)?([eE][+-]?[0-9]{1,2})? *\z"
 
@@ -34,19 +38,19 @@ def predict_file_size(
 ) -> DataFrame:
     """Each described file's expected size, and whether it is less than a tenth of that.
 
-    Size is modelled as a power of the amount of content, per assay and file format. Files created
+    Size is modelled as a product of powers of the amounts, per assay and file format. Files created
     before ``until`` are the ``train`` rows; the others are ``test`` rows.
     """
     run = Consolidation(spark, source, settings)
     amounts = [_log_amount(attribute) for attribute in AMOUNT_ATTRIBUTES]
+    terms = [term for amount in amounts for term in (amount.isNotNull().cast("double"), F.nvl(amount, F.lit(0.0)))]
     records = run.file_records.select(
         "manifest_id",
         "row_idx",
         "entity_id",
         F.lower("component").alias("assay"),
         bare_name(cell("File Format")).alias("format"),
-        F.array_position(F.array(*map(F.isnotnull, amounts)), True).alias("measure"),
-        F.coalesce(*amounts, F.lit(0.0)).alias("log_amount"),
+        F.array(F.lit(1.0), *terms).alias("features"),
     )
     files = run.live_files.where("file_size > 0").select(
         "entity_id", "file_size", F.when(F.col("created_on") < until, "train").otherwise("test").alias("row_role")
@@ -58,40 +62,40 @@ def predict_file_size(
 
 
 def expect_sizes(rows: DataFrame) -> DataFrame:
-    """Fit log size to ``log_amount`` on the training rows, and add ``expected_size`` to all rows.
+    """Fit log size to the ``features`` of the training rows, and add ``expected_size`` to all rows.
 
-    The least-squares lines of all groups come from one aggregation. A line isn't followed beyond
-    the amounts it was fitted on, so a mistyped amount cannot give an absurd size.
+    There is a fit for all files, one per assay and one per assay and format. Each is a ridge
+    regression towards the one before, so a small group borrows what it cannot show itself. One
+    aggregation gives the sums for all of them.
     """
-    rows, overall = materialize_measured(
-        rows, log_size=F.expr("avg(IF(row_role = 'train', ln(file_size), NULL))")
-    )
-    lines = materialize(
+    rows, width = materialize(rows), 1 + 2 * len(AMOUNT_ATTRIBUTES)
+    factors = [*(f"features[{at}]" for at in range(width)), "ln(file_size)"]
+    moments = ", ".join(f"sum({left} * {right})" for left in factors[:-1] for right in factors)
+    groups = materialize(
         rows.where("row_role = 'train'")
-        .groupingSets([list(keys) for keys in _GROUPINGS], *_GROUPINGS[0])
-        .agg(
-            F.expr("bit_count(grouping_id()) AS level"),
-            F.expr("count(*) AS examples"),
-            F.expr(
-                """struct(IF(grouping(measure) = 0, regr_slope(ln(file_size), log_amount), NULL) AS slope,
-                          avg(log_amount) AS amount, avg(ln(file_size)) AS size,
-                          min(log_amount) AS low, max(log_amount) AS high) AS line"""
-            ),
-        )
-        .where(f"examples >= {_MIN_EXAMPLES}")
-    )
-    names = [f"line_{level}" for level in range(len(_GROUPINGS))]
-    for level, keys in enumerate(_GROUPINGS):
-        rows = lookup_join(rows, lines.where(f"level = {level}").selectExpr(*keys, f"line AS {names[level]}"), keys)
-    on_line = F.expr(
-        "line.size + coalesce(line.slope, 0) * (least(greatest(log_amount, line.low), line.high) - line.amount)"
-    )
-    return (
-        rows.withColumn("line", F.coalesce(*names))
-        .withColumn("expected_size", F.exp(F.coalesce(on_line, F.lit(overall["log_size"]))))
-        .drop("line", *names)
+        .rollup("assay", "format")
+        .agg(F.expr("2 - bit_count(grouping_id()) AS level"), F.expr(f"array({moments}) AS moments"))
     )
 
+    @F.arrow_udf("array<double>")
+    def ridge(sums: pa.Array, priors: pa.Array) -> pa.Array:
+        system = sums.flatten().to_numpy().reshape(-1, width, width + 1)
+        wanted = system[:, :, -1:] + _PRIOR_WEIGHT * priors.flatten().to_numpy().reshape(-1, width, 1)
+        solved = np.linalg.solve(system[:, :, :-1] + _PRIOR_WEIGHT * np.eye(width), wanted)
+        return pa.array(solved[:, :, 0].tolist(), pa.list_(pa.float64()))
+
+    overall = groups.where("level = 0").select(ridge("moments", F.lit([0.0] * width))).first()
+    if overall is None:
+        return rows.withColumn("expected_size", F.lit(None).cast("double"))
+    assays = groups.where("level = 1").select("assay", ridge("moments", F.lit(overall[0])).alias("of_assay"))
+    formats = groups.where("level = 2").join(assays, "assay")
+    formats = formats.select("assay", "format", ridge("moments", "of_assay").alias("of_format"))
+    weights = F.coalesce("of_format", "of_assay", F.lit(overall[0]))
+    log_size = sum(F.col("features")[at] * weights[at] for at in range(width))
+    size = F.exp(F.least(F.greatest(log_size, F.lit(-_LARGEST_LOGARITHM)), F.lit(_LARGEST_LOGARITHM)))
+    fitted = lookup_join(lookup_join(rows, assays, "assay"), formats, ["assay", "format"])
+    return fitted.select(*rows.columns, size.alias("expected_size"))
+
 
 def _log_amount(attribute: str) -> Column:
     text = cell(attribute)

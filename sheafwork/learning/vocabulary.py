@@ -1,18 +1,16 @@
-"""Map stray values to allowed ones, and find the attributes that the data model is missing."""
+"""Map stray values to allowed ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheafwork.functions.text import slips
 from sheafwork.operators.conform import attribute_cells, cell_attributes
 from sheafwork.operators.discovery import revised_uploads
-from sheafwork.operators.graph import connected_components
-from sheafwork.operators.model import attach_allowed_values, base_attributes
+from sheafwork.operators.model import attach_allowed_values
 from sheafwork.operators.parsing import explode_cells, explode_records
-from sheafwork.operators.similarity import similar_sets
 from sheafwork.operators.skew import lookup_join
-from sheafwork.operators.validation import unknown_headers
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
@@ -28,23 +26,14 @@ _LETTER_CHANCE = 0.05
 # Spelling counts as much as this many past corrections.
 _SPELLING_WEIGHT = 2
 
-# Two column names are alike if they share this much of their letter triples.
-NAME_SIMILARITY_PERCENT = 50
-
-# Kinds of content, tried in this order; anything else is text.
-_CONTENT_KINDS = {
-    "number": r"\A\s*[+-]?\d+([.,]\d+)?\s*\z",
-    "date": r"\A\d{4}-\d\d-\d\d",
-    "term": r"\A\s*\S+( \S+)?\s*\z",
-}
-
 
 def harmonize_values(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each published value outside the allowed ones, the allowed value that it stands for.
 
     One row per ``attribute`` and ``cell_value``, with its ``cell_count``. ``suggested_value`` is
     null where no allowed value is probable enough, as for "TBD". ``confidence`` is that of the
-    best guess, and ``corrections`` counts the records in which a center made that very change.
+    best guess, and ``corrections`` counts how often a center made that very change, between two
+    uploads or, if the source has the table ``cell_corrections``, in the submission form.
     """
     run = Consolidation(spark, source, settings)
     usage = materialize(
@@ -56,7 +45,7 @@ def harmonize_values(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def past_corrections(run: Consolidation) -> DataFrame:
-    """In how many records a stray ``cell_value`` has since become the allowed value ``candidate``."""
+    """How often a ``cell_value`` has been changed to the ``candidate``."""
     records = explode_records(
         run.judge(revised_uploads(run.uploads)).where("status = 'ok'"),
         cell_attributes(),
@@ -74,12 +63,15 @@ def past_corrections(run: Consolidation) -> DataFrame:
         .groupBy(*place)
         .agg(F.expr("max(struct(version_number, cell_value)) AS final"))
     )
-    return (
+    changes = (
         lookup_join(strays, settled, place, "inner")
         .where("final.version_number > last_seen")
-        .groupBy("attribute", "cell_value", F.expr("final.cell_value AS candidate"))
-        .agg(F.count("*").alias("corrections"))
+        .selectExpr("attribute", "cell_value", "final.cell_value AS candidate")
     )
+    if "cell_corrections" in run.inputs:
+        logged = run.inputs["cell_corrections"].select("correction_id", "attribute_name", "old_value", "new_value")
+        changes = changes.union(logged.distinct().drop("correction_id"))
+    return changes.groupBy(*changes.columns).agg(F.count("*").alias("corrections"))
 
 
 def suggest_values(usage: DataFrame, corrections: DataFrame, controlled: DataFrame) -> DataFrame:
@@ -96,8 +88,8 @@ def suggest_values(usage: DataFrame, corrections: DataFrame, controlled: DataFra
     )
     rivals = Window.partitionBy(*stray)
     typed, meant = _letters("cell_value"), _letters("candidate")
-    slips = _slips(typed, meant)
-    recognizable = slips * 3 <= F.greatest(F.length(typed), F.length(meant))
+    distance = slips(typed, meant)
+    recognizable = distance * 3 <= F.greatest(F.length(typed), F.length(meant))
     prior = (F.col("uses") + 1) / F.sum(F.col("uses") + 1).over(rivals)
     unrelated = F.pow(F.lit(_LETTER_CHANCE), F.length(typed))
     by_spelling = F.coalesce(F.try_divide("weight", F.sum("weight").over(rivals) + unrelated), F.lit(0.0))
@@ -108,7 +100,7 @@ def suggest_values(usage: DataFrame, corrections: DataFrame, controlled: DataFra
         lookup_join(candidates, uses, ["attribute", "candidate"])
         .join(corrections, [*stray, "candidate"], "left")
         .fillna(0)
-        .withColumn("weight", F.when(recognizable, prior * F.pow(F.lit(_SLIP_CHANCE), slips)))
+        .withColumn("weight", F.when(recognizable, prior * F.pow(F.lit(_SLIP_CHANCE), distance)))
         .withColumn("confidence", F.round(confidence, 6))
         .groupBy(*stray, "cell_count")
         .agg(F.expr("max(struct(confidence, candidate, corrections)) AS best"))
@@ -122,76 +114,5 @@ def suggest_values(usage: DataFrame, corrections: DataFrame, controlled: DataFra
     )
 
 
-def group_custom_headers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Group the columns that centers add on their own, as proposals for new attributes.
-
-    Headers belong together if they mostly hold the same kind of content and their names are alike
-    apart from case, punctuation and numbering, directly or through other headers. One row per
-    dropped ``header_name``, with its group's size and most used spelling. ``model_attribute``
-    is set where the group merely respells an attribute that some component already has.
-    """
-    run = Consolidation(spark, source, settings)
-    headers = materialize(_profile_custom_headers(run))
-    triples = """array_distinct(transform(sequence(1, length(stem)),
-                                          at -> content_kind || substr('^' || stem || '$', at, 3)))"""
-    families = headers.selectExpr("family AS owner", f"{triples} AS members").distinct()
-    alike = similar_sets(families, NAME_SIMILARITY_PERCENT).selectExpr("owner_a AS node", "owner_b AS target")
-    grouped = lookup_join(headers, connected_components(alike).toDF("family", "least"), "family").withColumn(
-        "group_id", F.coalesce("least", "family")
-    )
-    known = (
-        base_attributes(run.terms)
-        .groupBy(_stem("attribute").alias("stem"))
-        .agg(F.min("attribute").alias("model_attribute"))
-    )
-    groups = (
-        grouped.join(run.inputs.lookup(known, "data_model"), "stem", "left")
-        .groupBy("group_id")
-        .agg(
-            F.expr("count(*) AS group_size"),
-            F.expr("min(struct(-manifest_count, header_name)).header_name AS proposed_attribute"),
-            F.expr("min(model_attribute) AS model_attribute"),
-        )
-    )
-    return lookup_join(grouped, groups, "group_id").select(
-        "header_name", "content_kind", "manifest_count", "filled_cells", "group_id", "group_size",
-        "proposed_attribute", "model_attribute",
-    )
-
-
-def _profile_custom_headers(run: Consolidation) -> DataFrame:
-    """Per dropped header: its use, its commonest ``content_kind``, and the ``family`` they make."""
-    value = F.col("cell_value")
-    kind = F.when(value.isNull(), "empty")
-    for name, pattern in _CONTENT_KINDS.items():
-        kind = kind.when(value.rlike(pattern), name)
-    return (
-        explode_records(run.accepted.where(F.size(unknown_headers()) > 0), unknown_headers(), [])
-        .selectExpr("row_idx", "inline(arrays_zip(cell_names, cell_values)) AS (header_name, cell_value)")
-        .groupBy("header_name", kind.otherwise("text").alias("kind"))
-        .agg(F.expr("count(*) AS cells"), F.expr("count_if(row_idx = 0) AS manifests"))
-        .groupBy("header_name")
-        .agg(
-            F.expr("max(struct(kind <> 'empty', cells, kind)).kind AS content_kind"),
-            F.expr("sum(manifests) AS manifest_count"),
-            F.expr("sum(IF(kind = 'empty', 0, cells)) AS filled_cells"),
-        )
-        .withColumn("stem", _stem("header_name"))
-        .withColumn("family", F.expr("stem || ':' || content_kind"))
-    )
-
-
-def _stem(name: str) -> Column:
-    """A name's letters in lower case; a name without letters stands for itself."""
-    return F.coalesce(F.nullif(F.lower(F.regexp_replace(name, r"\P{L}+", "")), F.lit("")), name)
-
-
 def _letters(text: str) -> Column:
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
-
-
-def _slips(typed: Column, meant: Column) -> Column:
-    """The edit distance, in which swapping two letters counts as one slip rather than two."""
-    edits = F.levenshtein(typed, meant)
-    same_letters = F.sort_array(F.split(typed, "")) == F.sort_array(F.split(meant, ""))
-    return F.when((edits == 2) & same_letters, 1).otherwise(edits)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.functions.files import has_manifest_name, total_bytes
-from sheafwork.operators.graph import trace_ancestry
+from sheafwork.operators.graph import roll_up, trace_ancestry
 from sheafwork.operators.skew import lookup_join
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Inputs, Source
+from sheafwork.sources.scratch import materialize
 
 
 def folder_paths(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,27 +39,19 @@ def folder_paths(spark: SparkSession, source: Source, settings: Settings = DEFAU
 def folder_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The files, bytes and manifests beneath every folder at any depth, and their last change."""
     catalog = Inputs(spark, source, settings)["file_catalog"]
-    direct = (
-        catalog.where("entity_type = 'file'")
-        .groupBy("parent_id")
-        .agg(
-            F.count("*").alias("files"),
-            total_bytes().alias("bytes"),
-            F.count_if(has_manifest_name(settings)).alias("manifests"),
-            F.max("modified_on").alias("modified_on"),
-        )
+    is_file = F.col("entity_type") == "file"
+    direct = catalog.groupBy(F.col("parent_id").alias("node")).agg(
+        F.count_if(is_file).alias("total_files"),
+        total_bytes(F.when(is_file, F.col("file_size"))).alias("total_bytes"),
+        F.count_if(is_file & has_manifest_name(settings)).alias("manifest_count"),
+        F.max(F.when(is_file, F.col("modified_on"))).alias("last_modified"),
     )
+    parents = materialize(direct.join(catalog.selectExpr("entity_id AS node", "parent_id"), "node"))
+    nodes = lookup_join(parents, parents.selectExpr("node AS parent_id", "node AS parent"), "parent_id")
     beneath = (
-        direct.join(_parent_ancestry(catalog), "parent_id")
-        .withColumn("folder_id", F.explode("chain"))
-        .groupBy("folder_id")
-        .agg(
-            F.expr("sum(IF(folder_id = parent_id, files, 0)) AS direct_files"),
-            F.expr("sum(files) AS total_files"),
-            F.expr("sum(bytes) AS total_bytes"),
-            F.expr("sum(manifests) AS manifest_count"),
-            F.expr("max(modified_on) AS last_modified"),
-        )
+        parents.selectExpr("node", "total_files AS direct_files")
+        .join(roll_up(nodes, ["total_files", "total_bytes", "manifest_count"], ["last_modified"]).drop("top"), "node")
+        .withColumnRenamed("node", "folder_id")
     )
     folders = catalog.where("entity_type = 'folder'").selectExpr("entity_id AS folder_id")
     return folders.join(beneath, "folder_id", "left").fillna(0)

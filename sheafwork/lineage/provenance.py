@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.functions.cells import cell
-from sheafwork.functions.text import normalize_label, split_list
+from sheafwork.functions.components import is_file_based
+from sheafwork.functions.text import split_list
 from sheafwork.operators.graph import connected_components, count_sources, fewest_hops
-from sheafwork.operators.links import DATA_FILE, PARTICIPANT, SPECIMEN, introduced_names
+from sheafwork.operators.links import DATA_FILE, PARTICIPANT, SPECIMEN, has_withdrawn, introduced_names
 from sheafwork.operators.skew import lookup_join
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
@@ -64,16 +65,25 @@ def cohort_file_counts(spark: SparkSession, source: Source, settings: Settings =
 def withdrawn_consent_files(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every stored entity that holds data of a participant who has withdrawn, and whether it is public.
 
-    A participant counts as withdrawn if any of their records says so, in any case or spacing.
+    A participant counts as withdrawn if any of their records says so, in any case or spacing. A
+    record that has no Data File ID is traced by its own parents, and has a null ``data_file_id``.
     """
     run = Consolidation(spark, source, settings)
-    withdrawn = (normalize_label(cell("Consent Group")) == "withdrawn").alias("withdrawn")
-    records = _origins(run.conformed, settings, F.col("entity_id"), withdrawn)
-    withdrawals = records.withColumn(PARTICIPANT, F.expr(f"IF(withdrawn, {PARTICIPANT}, NULL)"))
-    entities = records.select(DATA_FILE, "entity_id").dropna().distinct()
-    affected = _file_participants(withdrawals).join(entities, DATA_FILE)
+    described = F.when(is_file_based(settings), F.col("entity_id")).alias("entity_id")
+    records = _origins(run.conformed, settings, described, has_withdrawn().alias("withdrawn"))
+    # No list can name a node with a comma. Doubling those of real names keeps the made-up names apart.
+    node = f"coalesce(replace({DATA_FILE}, ',', ',,'), ',unnamed ' || entity_id)"
+    records = records.withColumns(
+        {
+            "data_file_id": F.col(DATA_FILE),
+            DATA_FILE: F.expr(node),
+            PARTICIPANT: F.expr(f"IF(withdrawn, {PARTICIPANT}, NULL)"),
+        }
+    )
+    entities = records.where("entity_id IS NOT NULL").select(DATA_FILE, "data_file_id", "entity_id").distinct()
+    affected = _file_participants(records).join(entities, DATA_FILE)
     return lookup_join(affected, run.released_ids, "entity_id").selectExpr(
-        f"{PARTICIPANT} AS participant_id", f"{DATA_FILE} AS data_file_id", "entity_id", "released IS TRUE AS released"
+        f"{PARTICIPANT} AS participant_id", "data_file_id", "entity_id", "released IS TRUE AS released"
     )
 
 

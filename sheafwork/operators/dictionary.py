@@ -26,7 +26,8 @@ def table_columns(components: DataFrame, settings: Settings) -> DataFrame:
     """One row per column of each ``component``, given its ``attributes``.
 
     ``position`` orders the columns: ids, submitted attributes, provenance, enrichment.
-    ``cell_index`` is a column's place in ``cell_values``, or null if the refresh fills it itself.
+    ``cell_index`` is a column's place in ``cell_values``, or null if the refresh fills it itself;
+    ``hides_cell`` is true if the refresh does so although the model has an attribute of that name.
     """
     enrichment = (
         F.when(is_file_based(settings), text_array(FILE_ATTRIBUTES))
@@ -48,6 +49,7 @@ def table_columns(components: DataFrame, settings: Settings) -> DataFrame:
             "attribute",
             F.expr("IF(array_contains(filled, attribute), NULL, nullif(array_position(cells, attribute), 0) - 1)")
             .alias("cell_index"),
+            F.expr("array_contains(filled, attribute) AND array_contains(cells, attribute) AS hides_cell"),
             sanitize_name("attribute").alias("column_name"),
             F.expr("IF(array_contains(integers, attribute), 'integer', 'string') AS data_type"),
         )

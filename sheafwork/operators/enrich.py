@@ -1,8 +1,8 @@
 """From conformed rows to published rows: release labels and file facts, without repeats.
 
-All components pass through each join together, so the catalog and the release list are read once
-however many tables there are. Rows that have nothing to look up are keyed by their manifest, which
-spreads them out, and a join condition keeps them from matching.
+Facts and releases are brought together per entity while they are narrow, and the wide rows of all
+components then pass through one join. Rows that have nothing to look up are keyed by their
+manifest, which spreads them out.
 """
 
 from __future__ import annotations
@@ -57,23 +57,19 @@ def attach_releases(keyed: DataFrame, releases: DataFrame, settings: Settings) -
     An accessory record takes its ``entity_id`` from the release list, so it has one only once it
     is released.
     """
-    listings = release_listings(releases, settings).distinct().withColumn("listed", F.lit(True))
-    entity_id = F.expr("IF(release_kind = 'accessory' AND listed, release_id, entity_id)")
-    return lookup_join(keyed, listings, RELEASE_KEY).withColumn("entity_id", entity_id).drop("listed")
+    listings = _listings(releases, settings).groupBy("release_id").agg(F.collect_set("listing").alias("listings"))
+    return _with_labels(lookup_join(keyed, listings, "release_id"))
 
 
 def attach_file_facts(rows: DataFrame, facts: DataFrame, settings: Settings) -> DataFrame:
-    """Add the columns of ``facts``, one row per live file, to the rows of file-based components."""
-    wants_facts = is_file_based(settings) & F.isnotnull("entity_id")
-    key = F.when(wants_facts, F.col("entity_id")).otherwise(F.col("manifest_id"))
-    facts = facts.withColumnRenamed("entity_id", "file_id")
-    return rows.join(facts, (key == F.col("file_id")) & wants_facts, "left").drop("file_id")
+    """Add the columns of ``facts``, one row per live file, to the keyed rows of file-based components."""
+    return _with_facts(lookup_join(rows, _packed(facts), "release_id"), settings)
 
 
 def drop_duplicate_rows(keyed: DataFrame) -> DataFrame:
     """Collapse equal records of one manifest; equal records of different manifests both stay.
 
-    This comes before the joins, which add no repeats of their own. Freshly parsed rows are then
+    This comes before the join, which adds no repeats of its own. Freshly parsed rows are then
     still partitioned by manifest, so it takes no shuffle.
     """
     return keyed.drop("row_idx").distinct()
@@ -83,8 +79,13 @@ def enrich_rows(
     keyed: DataFrame, facts: DataFrame, releases: DataFrame, settings: Settings
 ) -> DataFrame:
     """The published rows of conformed rows that have passed :func:`with_release_key`."""
-    labelled = attach_releases(drop_duplicate_rows(keyed), releases, settings)
-    return attach_file_facts(labelled, facts, settings)
+    entities = (
+        _packed(facts)
+        .unionByName(_listings(releases, settings), allowMissingColumns=True)
+        .groupBy("release_id")
+        .agg(F.any_value("facts", True).alias("facts"), F.collect_set("listing").alias("listings"))
+    )
+    return _with_facts(_with_labels(lookup_join(drop_duplicate_rows(keyed), entities, "release_id")), settings)
 
 
 def without_enrichment(keyed: DataFrame) -> DataFrame:
@@ -101,3 +102,27 @@ def released_ids(releases: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("released", F.lit(True))
     )
+
+
+def _packed(facts: DataFrame) -> DataFrame:
+    return facts.select(F.col("entity_id").alias("release_id"), F.struct(*FILE_FACTS).alias("facts"))
+
+
+def _listings(releases: DataFrame, settings: Settings) -> DataFrame:
+    listed = releases if settings.match_null_ids else releases.where("entity_id IS NOT NULL")
+    return listed.select(F.col("entity_id").alias("release_id"), F.struct(*RELEASE_LABELS).alias("listing"))
+
+
+def _with_labels(rows: DataFrame) -> DataFrame:
+    own = """CASE release_kind
+                 WHEN 'file' THEN listings
+                 WHEN 'accessory' THEN array_distinct(
+                     transform(listings, one -> struct(one.data_release AS data_release, string(NULL) AS cds_release)))
+             END"""
+    entity_id = F.expr("IF(release_kind = 'accessory' AND size(listings) > 0, release_id, entity_id)")
+    return rows.withColumn("entity_id", entity_id).selectExpr("*", f"inline_outer({own})").drop("listings")
+
+
+def _with_facts(rows: DataFrame, settings: Settings) -> DataFrame:
+    facts = F.when(is_file_based(settings) & F.isnotnull("entity_id"), F.col("facts"))
+    return rows.withColumns({name: facts[name] for name in FILE_FACTS}).drop("facts")

@@ -1,16 +1,19 @@
 """Walks over folder trees and derivation graphs of any depth, cycles included.
 
 Each function works in passes that lengthen the known links by a factor, not by one step, and
-stores the result of every pass on shared storage. Only counts come back between passes.
+stores the result of every pass on shared storage until the next one has replaced it. Only counts
+come back between passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafwork.operators.skew import lookup_join
-from sheafwork.sources.scratch import StoredParts, materialize, materialize_measured
+from sheafwork.sources.scratch import Stored, StoredParts, materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
 
@@ -26,13 +29,14 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
         top down; ``root``, the parent that ends the chain; and ``cyclic``. For a cyclic chain
         ``path`` and ``root`` mean nothing.
     """
-    state = materialize(
+    stored = Stored(
         nodes.selectExpr(
             "node", "array(node) AS chain", "name AS path", "parent AS root", "false AS cyclic",
             "parent IS NOT NULL AS open",
         )
     )
     while True:
+        state = stored.rows
         above = state.selectExpr("node AS above_node", "struct(*) AS above")
         for _ in range(_JUMPS_PER_PASS):
             # Finished nodes share a few roots, so they are keyed by themselves to stay spread out.
@@ -48,9 +52,65 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
                     "above.open IS TRUE AND NOT closes AS open",
                 )
             )
-        state, counts = materialize_measured(state, open=F.count_if("open"))
-        if not counts["open"]:
-            return state.drop("open")
+        stored = stored.replaced_by(state, open=F.count_if("open"))
+        if not stored.measured["open"]:
+            return stored.rows.drop("open")
+
+
+def roll_up(
+    nodes: DataFrame, sums: Sequence[str], maxima: Sequence[str] = (), distances: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate, for each node, over itself and all nodes whose chain of parents leads to it.
+
+    After a pass, a node has gathered all that lies within some reach below it, and points that far
+    up. Handing what it has to the node it points to doubles the reach, so every pass stores one row
+    per node. Around a cycle that would count values many times; its nodes get their tree's totals.
+
+    Args:
+        nodes: ``node`` (unique), ``parent`` (null or one of the nodes), and the columns below.
+        sums: Integer columns to add up.
+        maxima: Columns of which the greatest is wanted.
+        distances: Columns of which the least is wanted, after adding one for each link on the way.
+
+    Returns:
+        ``node``, the aggregates, and ``top``: the last node of its chain, or null if that runs in a cycle.
+    """
+    own = ", ".join(f"CAST({name} AS decimal(38, 0)) AS {name}" for name in sums)
+    start = nodes.selectExpr("*", f"struct({own}) AS own").selectExpr(
+        "node", "struct(parent AS up, node AS top, node AS least, own) AS walk", "own.*", *maxima, *distances
+    )
+    stored, reach, before = Stored(start, open=F.count("walk.up")), 1, None
+    # Once a pass ends no walk, the open ones run in cycles; they go on until each has been all the way round.
+    while (unfinished := stored.measured["open"]) and (unfinished != before or reach < unfinished):
+        state, climbing = stored.rows, stored.rows.where("walk.up IS NOT NULL").withColumn("up", F.col("walk.up"))
+        ahead = lookup_join(climbing, state.selectExpr("node AS up", "walk AS next"), "up", "inner").selectExpr(
+            "node", "struct(next.up, next.top, least(walk.least, next.least) AS least, walk.own) AS walk"
+        )
+        handed = climbing.selectExpr("up AS node", *sums, *maxima, *(f"{d} + {reach} AS {d}" for d in distances))
+        gathered = (
+            state.withColumn("walk", F.expr("IF(walk.up IS NULL, walk, NULL)"))
+            .unionByName(ahead, allowMissingColumns=True)
+            .unionByName(handed, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                *(F.max(name).alias(name) for name in ("walk", *maxima)),
+                *(F.sum(name).alias(name) for name in sums),
+                *(F.min(name).alias(name) for name in distances),
+            )
+        )
+        stored, reach, before = stored.replaced_by(gathered, open=F.count("walk.up")), 2 * reach, unfinished
+
+    state = stored.rows
+    if unfinished:
+        # Every open walk now ends on its cycle, and every node of a cycle is the end of one.
+        circling = state.where("walk.up IS NOT NULL")
+        cycles = circling.selectExpr("node AS up", "walk.least AS cycle")
+        ends = lookup_join(circling.select("walk.up", "walk.own"), cycles, "up", "inner")
+        totals = ends.groupBy("cycle").agg(F.struct(*(F.sum(f"own.{name}").alias(name) for name in sums)).alias("all"))
+        on_cycle = lookup_join(ends.selectExpr("up AS node", "cycle").distinct(), totals, "cycle")
+        state = state.join(on_cycle, "node", "left").withColumns({n: F.coalesce(f"all.{n}", n) for n in sums})
+    whole = [f"bigint({name}) AS {name}" for name in sums]
+    return state.selectExpr("node", *whole, *maxima, *distances, "IF(walk.up IS NULL, walk.top, NULL) AS top")
 
 
 def fewest_hops(links: DataFrame, hub_degree: int = 64) -> DataFrame:
@@ -106,50 +166,81 @@ def fewest_hops(links: DataFrame, hub_degree: int = 64) -> DataFrame:
     return passes.read().where("is_goal").groupBy("node", "target").agg(F.expr("min(hops) AS hops"))
 
 
+def nodes_reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
+    """Each ``node`` that is ``marked``, or from which edges of ``node`` and ``target`` lead to one that is."""
+    links = edges.selectExpr("node", "target", "false AS is_goal", "1 AS hops")
+    return fewest_hops(links.union(marked.selectExpr("node", "''", "true", "1"))).select("node")
+
+
 def count_sources(edges: DataFrame, nodes: DataFrame, hub_degree: int = 1024) -> DataFrame:
     """For each other node that sources reach: the ``target``, its distinct ``sources``, their fewest ``hops``.
 
-    Listing each source with all that it reaches would pair everything before a hub with everything
-    behind it. Walks therefore stop at hubs. Sources that arrive at the same hubs form one class,
-    and what lies behind those hubs is counted once per class, with the size of the class.
+    Listing each source with all that it reaches would be quadratic on chains and at hubs. Up a chain
+    of nodes that have one edge each, sources are therefore only added up. Just the forks, the nodes
+    with several edges at which sources arrive, are paired with what they reach, and those walks stop
+    at hubs. Forks that arrive at the same hubs form one class, and what lies behind those hubs is
+    counted once per class.
 
     Args:
         edges: ``node`` and ``target``. Edges to unknown nodes lead nowhere.
         nodes: Each ``node`` once, and whether it ``is_source``.
         hub_degree: The number of incoming edges above which a node that leads on is a hub.
     """
+    nodes = materialize(nodes)
+    known = lookup_join(edges.where("node <> target"), nodes.selectExpr("node AS target"), "target", "left_semi")
+    edges = materialize(known.distinct())
     degrees = (
-        edges.selectExpr("stack(2, target, 1, node, 0) AS (node, incoming)")
+        edges.selectExpr("stack(2, target, NULL, node, target) AS (node, parent)")
         .groupBy("node")
-        .agg(F.expr(f"sum(incoming) > {hub_degree} AND min(incoming) = 0 AS is_hub"))
+        .agg(
+            F.expr(f"count_if(parent IS NULL) > {hub_degree} AND count(parent) > 0 AS is_hub"),
+            F.expr("count(parent) > 1 AS branches"),
+            F.expr("IF(count(parent) = 1, max(parent), NULL) AS parent"),
+        )
+    )
+    linked = materialize(nodes.join(degrees, "node"))
+    seeds = linked.selectExpr("node", "parent", "bigint(is_source) AS sources", "IF(is_source, 0L, NULL) AS lead")
+    roles, counts = materialize_measured(
+        linked.join(roll_up(seeds, ["sources"], distances=["lead"]), "node"), hubs=F.count_if("is_hub")
     )
-    roles, counts = materialize_measured(nodes.join(degrees, "node"), hubs=F.count_if("is_hub"))
-    targets, sources = roles.withColumnRenamed("node", "target"), roles.where("is_source")
+    targets = roles.selectExpr("node AS target", "is_hub", "is_source")
+    forks = roles.where("branches AND sources > 0").select("node", "sources", "lead")
 
     def links(steps: DataFrame, goes_on: str, is_goal: str) -> DataFrame:
         either = steps.withColumn("is_goal", F.expr("explode(array(false, true))"))
         return either.where(f"IF(is_goal, {is_goal}, {goes_on})")
 
-    first_steps = lookup_join(edges, targets, "target", "inner").withColumn("hops", F.lit(1))
-    near = fewest_hops(links(first_steps, "NOT is_hub", "is_hub OR NOT is_source"))
+    # Walking against the edges, a node collects the forks and hubs that reach it, and nothing else.
+    back = lookup_join(edges, roles, "node", "inner").selectExpr(
+        "target AS node", "node AS target", "1 AS hops", "is_hub", "branches AND sources > 0 AS is_fork"
+    )
+    near = fewest_hops(links(back, "NOT is_hub", "is_hub OR is_fork")).toDF("target", "node", "hops")
+    near = materialize(lookup_join(near, targets, "target").where("is_hub OR NOT is_source"))
+    reached = lookup_join(near, forks, "node", "inner").withColumn("hops", F.expr("lead + hops"))
+    # Where a cycle leads from a fork back down its own chain, the chain's sources are among the fork's.
+    chains = roles.where("sources > 0 AND NOT is_source").selectExpr("nvl(top, node)", "node", "sources", "lead")
+    shares = (
+        reached.where("NOT is_source")
+        .select("node", "target", "sources", "hops")
+        .union(chains)
+        .groupBy("node", "target")
+        .agg(F.max("sources").alias("sources"), F.min("hops").alias("hops"))
+    )
     if counts["hubs"]:
-        near = materialize(lookup_join(near, targets, "target"))
-        from_hubs = lookup_join(near, roles.where("is_hub"), "node", "left_semi")
+        from_hubs = lookup_join(near, roles.where("is_hub").select("node"), "node", "left_semi")
         behind = fewest_hops(links(from_hubs, "is_hub", "NOT is_source"))
-        shares = _shares_by_class(lookup_join(near, sources, "node", "left_semi"), behind)
-    else:
-        shares = lookup_join(near, sources, "node", "left_semi").withColumn("sources", F.lit(1))
+        shares = _shares_by_class(shares, reached.where("is_hub"), behind)
     return shares.groupBy("target").agg(F.sum("sources").alias("sources"), F.min("hops").alias("hops"))
 
 
-def _shares_by_class(near: DataFrame, behind: DataFrame) -> DataFrame:
+def _shares_by_class(direct: DataFrame, at_hubs: DataFrame, behind: DataFrame) -> DataFrame:
     """Rows of ``target``, ``hops`` and ``sources`` in which every source counts once per target."""
-    arrivals = near.where("is_hub").selectExpr("node", "target AS hub", "hops AS arrival")
+    arrivals = at_hubs.selectExpr("node", "sources", "target AS hub", "hops AS arrival")
     classes = arrivals.groupBy("node").agg(
         F.expr("struct(bit_xor(xxhash64(hub)), bit_xor(xxhash64(0, hub))) AS class")
     )
     entries = lookup_join(arrivals, classes, "node").groupBy("class", "hub").agg(
-        F.count("*").alias("sources"), F.min("arrival").alias("arrival")
+        F.sum("sources").alias("sources"), F.min("arrival").alias("arrival")
     )
     far = (
         entries.join(behind.withColumnRenamed("node", "hub"), "hub")
@@ -157,8 +248,8 @@ def _shares_by_class(near: DataFrame, behind: DataFrame) -> DataFrame:
         .agg(F.expr("min(arrival + hops) AS hops"))
     )
     counted = far.selectExpr("class", "target", "true AS counted")
-    direct = lookup_join(lookup_join(near.where("NOT is_source"), classes, "node"), counted, ["class", "target"])
-    return far.select("target", "hops", "sources").union(direct.selectExpr("target", "hops", "IF(counted, 0, 1)"))
+    rest = lookup_join(lookup_join(direct, classes, "node"), counted, ["class", "target"])
+    return far.select("target", "hops", "sources").union(rest.selectExpr("target", "hops", "IF(counted, 0, sources)"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -175,14 +266,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def least_neighbours(pairs: DataFrame, key: str) -> DataFrame:
         return pairs.groupBy(F.expr(f"high AS {key}")).agg(F.expr("min(low) AS least"))
 
-    pairs = materialize(
+    stored = Stored(
         edges.where("node <> target")
         .selectExpr("greatest(node, target) AS high", "least(node, target) AS low")
         .distinct()
     )
     while True:
-        below = least_neighbours(pairs, "low")
-        lowered = pairs.selectExpr("high", "low", "false AS moved")
+        below = least_neighbours(stored.rows, "low")
+        lowered = stored.rows.selectExpr("high", "low", "false AS moved")
         for _ in range(_JUMPS_PER_PASS):
             lowered = lookup_join(lowered, below, "low").selectExpr(
                 "high", "coalesce(least, low) AS low", "moved OR least IS NOT NULL AS moved"
@@ -191,6 +282,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "IF(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
         )
         distinct = joined.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-        pairs, counts = materialize_measured(distinct, moved=F.count_if("moved"))
-        if not counts["moved"]:
-            return pairs.selectExpr("high AS node", "low AS least")
+        stored = stored.replaced_by(distinct, moved=F.count_if("moved"))
+        if not stored.measured["moved"]:
+            return stored.rows.selectExpr("high AS node", "low AS least")

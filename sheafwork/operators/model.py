@@ -68,7 +68,8 @@ def attach_attributes(rows: DataFrame, templates: DataFrame, settings: Settings)
     """Add the sorted ``attributes`` of each row's ``component``; null if the model lacks it.
 
     A component finds its template in lower case but with its spaces kept, so a spelling with
-    spaces is unknown. Extra attributes go by the exact spelling.
+    spaces is unknown. Extra attributes go by the exact spelling. No label is null; the comparison
+    is null-safe so that the join can be split, as :func:`sheafwork.operators.skew.lookup_join` explains.
     """
     extras = ", ".join(
         f"{sql_text(component)}, array({', '.join(map(sql_text, names))})"
@@ -76,7 +77,7 @@ def attach_attributes(rows: DataFrame, templates: DataFrame, settings: Settings)
     )
     extra = f"coalesce(map({extras})[component], array())" if extras else "array()"
     return (
-        rows.join(templates, F.expr("lower(component) = label"), "left")
+        rows.join(templates, F.expr("lower(component) <=> label"), "left")
         .withColumn("attributes", F.expr(f"sort_array(array_union(base || conditional, {extra}))"))
         .drop("label")
     )
@@ -99,4 +100,4 @@ def resolve_attributes(components: DataFrame, templates: DataFrame, settings: Se
 
 def attach_allowed_values(rows: DataFrame, controlled: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``valid_values`` of each row's ``attribute``, if the model lists any."""
-    return rows.join(controlled, normalize_label("attribute") == F.col("label"), how).drop("label")
+    return rows.join(controlled, normalize_label("attribute").eqNullSafe(F.col("label")), how).drop("label")

@@ -19,12 +19,12 @@ from sheafwork.functions.type_guessing import guess_column_type, respell
 def parse_manifests(files: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
     """Parse ``csv_text`` into ``header``, ``first_record``, ``records`` and ``malformed``.
 
-    A file is malformed if a quote is never closed or a record is longer than the header. The
-    header and first record are split ahead of the rest, so that a filter on them spares the work
-    of splitting unwanted files.
+    A file is malformed if it isn't UTF-8, a quote is never closed or a record is longer than the
+    header. The header and first record are split ahead of the rest, so that a filter on them spares
+    the work of splitting unwanted files.
     """
     body = "slice(lines, 2, array_size(lines))"
-    files = _compute_once(files, lines=csv.split_records("csv_text"))
+    files = _compute_once(files, lines=csv.split_records("csv_text"), garbled="is_valid_utf8(csv_text) IS FALSE")
     files = _compute_once(
         files,
         header=f"coalesce({csv.split_header('get(lines, 0)')}, array())",
@@ -35,8 +35,8 @@ def parse_manifests(files: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
         records=f"transform({body}, line -> {csv.split_cells('line', null_tokens)})",
         unclosed=f"{csv.has_unclosed_quote('try_element_at(lines, -1)')} IS TRUE",
     )
-    malformed = F.expr("unclosed OR exists(records, record -> size(record) > size(header))")
-    return files.withColumn("malformed", malformed).drop("lines", "unclosed")
+    malformed = F.expr("garbled OR unclosed OR exists(records, record -> size(record) > size(header))")
+    return files.withColumn("malformed", malformed).drop("lines", "garbled", "unclosed")
 
 
 def guess_types(parsed: DataFrame) -> DataFrame:

@@ -21,8 +21,15 @@ from sheafwork.operators import (
 )
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Inputs, Source, locate_tables
+from sheafwork.sources.manifest_files import read_texts
 from sheafwork.sources.scratch import materialize
 
+ADDRESSES = "manifest_addresses"
+"""Under this name a source may say where the uploads lie as files, instead of holding ``manifest_files``."""
+
+# Fewer stored bytes of text are shuffled sooner than a filter for them is built.
+UNFILTERED_TEXT_BYTES = 32 << 20
+
 
 class Consolidation:
     """Every stage between the inputs and the published rows, as a lazy DataFrame.
@@ -33,6 +40,7 @@ class Consolidation:
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.inputs = Inputs(spark, source, settings)
+        self.addresses = locate_tables(source).get(ADDRESSES)
         self._stored_manifests = locate_tables(source).get(_judged_key(source, settings))
 
     @cached_property
@@ -63,7 +71,7 @@ class Consolidation:
 
     @cached_property
     def releases(self) -> DataFrame:
-        """The release list as a lookup. It compresses so well that Spark would broadcast far too much of it."""
+        """The release list as a lookup."""
         return self.inputs.lookup(self.inputs["released_entities"], "released_entities")
 
     @cached_property
@@ -102,7 +110,7 @@ class Consolidation:
     @cached_property
     def uploads(self) -> DataFrame:
         """All uploaded manifest versions, or those before ``as_of`` if that is set."""
-        uploads = self.inputs["manifest_files"]
+        uploads = self.inputs["manifest_files"] if self.addresses is None else self.addresses
         if self.settings.as_of is None:
             return uploads
         return uploads.where(F.col("uploaded_at") < self.settings.as_of)
@@ -129,7 +137,7 @@ class Consolidation:
     @cached_property
     def fetched(self) -> DataFrame:
         """The chosen manifests with the text of their latest version."""
-        return discovery.fetch_latest(self.chosen, self.uploads)
+        return self.fetch(self.chosen)
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -156,6 +164,22 @@ class Consolidation:
         """The conformed rows of file-based components."""
         return self.conformed.where(is_file_based(self.settings))
 
+    def fetch(self, manifests: DataFrame) -> DataFrame:
+        """Add the latest ``manifest_version`` of some manifests and its ``csv_text``, and move no other text.
+
+        Files are downloaded here and now, so that each is fetched once however often the result is used.
+        """
+        if self.addresses is not None:
+            latest = self.uploads.groupBy("manifest_id").agg(
+                F.expr("max(struct(version_number AS manifest_version, uploaded_at, store, path)) AS file")
+            )
+            files = manifests.join(latest, "manifest_id", "left").select(*manifests.columns, "file.*")
+            return materialize(read_texts(files).drop("store", "path"))
+        uploads, size = self.uploads, self.inputs.stored_bytes("manifest_files")
+        if size is None or size > UNFILTERED_TEXT_BYTES:
+            uploads = discovery.probably_wanted(uploads, discovery.attach_versions(manifests, uploads))
+        return discovery.fetch_latest(manifests, uploads)
+
     def parse(self, files: DataFrame) -> DataFrame:
         """Parse any rows that have a ``csv_text``."""
         parsed = parsing.parse_manifests(files, self.settings.null_tokens)
@@ -170,7 +194,7 @@ class Consolidation:
         return model.attach_attributes(rows, self.templates, self.settings)
 
     def keyed_records(self, validated: DataFrame) -> DataFrame:
-        """The records of validated manifests as they enter the joins: keyed, and without cell names."""
+        """The records of validated manifests as they enter the join: keyed, and without cell names."""
         return enrich.with_release_key(conform.judged_records(validated), self.settings).drop("cell_names")
 
     def combine(self, validated: DataFrame) -> DataFrame:
@@ -180,7 +204,7 @@ class Consolidation:
     def enrich(self, keyed: DataFrame) -> DataFrame:
         """Deduplicate conformed rows that have a release key, and add labels and file facts."""
         facts = catalog.file_facts(self.live_files)
-        return enrich.enrich_rows(keyed, facts, self.releases, self.settings)
+        return enrich.enrich_rows(keyed, facts, self.inputs["released_entities"], self.settings)
 
     def dictionary(self, components: DataFrame) -> DataFrame:
         """The described columns of the tables of the given components."""
@@ -205,5 +229,5 @@ def parsed_once(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
 def _judged_key(source: Source, settings: Settings) -> str:
     tables = locate_tables(source)
-    places = [tables.get(name) for name in ("file_catalog", "projects", "centers", "manifest_files", "data_model")]
+    places = map(tables.get, ("file_catalog", "projects", "centers", "manifest_files", ADDRESSES, "data_model"))
     return f"manifests of {[p if isinstance(p, str) else id(p) for p in places]} judged under {settings}"

@@ -7,22 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafwork.concurrency import for_each
 from sheafwork.functions.text import sanitize_name, sql_text
 from sheafwork.operators.catalog import file_facts
 from sheafwork.operators.enrich import FILE_FACTS
-from sheafwork.operators.layout import SPARK_TYPES, TableLayout, table_layouts
+from sheafwork.operators.layout import SPARK_TYPES, TableLayout
 from sheafwork.operators.parsing import explode_records, header_names, parse_manifests
 from sheafwork.plans.consolidation import Consolidation
-from sheafwork.plans.publishing import STANDALONE, refused_tables
-from sheafwork.plans.refresh import REFRESH_INPUTS
+from sheafwork.plans.publishing import publish_standalone
+from sheafwork.plans.refresh import REFRESH_INPUTS, submitted_layouts
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
 from sheafwork.sources.manifest_files import read_manifest_folder, write_manifest_folder
 from sheafwork.sources.scratch import work_folder
 from sheafwork.sources.tables import CsvTable, VersionedTable
-from sheafwork.sources.warehouse import Warehouse, on_shelf_of, stored_name, union_all
+from sheafwork.sources.warehouse import Warehouse, pieces_by_component, stored_name, union_all
 
 _TRANSFER_LIST_SCHEMA = (
     "cds_release string, entity_id string, file_name string, file_size bigint, md5 string, "
@@ -31,13 +30,16 @@ _TRANSFER_LIST_SCHEMA = (
 _HELD_BACK = "held_back"
 
 
-def ingest_folder(spark: SparkSession, root: str, target: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_folder(
+    spark: SparkSession, root: str, target: str, settings: Settings = DEFAULTS, listing: DataFrame | None = None
+) -> DataFrame:
     """Parse a tree of manifest files into ``target``, and account for every file.
 
     The table ``records`` gets each record with its file and ``row_idx``; a file without records
-    has one row without an index. The table ``malformed`` names the files that were set aside.
+    has one row without an index. The table ``malformed`` names the files that were set aside. A large
+    tree should come with a ``listing``, a table of the ``path`` of each file under the root.
     """
-    parsed = parse_manifests(read_manifest_folder(spark, root), settings.null_tokens)
+    parsed = parse_manifests(read_manifest_folder(spark, root, listing), settings.null_tokens)
     judged = parsed.withColumn("malformed", F.expr("malformed IS NOT FALSE")).withColumn(
         "records", F.expr("IF(malformed, NULL, records)")
     )
@@ -65,8 +67,9 @@ def ingest_manifest_folder(
 ) -> DataFrame:
     """Download the chosen manifests into a fresh folder tree, and ingest the files from there."""
     downloads = work_folder(spark, "manifests")
-    write_manifest_folder(Consolidation(spark, source, settings).fetched, downloads)
-    return ingest_folder(spark, downloads, target or work_folder(spark, "ingest"), settings)
+    manifests = Consolidation(spark, source, settings).fetched.select("center_code", "manifest_id", "csv_text")
+    listing = write_manifest_folder(manifests, downloads)
+    return ingest_folder(spark, downloads, target or work_folder(spark, "ingest"), settings, listing)
 
 
 def load_csv_tables(
@@ -79,20 +82,17 @@ def load_csv_tables(
     """
     run = Consolidation(spark, source, settings)
     run.inputs.verify(*REFRESH_INPUTS)
-    warehouse = Warehouse.at(spark, target)
-    combined = Warehouse.at(spark).store_combined(run.combine(run.accepted))
-    layouts = table_layouts(run.dictionary(combined.select("component").distinct()))
+    warehouse, staging = Warehouse.at(spark, target), Warehouse.at(spark)
+    combined = staging.store_combined(run.combine(run.accepted))
+    shares = pieces_by_component(combined)
 
-    def hand_over(layout: TableLayout) -> None:
+    def handed_over(layout: TableLayout) -> DataFrame:
         files = CsvTable(spark, f"{warehouse.root}/csv/{stored_name(layout.component)}", layout.schema)
-        written = files.replace(layout.project(combined.where(on_shelf_of(layout.component))))
-        warehouse.table(layout.component).replace(files.read(written), STANDALONE)
-
-    refused = refused_tables(layouts)
-    loadable = [layout for layout in layouts if layout.component not in refused]
-    for load in for_each(spark, hand_over, loadable, settings.concurrent_writes).values():
-        load.result()
-    return profile_columns(warehouse, [layout.component for layout in loadable])
+        rows = staging.combined.read(combined, shares[layout.component].values())
+        return files.read(files.replace(layout.project(rows)))
+
+    result = publish_standalone(warehouse, submitted_layouts(run, staging), handed_over, settings)
+    return profile_columns(warehouse, result.written)
 
 
 def profile_columns(warehouse: Warehouse, components: Sequence[str]) -> DataFrame:

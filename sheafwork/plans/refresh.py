@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.concurrency import side_by_side
+from sheafwork.functions.files import is_manifest_candidate
 from sheafwork.functions.text import sql_text
-from sheafwork.operators.layout import table_layouts
+from sheafwork.operators.layout import TableLayout, table_layouts
 from sheafwork.operators.validation import verdicts
-from sheafwork.plans.consolidation import Consolidation
-from sheafwork.plans.publishing import PublishResult, publish_components, short_digest
+from sheafwork.plans.consolidation import ADDRESSES, Consolidation
+from sheafwork.plans.publishing import PublishResult, dictionary_rows, publish_components
 from sheafwork.settings import DEFAULTS, Settings
-from sheafwork.sources.inputs import Source, locate_tables
-from sheafwork.sources.manifest_files import download_manifests
+from sheafwork.sources.inputs import Inputs, Source, locate_tables
+from sheafwork.sources.literals import literal_table
+from sheafwork.sources.manifest_files import catalog_addresses
+from sheafwork.sources.piecewise import Contents
 from sheafwork.sources.scratch import materialize
-from sheafwork.sources.warehouse import Warehouse, union_all
+from sheafwork.sources.warehouse import Warehouse, buckets_for, pieces_by_component, union_all
 
-REFRESH_INPUTS = (
-    "file_catalog", "projects", "centers", "manifest_files", "data_model", "released_entities",
-    "extra_descriptions",
-)
+REFRESH_INPUTS = ("file_catalog", "projects", "centers", "data_model", "released_entities", "extra_descriptions")
 
 
 def refresh(source: Source, warehouse: Warehouse, settings: Settings = DEFAULTS) -> PublishResult:
@@ -31,7 +31,8 @@ def refresh(source: Source, warehouse: Warehouse, settings: Settings = DEFAULTS)
 
     The manifests are read once. Their rows are stored together, and each table is then cut from
     its own share of them. A rejected manifest is skipped and listed in ``warehouse.report``, and a
-    table whose component has no accepted manifest stays as it is. After any failure, run it again.
+    table whose component has no accepted manifest stays as it is. ``warehouse.outcomes`` records what
+    became of each table. After any failure, run it again.
 
     Raises:
         MissingInput: If an input lacks a required column. Nothing has been written then.
@@ -39,32 +40,48 @@ def refresh(source: Source, warehouse: Warehouse, settings: Settings = DEFAULTS)
     """
     run = Consolidation(warehouse.spark, source, settings)
     run.inputs.verify(*REFRESH_INPUTS)
-    warehouse.store_combined(run.combine(run.validated), rules_tag(run))
-    return publish(run, warehouse)
+    store_rows(run, warehouse, run.combine(run.validated))
+    return publish(run, warehouse, run.fetched)
 
 
 def with_stored_manifests(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store: Column | None = None
 ) -> Source:
-    """A source that needs no ``manifest_files``: it reads each chosen manifest from its storage address."""
-    run = Consolidation(spark, source, replace(settings, as_of=None))
-    entries = run.live_files.join(run.chosen, F.expr("entity_id = manifest_id"), "left_semi")
-    return locate_tables(source) | {"manifest_files": materialize(download_manifests(entries, store))}
-
-
-def publish(run: Consolidation, warehouse: Warehouse, skip_unchanged: bool = False) -> PublishResult:
-    """Write the dictionary, the report and the component tables from stored combined rows."""
-    version = warehouse.combined.current()
-    combined = warehouse.combined.read(version)
-    components = combined.select("component").where("component IS NOT NULL").distinct()
-    dictionary = warehouse.dictionary.read(warehouse.dictionary.replace(run.dictionary(components), version.tag))
-    judged = combined.selectExpr("manifest_id", "center", "status", "stated_component AS component")
-    _, result = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.report.replace(report_rows(judged.distinct(), dictionary)),
-        lambda: publish_components(warehouse, combined, table_layouts(dictionary), run.settings, skip_unchanged),
+    """A source that needs no ``manifest_files``: a refresh fetches what it needs from the catalog's addresses."""
+    entries = Inputs(spark, source, settings)["file_catalog"].where(is_manifest_candidate(settings))
+    return locate_tables(source) | {ADDRESSES: catalog_addresses(entries, store)}
+
+
+def store_rows(run: Consolidation, warehouse: Warehouse, rows: DataFrame) -> Contents:
+    """Make ``rows`` the warehouse's combined rows, in as many buckets as its manifests call for."""
+    rules, buckets = side_by_side(
+        warehouse.spark, lambda: rules_tag(run), lambda: run.settings.buckets or buckets_for(run.candidates.count())
     )
-    return result
+    return warehouse.store_combined(rows, rules, buckets)
+
+
+def submitted_layouts(run: Consolidation, warehouse: Warehouse) -> list[TableLayout]:
+    """The layout of every component that has combined rows."""
+    components = zip(pieces_by_component(warehouse.combined.require()))
+    return table_layouts(run.dictionary(literal_table(warehouse.spark, components, "component string")))
+
+
+def publish(run: Consolidation, warehouse: Warehouse, fetched: DataFrame, empty_others: bool = False) -> PublishResult:
+    """Write the component tables and the report from the combined rows, and log what was ``fetched`` from storage."""
+    layouts = submitted_layouts(run, warehouse)
+
+    def report() -> None:
+        ledger = ("manifest_id", "center", "manifest_version", "status", "stated_component AS component")
+        judged = warehouse.combined.read().selectExpr(*ledger).distinct()
+        dictionary = dictionary_rows(warehouse, {layout.component: layout.as_json() for layout in layouts})
+        warehouse.report.replace(report_rows(judged, dictionary))
+        if run.addresses is not None:
+            sizes = fetched.selectExpr("manifest_id", "bigint(octet_length(csv_text)) AS fetched_bytes")
+            warehouse.fetches.replace(judged.join(sizes, "manifest_id", "left"))
+
+    return side_by_side(
+        warehouse.spark, lambda: publish_components(warehouse, layouts, run.settings, empty_others), report
+    )[0]
 
 
 def rules_tag(run: Consolidation) -> str:
@@ -72,7 +89,7 @@ def rules_tag(run: Consolidation) -> str:
     rule = "to_json(struct(model_row, attribute_name, depends_on, valid_values))"
     model = run.inputs["data_model"].selectExpr(f"bit_xor(xxhash64({rule}))").first()[0]
     settings = run.settings
-    return short_digest(
+    rules = (
         model,
         sorted(settings.null_tokens),
         sorted(settings.unexpanded_attributes),
@@ -82,6 +99,7 @@ def rules_tag(run: Consolidation) -> str:
         settings.accessory_link,
         settings.guess_types,
     )
+    return hashlib.sha256(repr(rules).encode()).hexdigest()
 
 
 def report_rows(judged: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -93,8 +111,8 @@ def report_rows(judged: DataFrame, dictionary: DataFrame) -> DataFrame:
     return manifests.union(undocumented)
 
 
-def summarize_tables(warehouse: Warehouse, components: Sequence[str]) -> DataFrame:
-    """Rows, columns, centers, manifests and filled cells of some tables, counted as stored."""
+def summarize_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, columns, centers, manifests and filled cells of the tables of some components."""
 
     def measured(component: str, table: DataFrame) -> DataFrame:
         gaps = ", ".join(f"isnull(`{name}`)" for name in table.columns)
@@ -106,10 +124,10 @@ def summarize_tables(warehouse: Warehouse, components: Sequence[str]) -> DataFra
             f"size(array_remove(array({gaps}), true)) AS filled",
         )
 
-    rows = [measured(name, table) for name, table in warehouse.read_tables(components).items()]
+    rows = [measured(name, table) for name, table in tables.items()]
     schema = "component string, column_count bigint, Center string, Manifest_Id string, filled int"
     return (
-        union_all(warehouse.spark, rows, schema)
+        union_all(spark, rows, schema)
         .groupBy("component", "column_count", "Center", "Manifest_Id")
         .agg(F.count("*").alias("rows"), F.sum("filled").alias("filled"))
         .groupBy("component")
@@ -128,7 +146,7 @@ def nightly_refresh(
 ) -> DataFrame:
     """Run :func:`refresh` into ``target``, or a scratch folder, and count what it has written."""
     warehouse = Warehouse.at(spark, target)
-    return summarize_tables(warehouse, refresh(source, warehouse, settings).written)
+    return summarize_tables(spark, warehouse.read_tables(refresh(source, warehouse, settings).written))
 
 
 def run_report(

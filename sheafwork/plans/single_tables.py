@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafwork.concurrency import side_by_side
+from sheafwork.functions.components import is_component
 from sheafwork.operators.dictionary import INTEGER_ATTRIBUTES
 from sheafwork.operators.enrich import without_enrichment
 from sheafwork.operators.layout import table_layouts
 from sheafwork.plans.consolidation import Consolidation
-from sheafwork.plans.publishing import STANDALONE, PublishResult, publish_components
+from sheafwork.plans.publishing import PublishResult, publish_standalone
 from sheafwork.plans.refresh import REFRESH_INPUTS
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.sources.literals import literal_table
 from sheafwork.sources.scratch import materialize_measured
-from sheafwork.sources.warehouse import Warehouse, shelved
+from sheafwork.sources.warehouse import Warehouse
 
 # The columns that consumers of these tables count on, whatever the data model says tonight.
 _SOURCE = ("Center", "Manifest_Id", "Manifest_Version")
@@ -58,11 +59,13 @@ def refresh_tables(
     dictionary = run.dictionary(literal_table(warehouse.spark, zip(set(components)), "component string"))
     (combined, seen), layouts = side_by_side(
         warehouse.spark,
-        lambda: materialize_measured(shelved(rows), components=F.collect_set("component")),
+        lambda: materialize_measured(rows, components=F.collect_set("component")),
         lambda: table_layouts(dictionary),
     )
     submitted = [layout for layout in layouts if layout.component in seen["components"]]
-    return publish_components(warehouse, combined, submitted, settings, tag=STANDALONE)
+    return publish_standalone(
+        warehouse, submitted, lambda layout: layout.project(combined.where(is_component(layout.component))), settings
+    )
 
 
 def read_columns(warehouse: Warehouse, component: str, columns: Sequence[str]) -> DataFrame:

@@ -1,9 +1,2 @@
--- The stored rows of the night of 2024-01-01, each with its table's column_count. Files that had
--- no upload by then lose their names here, so that they aren't taken for manifests.
-WITH early_uploads AS (
-    FROM manifest_files WHERE uploaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'
-), early_catalog AS (
-    SELECT * REPLACE (if(entity_id IN (SELECT manifest_id FROM early_uploads), entity_name, NULL) AS entity_name)
-    FROM file_catalog
-)
-FROM (WITH manifest_files AS (FROM early_uploads), file_catalog AS (FROM early_catalog) FROM ({measured_records}))
+-- The stored rows of the night of 2024-01-01, each with its table's column_count.
+WITH manifest_files AS (FROM early_uploads), file_catalog AS (FROM early_catalog) FROM ({measured_records})

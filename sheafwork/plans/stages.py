@@ -12,7 +12,7 @@ from sheafwork.functions.text import normalize_label
 from sheafwork.operators import model
 from sheafwork.operators.catalog import file_facts
 from sheafwork.operators.conform import with_rendered_cells
-from sheafwork.operators.dictionary import DICTIONARY_COLUMNS
+from sheafwork.operators.dictionary import DICTIONARY_COLUMNS, table_columns
 from sheafwork.operators.discovery import attach_versions
 from sheafwork.operators.enrich import FILE_FACTS, RELEASE_LABELS, with_release_key
 from sheafwork.operators.parsing import explode_cells, explode_records, header_names
@@ -20,13 +20,12 @@ from sheafwork.operators.validation import verdicts
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
+from sheafwork.sources.scratch import materialize
 
 
 def file_locations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every file outside the test projects, with its center, size, checksum and address."""
-    run = Consolidation(spark, source, settings)
-    run.inputs.verify("file_catalog")
-    return file_facts(run.located_files, "project_id", "center")
+    return file_facts(Consolidation(spark, source, settings).located_files, "project_id", "center")
 
 
 def find_manifests(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,11 +68,19 @@ def validate_manifests(spark: SparkSession, source: Source, settings: Settings =
 
 
 def classify_components(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tables that a refresh would write, what each is enriched with, and how much input it has."""
+    """Each submitted component: what its table is enriched with, its input, and whether a refresh would refuse it."""
     run = Consolidation(spark, source, settings)
-    return run.accepted.groupBy(
-        "component", is_file_based(settings).alias("file_based"), is_accessory(settings).alias("accessory")
-    ).agg(F.count("*").alias("manifest_count"), F.sum(F.size("records")).alias("record_count"))
+    components = materialize(
+        run.accepted.groupBy(
+            "component", is_file_based(settings).alias("file_based"), is_accessory(settings).alias("accessory")
+        ).agg(F.count("*").alias("manifest_count"), F.sum(F.size("records")).alias("record_count"))
+    )
+    refusals = (
+        table_columns(run.with_attributes(components), settings)
+        .groupBy("component")
+        .agg(F.expr("count(DISTINCT lower(column_name)) < count(*) AS refused"))
+    )
+    return components.join(refusals, "component")
 
 
 def model_edges(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

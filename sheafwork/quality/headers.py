@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheafwork.functions.text import bare_name, sanitize_name
+from sheafwork.operators.conform import conform_records, with_rendered_cells
 from sheafwork.operators.dictionary import table_columns
 from sheafwork.operators.parsing import explode_columns, header_names
 from sheafwork.operators.validation import unknown_headers
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source, locate_tables
+from sheafwork.sources.scratch import work_folder
+from sheafwork.sources.tables import VersionedTable
 
 # A near miss is at most this many edits from an attribute; shorter names are near to anything.
 MAX_HEADER_EDITS = 2
@@ -35,27 +38,42 @@ def dropped_columns(spark: SparkSession, source: Source, settings: Settings = DE
 def header_near_misses(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Dropped headers that are probably misspellings of an attribute which their manifest lacks."""
     run = Consolidation(spark, source, settings)
-    absent = F.array_except("attributes", "header").alias("absent")
-    dropped = explode_columns(run.accepted, unknown_headers(), "manifest_id", "component", absent)
-    distances = F.transform(
-        "absent",
-        lambda name: F.struct(
-            F.levenshtein("bare", bare_name(name)).cast("bigint").alias("edit_distance"),
-            name.alias("attribute"),
-        ),
-    )
+    misses = _with_near_misses(run.accepted)
     return (
-        dropped.withColumn("bare", bare_name("header_name"))
-        .where(f"length(bare) >= {MIN_HEADER_LENGTH}")
-        .select("*", F.inline(F.array(F.array_min(distances))))
-        .where(f"edit_distance <= {MAX_HEADER_EDITS}")
+        explode_columns(misses, F.col("misses.header_name"), "manifest_id", "component", "misses")
+        .withColumn("miss", F.expr("filter(misses, miss -> miss.header_name = header_name)[0]"))
         .selectExpr(
-            "manifest_id", "header_name", "component", "attribute", "edit_distance",
+            "manifest_id", "header_name", "component", "miss.attribute", "miss.edit_distance",
             "bigint(size(filled)) AS lost_cells",
         )
     )
 
 
+def recover_misspelled_columns(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Store the conformed rows with misspelled headers repaired, and count the cells that each regains.
+
+    Of several near misses for one attribute the nearest wins, then the least by code point. Headers
+    are renamed within the row that holds their file, so the repair adds no shuffle.
+    """
+    run = Consolidation(spark, source, settings)
+    winners = "filter(misses, (miss, at) -> array_position(misses.attribute, miss.attribute) = at + 1)"
+    places = "transform(repairs.header_name, name -> int(array_position(header, name)) - 1)"
+    renamed = "transform(header, (name, at) -> nvl(get(repairs, array_position(places, at) - 1).attribute, name))"
+    repaired = (
+        _with_near_misses(run.accepted)
+        .withColumn("repairs", F.expr(winners))
+        .withColumn("places", F.explode(F.array(F.expr(places))))
+        .withColumn("header", F.expr(renamed))
+    )
+    recovered = F.expr("bigint(size(filter(places, at -> get(record, at) IS NOT NULL)))")
+    records = with_rendered_cells(conform_records(repaired, "places", "record"))
+    rows = records.withColumn("recovered_cells", recovered).drop("places", "record")
+    table = VersionedTable(spark, target or work_folder(spark, "repaired"), rows.schema)
+    return table.read(table.replace(rows))
+
+
 def header_layouts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Template drift: each set of headers ever submitted for a component, how often and when.
 
@@ -122,3 +140,18 @@ def name_collisions(spark: SparkSession, source: Source, settings: Settings = DE
         .withColumn("name_count", F.count("*").over(Window.partitionBy("kind", "scope_name", "stored_name")))
         .where("name_count > 1")
     )
+
+
+def _with_near_misses(accepted: DataFrame) -> DataFrame:
+    """Add ``misses``: each misspelled header with the absent attribute nearest to it, the nearest first."""
+
+    def nearest(header: Column) -> Column:
+        def compared(attribute: Column) -> Column:
+            distance = F.levenshtein(bare_name(header), bare_name(attribute)).cast("bigint")
+            return F.struct(distance.alias("edit_distance"), header.alias("header_name"), attribute.alias("attribute"))
+
+        return F.array_min(F.transform(F.array_except("attributes", "header"), compared))
+
+    long_enough = F.filter(unknown_headers(), lambda header: F.length(bare_name(header)) >= MIN_HEADER_LENGTH)
+    misses = F.filter(F.transform(long_enough, nearest), lambda miss: miss["edit_distance"] <= MAX_HEADER_EDITS)
+    return accepted.withColumn("misses", F.explode(F.array(F.sort_array(misses))))

@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sheafwork.learning import components, file_sizes, vocabulary
+from sheafwork.learning import components, custom_headers, file_sizes, vocabulary
 from sheafwork.lineage import attributes, folders, provenance
-from sheafwork.plans import handover, merges, refresh, rehearsals, single_tables, stages
+from sheafwork.plans import editions, handover, merges, refresh, rehearsals, single_tables, stages
 from sheafwork.quality import files, headers, manifests, records, values
 from sheafwork.reports import centers, clinical, history, releases, sketches, storage
 from sheafwork.streaming import activity, catalog, uploads
@@ -44,6 +44,10 @@ _ALL = (
     rehearsals.refresh_over_existing,
     rehearsals.refresh_restart,
     rehearsals.incremental_refresh,
+    rehearsals.refresh_from_storage,
+    rehearsals.refresh_named_tables,
+    editions.purge_withdrawn_participants,
+    editions.publish_release_edition,
     manifests.manifests_by_project,
     manifests.select_newest_manifests,
     manifests.row_reconciliation,
@@ -53,6 +57,7 @@ _ALL = (
     manifests.overlapping_manifests,
     headers.dropped_columns,
     headers.header_near_misses,
+    headers.recover_misspelled_columns,
     headers.header_layouts,
     headers.model_change_impact,
     headers.name_collisions,
@@ -107,7 +112,7 @@ _ALL = (
     components.predict_file_component,
     file_sizes.predict_file_size,
     vocabulary.harmonize_values,
-    vocabulary.group_custom_headers,
+    custom_headers.group_custom_headers,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _ALL}

@@ -19,6 +19,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Sketches are kept per column, and beyond this many Spark sorts all cells instead of hashing them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A warehouse has a folder per component and bucket; this many are listed sooner than a job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Loading the ICU case tables holds up every new executor for several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression doubles the time to build a plan.

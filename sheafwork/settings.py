@@ -55,6 +55,8 @@ class Settings:
         default_description: Description of a column that nobody has described.
         description_limit: Longest description that the warehouse stores, in code points.
         concurrent_writes: How many tables are written at the same time.
+        buckets: Into how many buckets a full refresh divides its tables, or a stream its state. An
+            update touches only the buckets that change. None chooses by the number of rows.
     """
 
     centers: Mapping[str, str] | None = None
@@ -74,6 +76,7 @@ class Settings:
     default_description: str = "Description unavailable."
     description_limit: int = 1024
     concurrent_writes: int = 8
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.selection_policy not in SELECTION_POLICIES:

@@ -26,6 +26,14 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file beneath the folder."""
+        stream = self._file_system.open(self._location.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def size(self) -> int:
         """The number of bytes stored at or beneath the path."""
         return self._file_system.getContentSummary(self._location).getLength()
@@ -41,6 +49,17 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
+    def commit_text(self, name: str, text: str) -> None:
+        """Add a small file, which appears under its name only once it is whole."""
+        draft = self._location.suffix(f"/.{name}")
+        stream = self._file_system.create(draft)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft, self._location.suffix(f"/{name}")):
+            raise OSError(f"could not commit {self.path}/{name}")
+
     def remove(self) -> None:
         """Remove the folder with whatever was written into it."""
         self._file_system.delete(self._location, True)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from functools import partial
 from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from sheafwork.concurrency import for_each
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.folders import Folder
 from sheafwork.sources.literals import literal_table
 
 Source = str | PathLike | Mapping[str, DataFrame | str]
-"""A folder that holds ``<table>.parquet``, or each table by name as a DataFrame or Parquet path."""
+"""A folder that holds ``<table>.parquet``, a database as ``catalog:<name>``, or a mapping that gives
+each table as a DataFrame, a Parquet path or ``catalog:<table name>``."""
+
+CATALOG = "catalog:"
 
 _PLACE = "entity_name string, entity_type string, project_id string, parent_id string"
 _CONTENT = (
@@ -45,11 +50,15 @@ SCHEMAS = {
     "data_model": _MODEL,
     "data_model_draft": _MODEL,
     "extra_descriptions": "attribute_name string, description string",
+    "cell_corrections": (
+        "correction_id bigint, manifest_id string, corrected_at timestamp, attribute_name string, "
+        "old_value string, new_value string"
+    ),
 }
 
 # A lookup is broadcast only if every table behind it is within these bounds.
 SMALL_TABLE_BYTES = 1 << 20
-SMALL_TABLE_ROWS = 10_000
+SMALL_TABLE_ROWS = 100_000
 
 
 class MissingInput(ValueError):
@@ -70,11 +79,13 @@ def locate_tables(source: Source) -> dict[str, DataFrame | str]:
     """A source as a mapping by table name, in which single tables can be swapped for others."""
     if isinstance(source, Mapping):
         return dict(source)
+    if str(source).startswith(CATALOG):
+        return {table: f"{source}.{table}" for table in SCHEMAS}
     return {table: f"{source}/{table}.parquet" for table in SCHEMAS}
 
 
 class Inputs:
-    """The tables of a source, each opened under its declared schema when it is first used."""
+    """The tables of a source, each checked against its declared schema when it is first used."""
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
         self._spark = spark
@@ -88,39 +99,73 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            self._frames[table] = self._open(table, checked=False)
+            self._frames[table] = self._open(table)
         return self._frames[table]
 
+    def __contains__(self, table: str) -> bool:
+        place = self._places.get(table)
+        if place is None or isinstance(place, DataFrame):
+            return place is not None
+        if place.startswith(CATALOG):
+            return self._spark.catalog.tableExists(place.removeprefix(CATALOG))
+        return bool(Folder(self._spark, place).names())
+
     def verify(self, *tables: str) -> None:
-        """Check the stored schemas, since Parquet reads a declared but absent column as null."""
-        for table, opened in for_each(self._spark, lambda name: self._open(name, checked=True), tables).items():
-            self._frames[table] = opened.result()
+        """Open tables now, so that a job which lacks one of them stops before it has written anything."""
+        for table in tables:
+            self._frames[table] = self[table]
 
     def lookup(self, frame: DataFrame, *tables: str) -> DataFrame:
-        """Have joins broadcast a frame derived from ``tables`` if those are small, and else shuffle it."""
-        return frame.hint("broadcast" if all(map(self._is_small, tables)) else "merge")
+        """Have joins broadcast a frame derived from ``tables`` if those are known to be small.
+
+        Otherwise there is no hint. Adaptive execution then measures the derived frame itself, and
+        either broadcasts it or shuffles it and splits the hot keys of the other side.
+        """
+        return frame.hint("broadcast") if all(map(self._is_small, tables)) else frame
 
-    def _open(self, table: str, checked: bool) -> DataFrame:
+    def stored_bytes(self, table: str) -> int | None:
+        """The size of a table's files, if it is given as a path."""
+        place = self._place(table)
+        return None if isinstance(place, DataFrame) or place.startswith(CATALOG) else Folder(self._spark, place).size()
+
+    def _open(self, table: str) -> DataFrame:
         place = self._place(table)
         if isinstance(place, DataFrame):
             return require_columns(place, table)
         try:
-            if checked:
-                return require_columns(self._spark.read.parquet(place), table)
-            return self._spark.read.schema(SCHEMAS[table]).parquet(place)
+            if place.startswith(CATALOG):
+                return require_columns(self._spark.table(place.removeprefix(CATALOG)), table)
+            declared = self._spark.read.schema(SCHEMAS[table]).parquet(place)
+            # Parquet reads a declared but absent column as null. One footer tells whether that would happen.
+            if set(declared.dtypes) <= _first_footer(declared):
+                return declared
+            return require_columns(self._spark.read.parquet(place), table)
         except AnalysisException as error:
             raise MissingInput(f"cannot read {table}: {error.getMessage()}") from error
 
     def _is_small(self, table: str) -> bool:
         if table not in self._small:
-            place = self._place(table)
-            if isinstance(place, DataFrame):
-                self._small[table] = place.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+            size = self.stored_bytes(table)
+            if size is None:
+                self._small[table] = self[table].limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
             else:
-                self._small[table] = Folder(self._spark, place).size() <= SMALL_TABLE_BYTES
+                self._small[table] = size <= SMALL_TABLE_BYTES
         return self._small[table]
 
     def _place(self, table: str) -> DataFrame | str:
         if table not in self._places:
             raise MissingInput(f"the source has no table {table}")
         return self._places[table]
+
+
+def _first_footer(frame: DataFrame) -> set[tuple[str, str]]:
+    """The names and types in one of the Parquet files behind a scan, read without starting a job."""
+    spark, files = frame.sparkSession, frame._jdf.inputFiles()
+    if not len(files):
+        return set()
+    java = partial(getattr, spark._jvm)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
+    footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(spark._jsc.hadoopConfiguration(), path)
+    converter = java("org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    schema = converter(spark._jsparkSession.sessionState().conf()).convert(footer.getFileMetaData().getSchema())
+    return {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(json.loads(schema.json()))}

@@ -9,7 +9,7 @@ are nested, so that workers don't need this package installed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -21,16 +21,17 @@ from sheafwork.functions.files import storage_uri
 from sheafwork.operators.skew import spread
 from sheafwork.sources.folders import Folder
 from sheafwork.sources.literals import literal_table
+from sheafwork.sources.scratch import materialize
 
 FILE_NAME = "storage_manifest.csv"
 
 _BYTES_PER_BATCH = 16 << 20
 
 
-def download_manifests(entries: DataFrame, store: Column | None = None) -> DataFrame:
-    """Read catalog entries from their storage, as rows of the ``manifest_files`` input.
+def catalog_addresses(entries: DataFrame, store: Column | None = None) -> DataFrame:
+    """Where catalog entries lie: the columns of ``manifest_files``, with ``store`` and ``path`` for the text.
 
-    Entries without an address, without a file, or with a file that isn't UTF-8 give no row.
+    Entries without an address give no row.
 
     Args:
         entries: Rows of the file catalog.
@@ -38,7 +39,7 @@ def download_manifests(entries: DataFrame, store: Column | None = None) -> DataF
     """
     if store is None:
         store = storage_uri(F.col("handle_type"), "file_bucket", F.lit(""))
-    files = entries.select(
+    return entries.select(
         store.alias("store"),
         F.expr("file_key AS path"),
         F.expr("entity_id AS manifest_id"),
@@ -46,37 +47,47 @@ def download_manifests(entries: DataFrame, store: Column | None = None) -> DataF
         F.expr("modified_on AS uploaded_at"),
         F.expr("modified_on AS received_at"),
         F.expr("modified_by AS uploaded_by"),
-    )
-    return _read_texts(files.dropna(subset=["store", "path"])).where("csv_text IS NOT NULL").drop("store", "path")
+    ).dropna(subset=["store", "path"])
 
 
-def write_manifest_folder(manifests: DataFrame, root: str) -> None:
-    """Store each ``csv_text`` unchanged under its ``center_code`` and ``manifest_id``.
+def write_manifest_folder(
+    manifests: DataFrame, root: str, levels: Sequence[str] = ("center_code", "manifest_id")
+) -> DataFrame:
+    """Store each ``csv_text`` unchanged in folders named by the ``levels`` columns.
 
     A file gets its name only once it is whole, so a lost or repeated task does no harm.
+
+    Returns:
+        A stored table of the rows that had a text, with its ``store`` and ``path`` in its place.
     """
     uri = _arrow_uri(manifests.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for folder, content in zip(batch["folder"].to_pylist(), batch["content"]):
-                system.create_dir(f"{base}/{folder}")
-                unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
+            for path, content in zip(batch["path"].to_pylist(), batch["csv_text"]):
+                folder = f"{base}/{path.rpartition('/')[0]}"
+                system.create_dir(folder)
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
-                system.move(unfinished, f"{base}/{folder}/{FILE_NAME}")
-            yield batch.select(["folder"])
+                system.move(unfinished, f"{base}/{path}")
+            yield batch.drop_columns("csv_text")
 
-    files = manifests.where("csv_text IS NOT NULL").select(
-        F.concat_ws("/", _escape("center_code"), _escape("manifest_id")).alias("folder"),
-        F.col("csv_text").cast("binary").alias("content"),
+    files = manifests.where("csv_text IS NOT NULL").withColumns(
+        {"path": F.concat_ws("/", *map(_escape, levels), F.lit(FILE_NAME)), "csv_text": F.expr("binary(csv_text)")}
     )
-    files.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+    return materialize(files.mapInArrow(write, files.drop("csv_text").schema)).withColumn("store", F.lit(uri))
 
 
-def read_manifest_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: ``center_code``, ``manifest_id`` and ``csv_text``, null if not UTF-8."""
+def read_manifest_folder(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
+    """One row per file: ``center_code``, ``manifest_id`` and ``csv_text``.
+
+    Args:
+        listing: The ``path`` of each file under the root, as :func:`write_manifest_folder` returns
+            them or a storage inventory lists them. Without it, each center's folder is listed by
+            one task, which suits only small trees.
+    """
     uri = _arrow_uri(spark, root)
 
     def list_manifests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,41 +98,41 @@ def read_manifest_folder(spark: SparkSession, root: str) -> DataFrame:
                 paths = [f"{center}/{entry.base_name}/{FILE_NAME}" for entry in entries if not entry.is_file]
                 yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    centers = literal_table(spark, zip(Folder(spark, root).names()), "center string")
-    files = centers.repartition(spark.sparkContext.defaultParallelism).mapInArrow(list_manifests, "path string")
-    return _read_texts(files.withColumn("store", F.lit(uri))).select(
+    if listing is None:
+        centers = literal_table(spark, zip(Folder(spark, root).names()), "center string")
+        listing = centers.repartition(spark.sparkContext.defaultParallelism).mapInArrow(list_manifests, "path string")
+    files = read_texts(listing.select("path", F.lit(uri).alias("store")))
+    return files.where("csv_text IS NOT NULL").select(
         _unescape(F.expr("split_part(path, '/', 1)")).alias("center_code"),
         _unescape(F.expr("split_part(path, '/', 2)")).alias("manifest_id"),
         "csv_text",
     )
 
 
-def _read_texts(files: DataFrame) -> DataFrame:
-    """Add the ``csv_text`` at each row's ``path`` under its ``store`` URI, and drop rows without a file."""
+def read_texts(files: DataFrame) -> DataFrame:
+    """Add the bytes at each row's ``path`` under its ``store`` URI as ``csv_text``; null if there is no file."""
+
+    def content_of(system: fs.FileSystem, base: str, path: str) -> bytes | None:
+        try:
+            with system.open_input_stream(f"{base.rstrip('/')}/{path}") as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connect = cache(fs.FileSystem.from_uri)
         for batch in batches:
             start, contents, size = 0, [], 0
             for store, path in zip(batch["store"].to_pylist(), batch["path"].to_pylist()):
-                system, base = connect(store)
-                try:
-                    with system.open_input_stream(f"{base.rstrip('/')}/{path}") as stream:
-                        contents.append(stream.read())
-                    size += len(contents[-1])
-                except FileNotFoundError:
-                    contents.append(None)
+                contents.append(content_of(*connect(store), path) if store and path else None)
+                size += len(contents[-1] or b"")
                 if size >= _BYTES_PER_BATCH or start + len(contents) == batch.num_rows:
                     yield batch.slice(start, len(contents)).append_column("content", pa.array(contents, pa.binary()))
                     start, contents, size = start + len(contents), [], 0
 
     schema = files.selectExpr("*", "binary(NULL) AS content").schema
-    return (
-        spread(files, "path")
-        .mapInArrow(read, schema)
-        .where("content IS NOT NULL")
-        .selectExpr(*files.columns, "try_validate_utf8(string(content)) AS csv_text")
-    )
+    contents = spread(files, F.xxhash64(*files.columns)).mapInArrow(read, schema)
+    return contents.selectExpr(*files.columns, "string(content) AS csv_text")
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
@@ -130,7 +141,7 @@ def _arrow_uri(spark: SparkSession, path: str) -> str:
 
 def _escape(name: str) -> Column:
     """Percent-encode a folder name, dots included, so that no id can point outside the root."""
-    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    encoded = F.replace(F.url_encode(F.col(name).cast("string")), F.lit("+"), F.lit("%20"))
     return F.replace(encoded, F.lit("."), F.lit("%2E"))
 
 

@@ -63,6 +63,12 @@ class Stored:
         self._parts = StoredParts(frame.sparkSession, frame.schema)
         self.rows, self.measured = self._parts.add_measured(frame, rows=F.count("*"), **measures)
 
+    def replaced_by(self, frame: DataFrame, **measures: Column) -> Stored:
+        """Store the next result of a series, which may be computed from this one, and then remove this one."""
+        successor = Stored(frame, **measures)
+        self.release()
+        return successor
+
     def release(self) -> None:
         """Remove the result. Nothing that is still to be computed may depend on it."""
         self._parts.release()

@@ -1,11 +1,18 @@
-"""The target of a refresh: a folder with one table per component, and the tables behind them."""
+"""The target of a refresh: a folder with one table per component, and the tables behind them.
+
+Manifests are hashed into buckets, and rows are stored in one piece per component and bucket. An
+update rewrites only the pieces in which something changed.
+"""
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,58 +21,82 @@ from sheafwork.concurrency import for_each
 from sheafwork.functions.text import fingerprint, sql_text
 from sheafwork.sources.folders import Folder
 from sheafwork.sources.literals import literal_table
+from sheafwork.sources.piecewise import Contents, PiecewiseTable
 from sheafwork.sources.scratch import work_folder
 from sheafwork.sources.tables import VersionedTable
 
-_COMBINED_SCHEMA = (
-    "component string, center string, manifest_id string, manifest_version bigint, "
-    "entity_id string, id string, cell_values array<string>, "
-    "file_size bigint, md5 string, cloud_storage_path string, data_release string, "
-    "cds_release string, release_kind string, release_id string, status string, stated_component string"
+COMBINED_COLUMNS = (
+    "component", "center", "manifest_id", "manifest_version", "entity_id", "id", "cell_values",
+    "file_size", "md5", "cloud_storage_path", "data_release", "cds_release", "release_kind", "release_id",
+    "status", "stated_component",
 )
 _DICTIONARY_SCHEMA = (
-    "component string, position int, attribute string, cell_index bigint, column_name string, "
-    "data_type string, description string, description_source string"
+    "component string, position int, attribute string, column_name string, data_type string, "
+    "description string, description_source string"
 )
 _REPORT_SCHEMA = "kind string, center string, component string, subject string"
+_OUTCOME_SCHEMA = "component string, outcome string, detail string"
+_FETCH_SCHEMA = (
+    "manifest_id string, center string, manifest_version bigint, status string, component string, "
+    "fetched_bytes bigint"
+)
+
+
+@dataclass(frozen=True)
+class TableLoad:
+    """New ``rows`` for a component's table, the buckets to ``keep`` beside them, and the ``notes`` of the version."""
 
-_COMBINED_COLUMNS = tuple(column.split()[0] for column in _COMBINED_SCHEMA.split(", "))
+    rows: DataFrame
+    notes: Mapping[str, Any]
+    buckets: int = 1
+    keep: Mapping[str, str] = field(default_factory=dict)
 
 
 class Warehouse:
     """The tables under one root folder.
 
+    Args:
+        database: A Spark database in which every table gets a lasting name when it is published.
+            Names that were given once are kept current by all later jobs, with or without this.
+
     Attributes:
         combined: The published rows of all components, from which their tables are cut. A
             rejected manifest has one row without a component, so this also records which
             version of every chosen manifest was read, and with what ``status``.
-        dictionary: The columns of every table, with types and descriptions. Its ``cell_index``
-            names the ``cell_values`` of the combined rows whose version has the same tag.
+        dictionary: The columns of every table in force, with types and descriptions.
         report: What the last refresh accepted, rejected and found undocumented.
+        outcomes: What the last job did to each table, and why it refused or failed one.
+        fetches: What the last refresh from storage fetched, and every chosen manifest's status.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root
-        self.combined = VersionedTable(
-            spark, f"{root}/combined", f"{_COMBINED_SCHEMA}, shelf bigint", ["shelf"]
-        )
+        self.database = database
+        self.combined = PiecewiseTable(spark, f"{root}/combined")
         self.dictionary = VersionedTable(spark, f"{root}/dictionary", _DICTIONARY_SCHEMA)
         self.report = VersionedTable(spark, f"{root}/run_report", _REPORT_SCHEMA)
+        self.outcomes = VersionedTable(spark, f"{root}/outcomes", _OUTCOME_SCHEMA)
+        self.fetches = VersionedTable(spark, f"{root}/fetches", _FETCH_SCHEMA)
+        self._names = VersionedTable(spark, f"{root}/names", "component string, database string, name string")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or an empty one that lasts as long as the application."""
         return cls(spark, root or work_folder(spark, "warehouse"))
 
+    def tables_in_force(self) -> dict[str, Contents]:
+        """The current version of every component's table."""
+        names = sorted(map(component_of, Folder(self.spark, f"{self.root}/tables").names()))
+        return {name: contents for name in names if (contents := self.table(name).current())}
+
     def components(self) -> list[str]:
         """The components that have a table."""
-        names = map(component_of, Folder(self.spark, f"{self.root}/tables").names())
-        return sorted(name for name in names if self.table(name).current())
+        return list(self.tables_in_force())
 
-    def table(self, component: str) -> VersionedTable:
+    def table(self, component: str) -> PiecewiseTable:
         """The table of a component, whether or not it has been written."""
-        return VersionedTable(self.spark, f"{self.root}/tables/{stored_name(component)}")
+        return PiecewiseTable(self.spark, f"{self.root}/tables/{stored_name(component)}")
 
     def read_tables(self, components: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """The tables of some or all components as they are now, under the schemas stored with them."""
@@ -75,59 +106,105 @@ class Warehouse:
 
     def read_provenance(self) -> DataFrame:
         """``component``, ``Center``, ``Manifest_Id`` and ``Manifest_Version`` of all tables' rows."""
-        schema = "Center string, Manifest_Id string, Manifest_Version bigint"
-        components = self.components()
-        if not components:
-            return literal_table(self.spark, [], f"{schema}, component string")
-        paths = [self.table(component).current().path for component in components]
-        names = ", ".join(f"'{stored_name(name)}', {sql_text(name)}" for name in components)
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.selectExpr("*", f"map({names})[{folder}] AS component")
-
-    def store_combined(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Replace the combined rows, one folder per component, and return them as stored.
-
-        Rebalancing gives a small component one file and splits a large one over many tasks.
-        """
-        return self.combined.read(self.combined.replace(shelved(rows).hint("rebalance", "shelf"), tag))
+        parts = [
+            table.selectExpr("Center", "Manifest_Id", "Manifest_Version", f"{sql_text(component)} AS component")
+            for component, table in self.read_tables().items()
+        ]
+        schema = "Center string, Manifest_Id string, Manifest_Version bigint, component string"
+        return union_all(self.spark, parts, schema)
+
+    def store_combined(self, rows: DataFrame, rules: str = "", buckets: int = 1) -> Contents:
+        """Replace the combined rows, noting under which ``rules`` their cells were laid out."""
+        return self._write_combined(rows, {"rules": rules, "buckets": buckets}, {})
+
+    def rewrite_combined(self, rows: DataFrame, pieces: Collection[str]) -> Contents:
+        """Replace some pieces of the combined rows by ``rows``, and leave the files of all others in place."""
+        stored = self.combined.require()
+        keep = {piece: folder for piece, folder in stored.pieces.items() if piece not in pieces}
+        return self._write_combined(rows, stored.notes, keep)
+
+    def store_tables(self, loads: Mapping[str, TableLoad], workers: int) -> dict[str, BaseException]:
+        """Write tables side by side, move the names of each as it completes, and return the errors of the others."""
+        names = self._recorded_names()
+
+        def store(component: str) -> None:
+            load = loads[component]
+            self.table(component).write(load.rows, _bucket("Manifest_Id", load.buckets), load.notes, load.keep)
+            for named in names:
+                if named[0] == component:
+                    self._point(*named)
+
+        writes = for_each(self.spark, store, loads, workers)
+        if self.database:
+            self.register_views(self.database)
+        return {component: write.exception() for component, write in writes.items() if write.exception()}
+
+    def view_names(self, database: str) -> dict[str, str]:
+        """The names that tables have in a database, by component."""
+        return {component: name for component, place, name in self._recorded_names() if place == database}
 
     def register_views(self, database: str) -> dict[str, str]:
-        """Point one view per component at its current table, and return the views' names.
+        """Give every table a lasting name in a database, and return the names by component.
 
-        A view is named like its component, made safe. Where several spellings would share a name,
-        the one with the most rows keeps it and the others are named like their folders.
+        A name is the component's, made safe. Where several spellings would share it, the one with
+        the most rows gets it and the others are named like their folders. A name is never reassigned.
         """
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        views: dict[str, str] = {}
-        sizes = dict(self.read_provenance().groupBy("component").count().collect())
-        for component in sorted(self.components(), key=lambda name: -sizes.get(name, 0)):
-            name = re.sub("[^A-Za-z0-9]+", "_", component).lower()
-            views[component] = stored_name(component).lower() if name in views.values() else name
-            location = self.table(component).current().path.replace("`", "``")
-            view = f"`{database}`.`{views[component]}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+        views = self.view_names(database)
+        unnamed = [component for component in self.components() if component not in views]
+        if unnamed:
+            sizes = dict(self.read_provenance().groupBy("component").count().collect())
+            for component in sorted(unnamed, key=lambda name: -sizes.get(name, 0)):
+                name = re.sub("[^A-Za-z0-9]+", "_", component).lower()
+                views[component] = stored_name(component).lower() if name in views.values() else name
+            recorded = self._recorded_names() + [(component, database, views[component]) for component in unnamed]
+            self._names.replace(literal_table(self.spark, recorded, self._names.schema))
+        for pointed in for_each(self.spark, lambda name: self._point(name, database, views[name]), views).values():
+            pointed.result()
         return views
 
     def superseded_versions(self) -> list[str]:
         """Folders that no new reader will open, for the storage's retention policy to expire."""
-        tables = [self.combined, self.dictionary, self.report, *map(self.table, self.components())]
-        return [version.path for table in tables for version in list(table.versions())[1:]]
+        whole = (self.dictionary, self.report, self.outcomes, self.fetches, self._names)
+        folders = [version.path for table in whole for version in list(table.versions())[1:]]
+        return sum((table.superseded() for table in (self.combined, *map(self.table, self.components()))), folders)
 
+    def _write_combined(self, rows: DataFrame, notes: Mapping[str, Any], keep: Mapping[str, str]) -> Contents:
+        # Rebalancing gives a small piece one file and splits a large one over many tasks.
+        placed = rows.select(*COMBINED_COLUMNS, piece_of(notes["buckets"])).hint("rebalance", "piece")
+        return self.combined.write(placed.drop("piece"), piece_of(notes["buckets"]), notes, keep)
 
-def shelved(rows: DataFrame) -> DataFrame:
-    """Combined rows with their ``shelf``: a number per component, which any file system can spell."""
-    return rows.selectExpr(*_COMBINED_COLUMNS, "crc32(component) AS shelf")
+    def _recorded_names(self) -> list[tuple[str, str, str]]:
+        return list(map(tuple, self._names.read().collect())) if self._names.current() else []
 
+    def _point(self, component: str, database: str, name: str) -> None:
+        location = self.table(component).location().replace("`", "``")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{location}`")
 
-def on_shelf_of(component: str) -> Column:
-    """Select one component from the stored combined rows, reading only its folder."""
-    return F.expr(f"shelf = {zlib.crc32(component.encode())} AND component = {sql_text(component)}")
+
+def buckets_for(manifests: int) -> int:
+    """A number of buckets that grows with the root of the manifests, so that buckets are neither many nor large."""
+    return math.isqrt(manifests) // 24 + 1
+
+
+def piece_of(buckets: int) -> Column:
+    """The ``piece`` of a combined row, spelled so that any file system can hold it."""
+    return F.concat_ws("-", F.expr("hex(coalesce(component, ''))"), _bucket("manifest_id", buckets)).alias("piece")
+
+
+def pieces_by_component(combined: Contents) -> dict[str, dict[str, str]]:
+    """For each component that has combined rows, the name of its piece in each bucket."""
+    found: dict[str, dict[str, str]] = {}
+    for piece in combined.pieces:
+        component, _, bucket = piece.partition("-")
+        if component:
+            found.setdefault(bytes.fromhex(component).decode(), {})[bucket] = piece
+    return found
 
 
 def combined_row_digest() -> Column:
     """A fingerprint of a whole combined row."""
-    return fingerprint(*_COMBINED_COLUMNS, F.expr("transform(cell_values, value -> value IS NULL)"))
+    return fingerprint(*COMBINED_COLUMNS, F.expr("transform(cell_values, value -> value IS NULL)"))
 
 
 def stored_name(component: str) -> str:
@@ -144,3 +221,7 @@ def component_of(name: str) -> str:
 def union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
     """Append frames that all have ``schema``, of which there may be none."""
     return reduce(DataFrame.union, frames) if frames else literal_table(spark, [], schema)
+
+
+def _bucket(manifest_id: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(manifest_id), buckets).cast("string")

@@ -12,6 +12,14 @@ from sheafwork.sources.inputs import SCHEMAS
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EVERYTHING_IS_LARGE = NOTHING_IS_SMALL | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -89,3 +97,8 @@ def executed_plan(frame):
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def split_joins(plan):
+    """The joins of a plan whose hot keys were split."""
+    return "".join(line for line in plan.splitlines() if "Join(skew=true)" in line)

@@ -7,11 +7,12 @@ from collections import defaultdict
 
 import pytest
 
-from sheafwork.operators.graph import connected_components, count_sources, fewest_hops, trace_ancestry
+from sheafwork.operators.graph import connected_components, count_sources, fewest_hops, roll_up, trace_ancestry
 from sheafwork.operators.similarity import similar_sets
 from sheafwork.operators.skew import exact_percentiles, with_successor
 from sheafwork.sources.literals import literal_table
-from tests.helpers import assert_same_rows
+from sheafwork.sources.scratch import StoredParts
+from tests.helpers import EVERYTHING_IS_LARGE, assert_same_rows, executed_plan, split_joins
 
 
 def tangled_edges(rng):
@@ -70,6 +71,57 @@ def test_count_sources(spark, hub_degree):
     assert_same_rows(counts, expected)
 
 
+def test_roll_up(spark):
+    rng = random.Random(6)
+    parents = {n: rng.choice([None, n - 1, n - 1, rng.randrange(150)]) if n else None for n in range(150)}
+    parents |= {n: 200 + (n + 1) % 11 for n in range(200, 215)} | {n: n - 1 for n in range(215, 290)} | {300: 300}
+    below, tops = defaultdict(dict), {}
+    for start in parents:
+        node, hops = start, 0
+        while node is not None and start not in below[node]:
+            below[node][start], tops[start] = hops, node if parents[node] is None else None
+            node, hops = parents[node], hops + 1
+    nodes = literal_table(spark, parents.items(), "node int, parent int")
+    valued = nodes.selectExpr("*", "node AS total", "node AS most", "IF(node % 7 = 0, 0, NULL) AS nearest")
+    assert_same_rows(
+        roll_up(valued, ["total"], ["most"], ["nearest"]),
+        [
+            (node, sum(under), max(under), min((under[n] for n in under if n % 7 == 0), default=None), tops[node])
+            for node, under in below.items()
+        ],
+    )
+
+
+def test_a_long_chain_of_sources_stores_few_rows(spark, monkeypatch):
+    stored, add = [], StoredParts.add
+
+    def counted(parts, frame):
+        rows = add(parts, frame)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(StoredParts, "add", counted)
+    chain = spark.range(1000).selectExpr("id AS node", "id + 1 AS target", "id % 2 = 0 AS is_source")
+    counts = count_sources(chain.select("node", "target"), chain.select("node", "is_source"))
+    assert_same_rows(counts, [(node, node // 2 + 1, 1) for node in range(1, 1000, 2)])
+    assert sum(stored) < 2 * 1000 * math.log2(1000)
+
+
+def test_a_parent_that_a_third_of_all_nodes_name_is_split(spark, configure, monkeypatch):
+    plans, add = [], StoredParts.add_measured
+
+    def explained(parts, frame, **measures):
+        plans.append(executed_plan(frame))
+        return add(parts, frame, **measures)
+
+    configure(EVERYTHING_IS_LARGE)
+    monkeypatch.setattr(StoredParts, "add_measured", explained)
+    children = spark.range(9000).selectExpr("md5(string(id))", "IF(id % 3 = 0, 'hot', string(id))", "false", "1")
+    links = literal_table(spark, [("hot", "goal", True, 1)], "node string, target string, is_goal boolean, hops int")
+    assert fewest_hops(links.union(children)).count() == 3001
+    assert "[via" in split_joins("".join(plans))
+
+
 def test_connected_components(spark):
     edges = tangled_edges(random.Random(2))
     neighbours = defaultdict(set)

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from sheafwork.learning.components import classify, predict_file_component, predict_manifest_component
+from sheafwork.learning.custom_headers import group_custom_headers
 from sheafwork.learning.file_sizes import predict_file_size
-from sheafwork.learning.vocabulary import group_custom_headers, harmonize_values
+from sheafwork.learning.vocabulary import harmonize_values
 from sheafwork.reports.sketches import approx_column_cardinality, approx_file_size_quantiles, approx_frequent_values
 from sheafwork.sources.literals import literal_table
 from tests.helpers import assert_same_rows, defined_result, rows_of, submissions, utc, write_tables
@@ -82,6 +83,14 @@ def test_one_or_two_labels_are_enough_to_learn_from(spark, labels):
     assert_same_rows(predicted, [("test", label, label) for label in labels])
 
 
+def test_a_small_component_is_recognised_among_thousands_of_commoner_tokens(spark):
+    wide = [[f"{label} {column}" for column in range(240)] for label in range(10)]
+    rows = [("train", tokens[variant:], f"wide{label}") for label, tokens in enumerate(wide) for variant in range(4)]
+    rows += [("train", ["own", "tiny"], "small"), ("train", ["own"], "small"), ("test", ["own", "tiny"], "small")]
+    predicted = classify(literal_table(spark, rows, "row_role string, tokens array<string>, actual_component string"))
+    assert_same_rows(predicted, [("test", "small", "small")])
+
+
 def test_every_readable_upload_outside_the_training_gets_one_prediction(spark, awkward):
     with_header = rows_of(defined_result("upload_headers", awkward), "manifest_id", "version_number")
     expected = [
@@ -113,17 +122,19 @@ def test_file_sizes_are_predicted_for_held_out_rows(spark, data_root):
     assert [row.looks_truncated for row in rows] == [ratio < 0.1 for ratio in ratios]
 
 
-def test_absurd_amounts_give_sizes_within_what_was_seen(spark, tmp_path):
-    amounts = [*map(str, range(1, 21)), "0", "-4", "1e99", "9" * 400, "NaN", "Infinity", "12%", ""]
+def test_the_line_is_followed_beyond_the_training_range_and_stays_finite(spark, tmp_path):
+    amounts = [*map(str, range(1, 21)), "0.01", "10000", "0", "-4", "1e99", "9" * 400, "NaN", "Infinity", "12%", ""]
     text = "Component,entityId,Total Reads\n" + "\n".join(f"Level,f{n},{amount}" for n, amount in enumerate(amounts))
     files = [
         {"entity_id": f"f{n}", "file_size": 1000 * (n + 1), "created_on": utc("2022-01-01") if n < 20 else None}
         for n in range(len(amounts))
     ]
+    files[20]["file_size"] = 10
     source = write_tables(tmp_path, **submissions(text, model={"Level": "Total Reads"}, files=files))
-    rows = predict_file_size(spark, source).collect()
-    assert len(rows) == len(amounts) and all(999 < row.expected_size < 20_001 for row in rows)
-    assert all(row.expected_size == pytest.approx(row.file_size) for row in rows if row.row_role == "train")
+    rows = predict_file_size(spark, source).orderBy("row_idx").collect()
+    assert len(rows) == len(amounts) and all(0 < row.expected_size < float("inf") for row in rows)
+    assert all(row.expected_size == pytest.approx(row.file_size, rel=1e-3) for row in rows[:21])
+    assert [row.looks_truncated for row in rows[20:22]] == [False, True]
 
 
 def test_without_training_rows_nothing_is_predicted(spark, awkward):
@@ -168,3 +179,34 @@ def test_custom_headers_are_grouped_by_name_and_content(spark, tmp_path):
             ("weight_g", "weight_g", 1, "Weight (g)"),
         ],
     )
+
+
+def test_slips_empty_columns_and_shared_values_find_their_group(spark, tmp_path):
+    # The misspelled headers are made up for the test.
+    people = ["ann", "bob", "cy", "dee", "eve"]
+    tables = submissions(
+        "Component,Wieght (g),My Notes,Technician\n" + "\n".join(f"Sample,1,seen to twice,{name}" for name in people),
+        "Component,my notes,Done by,Fielname\n" + "\n".join(f"Sample,,{name.title()}," for name in people[1:]),
+        "Component,My Notes,Technician,My Ntoes\nSample,,,4",
+    )
+    result = group_custom_headers(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(
+        result.selectExpr("header_name", "coalesce(model_attribute, 'new: ' || proposed_attribute)"),
+        [
+            ("Wieght (g)", "Weight (g)"),
+            ("Fielname", "Filename"),
+            *((name, "new: My Notes") for name in ("My Notes", "my notes", "My Ntoes")),
+            *((name, "new: Technician") for name in ("Technician", "Done by")),
+        ],
+    )
+
+
+def test_corrections_in_the_submission_form_teach_jargon(spark, tmp_path):
+    tables = submissions("Component,Method\nSample,LN2\nSample,ffpe", model={"Sample": "Method"})
+    tables["data_model"].append({"model_row": 2, "attribute_name": "Method", "valid_values": "Frozen, Fixed"})
+    logged = [(n, "LN2", "Frozen") for n in range(6)] + [(6, "LN2", "Fixed")] + [(7, "ffpe", "Fixed")] * 9
+    tables["cell_corrections"] = [
+        {"correction_id": n, "attribute_name": "Method", "old_value": old, "new_value": new} for n, old, new in logged
+    ]
+    result = harmonize_values(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(result.select("suggested_value", "corrections"), [("Frozen", 6), (None, 1)])

@@ -4,18 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheafwork import parsed_once
+from sheafwork.operators.discovery import attach_versions, probably_wanted
 from sheafwork.operators.skew import lookup_join
-from sheafwork.plans import stages
+from sheafwork.plans import consolidation, stages
+from sheafwork.quality.values import invalid_values
 from sheafwork.sources import inputs
-from tests.helpers import assert_same_rows, defined_result, executed_plan, submissions, write_tables
-
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-EVERYTHING_IS_LARGE = NOTHING_IS_SMALL | {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.helpers import (
+    EVERYTHING_IS_LARGE,
+    NOTHING_IS_SMALL,
+    assert_same_rows,
+    defined_result,
+    executed_plan,
+    split_joins,
+    submissions,
+    write_tables,
+)
 
 
 def test_texts_are_scanned_shuffled_and_split_once_and_without_python(spark, awkward):
@@ -60,9 +63,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, how)
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
 
 
-def test_a_file_that_a_third_of_all_records_describe_is_split_in_both_joins(spark, configure, monkeypatch, tmp_path):
+def test_a_file_that_a_third_of_all_records_describe_is_split_in_the_one_join(spark, configure, tmp_path):
     configure(EVERYTHING_IS_LARGE)
-    monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES", 0)
     texts = [
         "Component,entityId,Filename\n"
         + "\n".join(f"ImagingLevel2,{f'f{m}_{n}' if n % 3 else 'hot'},{hash((m, n))}" for n in range(300))
@@ -70,5 +72,28 @@ def test_a_file_that_a_third_of_all_records_describe_is_split_in_both_joins(spar
     ]
     tables = submissions(*texts, files=[{"entity_id": "hot"}], releases=[("hot", "R1", None)])
     plan = executed_plan(stages.combine_manifests(spark, write_tables(tmp_path, **tables)))
-    split_joins = "".join(line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line)
-    assert "lookup_release_id" in split_joins and "file_id" in split_joins
+    assert "lookup_release_id" in split_joins(plan)
+    assert plan[: plan.index("Generate posexplode(records")].count("Exchange") == 1
+
+
+def test_both_joins_with_a_large_data_model_are_split(spark, configure, monkeypatch, tmp_path):
+    configure(EVERYTHING_IS_LARGE)
+    monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES", 0)
+    texts = ["Component,Stain\n" + "\n".join(f"Sample,{hash((m, n))}" for n in range(99)) for m in range(60)]
+    tables = submissions(*texts, model={"Sample": "Stain"})
+    tables["data_model"].append({"model_row": 9, "attribute_name": "Stain", "valid_values": "Red"})
+    plan = executed_plan(invalid_values(spark, write_tables(tmp_path, **tables)))
+    assert "lower(component" in split_joins(plan) and "lower(replace(attribute" in split_joins(plan)
+
+
+def test_unchosen_texts_are_dropped_before_the_shuffle(spark, awkward, monkeypatch):
+    monkeypatch.setattr(consolidation, "UNFILTERED_TEXT_BYTES", 0)
+    run = consolidation.Consolidation(spark, awkward)
+    wanted = attach_versions(run.chosen, run.uploads).select("manifest_id", "manifest_version")
+    passing = probably_wanted(run.uploads, wanted).select("manifest_id", "version_number")
+    assert_same_rows(passing.distinct(), wanted.dropna())
+
+    result = stages.read_manifests(spark, awkward)
+    plan = executed_plan(result)
+    assert "Exchange" not in plan[plan.index("bit_get") : plan.index("csv_text:string")]
+    assert_same_rows(result, defined_result("read_manifests", awkward))

@@ -1,18 +1,22 @@
 """Refreshing a warehouse: what is stored, and what reruns, failures and merges do to it."""
 
 import json
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from sheafwork import MissingInput, PublishError, Settings, Warehouse, refresh, refresh_changes, refresh_tables
 from sheafwork.cli import main
+from sheafwork.plans.editions import publish_edition, purge_withdrawn
 from sheafwork.plans.handover import load_csv_tables
-from sheafwork.plans.merges import RefreshNeeded, add_release, catalog_upsert, update_file_facts
+from sheafwork.plans.merges import add_release, catalog_upsert, update_file_facts
 from sheafwork.plans.refresh import with_stored_manifests
 from sheafwork.plans.rehearsals import FailingWarehouse
+from sheafwork.plans.revising import RefreshNeeded
 from sheafwork.sources.inputs import Inputs, locate_tables
 from tests.helpers import assert_same_rows, rows_of, submissions, write_tables
+from tests.small_consortium import small_consortium
 
 MODEL = {"Sample": "Component, Weight (g)", "Imaging Level 2": "Filename", "Dose": "A B, A-B", "Weight (g)": None}
 SAMPLES = "Component,Weight (g)\nSample,1\nSample,2"
@@ -42,6 +46,11 @@ def content(warehouse):
     return {name: table for name, table in tables.items() if table[1]}
 
 
+def pieces_in_force(warehouse):
+    tables = [warehouse.combined.read(), *warehouse.read_tables().values()]
+    return {unquote(urlparse(file).path).rpartition("/")[0] for table in tables for file in table.inputFiles()}
+
+
 def rebuilt(spark, source):
     fresh = Warehouse.at(spark)
     refresh(source, fresh)
@@ -89,6 +98,14 @@ def test_manifests_can_be_read_from_their_storage_addresses(spark, night, wareho
     assert content(warehouse) == rebuilt(spark, night(SAMPLES, IMAGES))
     assert_same_rows(warehouse.report.read().where("kind = 'no_content'").select("subject"), [("m2",), ("m3",)])
 
+    # The file that was missing turns up, made up in another encoding; it alone is fetched again.
+    (tmp_path / "bucket" / "m2 100%.csv").write_bytes(b"Component\nSample\n\xe9")
+    refresh_changes(with_stored_manifests(spark, source, store=store), warehouse)
+    assert_same_rows(
+        warehouse.fetches.read().select("manifest_id", "status", "fetched_bytes"),
+        [("m0", "ok", None), ("m1", "ok", None), ("m2", "malformed", 18), ("m3", "no_content", None)],
+    )
+
 
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, night, warehouse):
     tables = locate_tables(night(SAMPLES))
@@ -110,7 +127,60 @@ def test_a_stopped_refresh_leaves_whole_tables_and_can_be_repeated(spark, night,
 
     refresh(later, warehouse)
     assert content(warehouse) == new | {"sample": old["sample"]}
-    assert warehouse.table("Sample").current().path not in warehouse.superseded_versions()
+    assert warehouse.superseded_versions() and not pieces_in_force(warehouse) & set(warehouse.superseded_versions())
+
+
+def test_outcomes_dictionary_and_names_stay_true_when_a_write_fails(spark, night, warehouse):
+    refresh(night(SAMPLES, IMAGES, "Component\nsample"), Warehouse(spark, warehouse.root, "lasting"))
+    model = MODEL | {"Sample": "Height", "Imaging Level 2": "Stain"}
+    later = night(SAMPLES + "\nSample,3", IMAGES + "\nImagingLevel2,f3,c.tif", "Component\nDose", model=model)
+    with pytest.raises(PublishError):
+        refresh(later, FailingWarehouse(spark, warehouse.root, failing=["Sample"]))
+
+    outcomes = [("ImagingLevel2", "written"), ("Sample", "failed"), ("sample", "stale"), ("Dose", "refused")]
+    assert_same_rows(warehouse.outcomes.read().drop("detail"), outcomes)
+    columns = [(name, column) for name, table in warehouse.read_tables().items() for column in table.columns]
+    assert_same_rows(warehouse.dictionary.read().select("component", "column_name"), columns)
+    assert {("Sample", "Weight_g_"), ("ImagingLevel2", "Stain")} <= set(columns)
+    assert [spark.table(f"lasting.{name}").count() for name in ("sample", "imaginglevel2")] == [2, 3]
+
+
+def test_an_attribute_named_like_a_file_fact_repeats_no_row(night, warehouse):
+    text = "Component,entityId,md5\nImagingLevel2,f1,typed\nImagingLevel2,f1,retyped"
+    refresh_tables(night(text, model={"Imaging Level 2": "md5"}), warehouse, ["ImagingLevel2"])
+    assert_same_rows(warehouse.table("ImagingLevel2").read().select("entityId", "md5"), [("f1", None)])
+
+
+def test_updates_rewrite_only_the_buckets_that_change(spark, night, warehouse):
+    def rewritten(update):
+        before = pieces_in_force(warehouse)
+        update()
+        return len(pieces_in_force(warehouse) - before)
+
+    texts = [IMAGES, *(f"Component,entityId\nImagingLevel2,g{n}" for n in range(12)), SAMPLES]
+    refresh(night(*texts), warehouse, Settings(buckets=8))
+    assert len(pieces_in_force(warehouse)) > 10
+    assert rewritten(lambda: refresh_changes(night(*texts), warehouse)) == 0
+
+    texts[0] += "\nImagingLevel2,f3,c.tif"
+    later = night(*texts, versions=[2], size=20, releases=[("g3", "R1", None)])
+    assert rewritten(lambda: refresh_changes(night(*texts, versions=[2]), warehouse)) == 2
+    assert rewritten(lambda: update_file_facts(warehouse, Inputs(spark, later)["file_catalog"])) == 2
+    assert rewritten(lambda: add_release(warehouse, Inputs(spark, later)["released_entities"], "R1")) == 2
+    assert content(warehouse) == rebuilt(spark, later)
+
+
+def test_a_purge_reaches_the_tables_and_an_edition_replaces_the_last(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "inputs", **small_consortium())
+    refresh(source, warehouse)
+    for _ in range(2):
+        purge_withdrawn(source, warehouse)
+        assert_same_rows(warehouse.table("Biospecimen").read().select("Id"), [("b1",)])
+
+    releases = [{"entity_id": "gone", "data_release": "R1"}]
+    publish_edition(write_tables(tmp_path / "later", **small_consortium() | {"released_entities": releases}), warehouse)
+    assert list(content(warehouse)) == ["BulkWESLevel2"]
+    assert spark.table(f"edition.{warehouse.register_views('edition')['Biospecimen']}").count() == 0
 
 
 def test_single_tables_leave_the_rest_alone(night, warehouse):
@@ -131,7 +201,7 @@ def test_an_incremental_refresh_reads_only_changed_manifests(spark, night, wareh
     assert content(warehouse) == rebuilt(spark, night(SAMPLES, *texts, **options))
 
     again = refresh_changes(later, warehouse).tables
-    assert (again.written, again.unchanged) == ([], ["ImagingLevel2", "Sample"])
+    assert (again.written, again.unchanged) == ([], ["ImagingLevel2", "Sample", "sample"])
 
 
 def test_an_incremental_refresh_survives_a_stop_and_a_new_model(spark, night, warehouse):

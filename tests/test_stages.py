@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from sheafwork.plans import stages
+from sheafwork.reports.storage import storage_footprint
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import MissingInput, locate_tables
 from tests.helpers import assert_same_rows, rows_of, submissions, utc, write_tables
@@ -128,6 +129,14 @@ def test_a_catalog_without_a_required_column_is_refused(spark, awkward, tmp_path
             stages.file_locations(spark, locate_tables(awkward) | {"file_catalog": catalog})
 
 
+def test_any_query_notices_a_missing_column_and_inputs_may_be_named_tables(spark, awkward):
+    tables = locate_tables(awkward)
+    with pytest.raises(MissingInput, match="data_release"):
+        storage_footprint(spark, tables | {"released_entities": tables["file_catalog"]})
+    spark.read.parquet(tables["file_catalog"]).createOrReplaceGlobalTempView("file_catalog")
+    assert_same_rows(stages.select_manifests(spark, "catalog:global_temp"), stages.select_manifests(spark, awkward))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     for source in (tmp_path, {}):
         with pytest.raises(MissingInput, match="file_catalog"):
