@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from functools import cached_property
 
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sheafwork.operators.catalog import filter_catalog
 from sheafwork.operators.discovery import find_manifests, select_manifests
-from sheafwork.operators.skew import lookup_join
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
 from sheafwork.streaming.job import StreamJob, step_of
@@ -35,9 +35,9 @@ _STATE = {
 class CatalogView(StreamJob):
     """A job that turns each batch into entity transitions, and updates a view from those alone.
 
-    The snapshot is scanned for the entities of a batch but never rewritten. Entities that have
-    changed since are kept in ``transitions``; a deleted one stays there without a type, so that
-    an older change cannot revive it.
+    The snapshot is read once, into the buckets of ``transitions``, and a batch reads only the buckets
+    of its own entities. A deleted entity stays there without a type, so that an older change cannot
+    revive it.
     """
 
     feed = "catalog_changes"
@@ -46,14 +46,14 @@ class CatalogView(StreamJob):
 
     @cached_property
     def transitions(self) -> KeyedTable:
-        """The last move of each changed entity, from ``before`` to ``after``."""
+        """The last move of each entity, from ``before`` to ``after``."""
         state = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _STATE.items())}>"
         schema = f"entity_id string, before {state}, after {state}"
         return KeyedTable(self.spark, f"{self.target}/transitions", schema, ["entity_id"])
 
     @abstractmethod
-    def starting_view(self) -> DataFrame:
-        """The view over the snapshot alone."""
+    def start_view(self) -> None:
+        """Store the view over the snapshot alone as step 0."""
 
     @abstractmethod
     def update_view(self, step: int, states: DataFrame) -> None:
@@ -61,9 +61,16 @@ class CatalogView(StreamJob):
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         if not self.view.has_step(0):
-            self.view.replace(0, self.starting_view())
+            snapshot = _states(self.run.inputs["file_catalog"], in_snapshot="true", change_id="bigint(NULL)")
+            loaded = snapshot.selectExpr("entity_id", "state AS before", "state AS after")
+            self.transitions.replace(0, loaded, self.buckets_for(loaded))
+            self.start_view()
         return stream.writeStream.foreachBatch(self._apply)
 
+    def buckets_for(self, rows: DataFrame) -> int:
+        """A number of buckets that grows with the root of the rows, so that buckets are neither many nor large."""
+        return self.settings.buckets or math.isqrt(rows.count()) // 32 + 1
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         step = step_of(batch_id)
         self.transitions.upsert(step, self._moves(batch, step))
@@ -73,21 +80,13 @@ class CatalogView(StreamJob):
         self.update_view(step, states.select("entity_id", "sign", "state.*"))
 
     def _moves(self, batch: DataFrame, step: int) -> DataFrame:
-        def states(rows: DataFrame, **sources: str) -> DataFrame:
-            fields = ", ".join(f"{sources.get(name, name)} AS {name}" for name in _STATE)
-            return rows.selectExpr("entity_id", f"struct({fields}) AS state")
-
-        incoming = states(
+        incoming = _states(
             batch,
             modified_on="changed_at",
             in_snapshot="false",
             entity_type="IF(change_type = 'delete', NULL, entity_type)",
         )
-        known = (
-            states(self.run.inputs["file_catalog"], in_snapshot="true", change_id="bigint(NULL)")
-            .union(self.transitions.read(step - 1).select("entity_id", "after"))
-            .join(batch.select("entity_id").distinct(), "entity_id", "left_semi")
-        )
+        known = self.transitions.look_up(batch, step - 1).selectExpr("entity_id", "after AS state")
         return (
             known.withColumn("is_known", F.lit(True))
             .union(incoming.withColumn("is_known", F.lit(False)))
@@ -109,18 +108,23 @@ class FolderManifests(CatalogView):
         )
         return KeyedTable(self.spark, f"{self.target}/selected", schema, ["parent_id"])
 
-    def starting_view(self) -> DataFrame:
-        return self.run.selected
+    @cached_property
+    def candidates(self) -> KeyedTable:
+        """The manifest candidates, in buckets by folder."""
+        schema = "parent_id string, manifest_id string, project_id string, modified_on timestamp"
+        return KeyedTable(self.spark, f"{self.target}/candidates", schema, ["parent_id", "manifest_id"])
+
+    def start_view(self) -> None:
+        self.candidates.replace(0, self.run.candidates, self.buckets_for(self.run.candidates))
+        self.view.replace(0, self.run.selected)
 
     def update_view(self, step: int, states: DataFrame) -> None:
+        left, entered = (find_manifests(states.where(f"sign = {sign}"), self.settings) for sign in (-1, 1))
+        gone = left.join(entered, ["parent_id", "manifest_id"], "left_anti").withColumn("gone", F.lit(True))
+        self.candidates.upsert(step, entered.unionByName(gone, allowMissingColumns=True), F.isnotnull("gone"))
+
         folders = find_manifests(states, self.settings).select("parent_id").distinct()
-        changed = self.transitions.read(step).select("entity_id", "after.*")
-        from_snapshot, from_feed = (
-            lookup_join(candidates, folders, "parent_id", "left_semi")
-            for candidates in (self.run.candidates, find_manifests(changed, self.settings))
-        )
-        unchanged = from_snapshot.join(changed, F.expr("manifest_id = entity_id"), "left_anti")
-        selected = select_manifests(unchanged.union(from_feed), self.settings.selection_policy)
+        selected = select_manifests(self.candidates.look_up(folders, step), self.settings.selection_policy)
         self.view.upsert(step, folders.join(selected, "parent_id", "left"), F.isnull("manifest_id"))
 
     def result(self) -> DataFrame:
@@ -143,8 +147,8 @@ class StorageTotals(CatalogView):
         )
         return KeyedTable(self.spark, f"{self.target}/totals", schema, self._KEY)
 
-    def starting_view(self) -> DataFrame:
-        return self._add_up(self._shares(self.run.inputs["file_catalog"].selectExpr("*", "1L AS sign")))
+    def start_view(self) -> None:
+        self.view.replace(0, self._add_up(self._shares(self.run.inputs["file_catalog"].selectExpr("*", "1L AS sign"))))
 
     def update_view(self, step: int, states: DataFrame) -> None:
         self.view.replace(step, self._add_up(self.view.read(step - 1).union(self._shares(states))))
@@ -177,3 +181,8 @@ def stream_storage_totals(
 ) -> DataFrame:
     """Replay the change feed as a stream that keeps files and bytes per project and bucket current."""
     return StorageTotals(spark, source, settings, target).replay()
+
+
+def _states(rows: DataFrame, **sources: str) -> DataFrame:
+    fields = ", ".join(f"{sources.get(name, name)} AS {name}" for name in _STATE)
+    return rows.selectExpr("entity_id", f"struct({fields}) AS state")

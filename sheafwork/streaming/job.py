@@ -19,6 +19,9 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Every partition of state writes files in every batch, so a small feed shouldn't have many.
 _ROWS_PER_STATE_PARTITION = 20_000
 
+# A backlog is worked off in batches of this many bytes for each core of the cluster.
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 class StreamJob(ABC):
     """A job that keeps tables under ``target`` current from one feed.
@@ -59,7 +62,9 @@ class StreamJob(ABC):
         is the session's number of shuffle partitions.
         """
         session = self.spark if partitions is None else _with_partitions(self.spark, partitions)
-        return self.start(session.readStream.schema(SCHEMAS[self.feed]).parquet(landing), interval)
+        batch_bytes = _BATCH_BYTES_PER_CORE * session.sparkContext.defaultParallelism
+        reader = session.readStream.schema(SCHEMAS[self.feed]).option("maxBytesPerTrigger", batch_bytes)
+        return self.start(reader.parquet(landing), interval)
 
     def replay(self, deliveries: int = 3) -> DataFrame:
         """Backfill from the stored feed, in order of arrival, and return the result.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafwork.sources.literals import literal_table
+from sheafwork.operators.skew import lookup_join
+from sheafwork.sources.folders import Folder
 from sheafwork.sources.tables import Version, VersionedTable
 
 _FULL, _DELTA = "full", "delta"
@@ -19,7 +20,8 @@ class KeyedTable:
 
     A key's rows are those of the last step that wrote it. Every ``compact_every`` steps the table
     is written out whole, which bounds the number of folders that a reader merges. A step is
-    stored at most once, so a batch that Spark repeats after a restart changes nothing.
+    stored at most once, so a batch that Spark repeats after a restart changes nothing. Rows
+    lie in buckets by the first column of their key, so that a batch need read only its own buckets.
 
     Args:
         spark: The session.
@@ -40,7 +42,7 @@ class KeyedTable:
         compact_every: int = 24,
     ) -> None:
         self._columns = StructType.fromDDL(schema).names
-        self._steps = VersionedTable(spark, path, f"{schema}, step bigint, removed boolean")
+        self._steps = VersionedTable(spark, path, f"{schema}, step bigint, removed boolean", ["bucket"])
         self._key = key
         self._order = [precedence, "step"] if precedence else ["step"]
         self._compact_every = compact_every
@@ -56,6 +58,13 @@ class KeyedTable:
         rows = self._scan(versions)
         return (self._merge(rows) if len(versions) > 1 else rows).where("NOT removed").select(*self._columns)
 
+    def look_up(self, wanted: DataFrame, step: int) -> DataFrame:
+        """The rows after a step whose first key column is among ``wanted``. Other buckets aren't opened."""
+        versions, keys = self._versions(step), wanted.select(self._key[0]).distinct()
+        buckets = keys.select(self._bucket(_bucket_count(versions))).distinct().collect()
+        rows = lookup_join(self._scan(versions, {row[0] for row in buckets}), keys, self._key[0], "left_semi")
+        return self._merge(rows).where("NOT removed").select(*self._columns)
+
     def written_in(self, step: int) -> DataFrame:
         """The rows that one step wrote."""
         return self._scan(self._versions(step)[:1]).where(f"step = {step}").select(*self._columns)
@@ -68,14 +77,14 @@ class KeyedTable:
         stamped = self._stamp(step, rows, removed)
         if len(versions) > self._compact_every:
             whole = self._merge(self._scan(versions).union(stamped)).where("NOT removed")
-            self._steps.replace(whole, _FULL, step)
+            self._write(whole, _FULL, step, _bucket_count(versions))
         else:
-            self._steps.replace(stamped, _DELTA, step)
+            self._write(stamped, _DELTA, step, _bucket_count(versions))
 
-    def replace(self, step: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, step: int, rows: DataFrame, buckets: int = 1) -> None:
+        """Make ``rows`` the whole table, in a number of buckets that later steps keep."""
         if not self.has_step(step):
-            self._steps.replace(self._stamp(step, rows), _FULL, step)
+            self._write(self._stamp(step, rows), _FULL, step, buckets)
 
     def superseded_versions(self) -> list[str]:
         """Folders that neither a reader nor a repeated batch needs, for a retention policy to expire."""
@@ -89,14 +98,26 @@ class KeyedTable:
         for version in self._steps.versions():
             if step is None or version.number <= step:
                 needed[version.number] = version
-                if version.tag == _FULL:
+                if version.tag.startswith(_FULL):
                     break
         return list(needed.values())
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        if versions:
-            return self._steps.read(*versions)
-        return literal_table(self._steps.spark, [], self._steps.schema)
+    def _scan(self, versions: list[Version], buckets: Collection[int] | None = None) -> DataFrame:
+        spark = self._steps.spark
+        paths = [
+            f"{version.path}/{name}"
+            for version in versions
+            for name in Folder(spark, version.path).names()
+            if name.startswith("bucket=") and (buckets is None or int(name.removeprefix("bucket=")) in buckets)
+        ]
+        return spark.read.schema(self._steps.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, kind: str, step: int, buckets: int) -> None:
+        placed = rows.withColumn("bucket", self._bucket(buckets))
+        self._steps.replace(placed.hint("rebalance", "bucket") if buckets > 1 else placed, f"{kind}_{buckets}", step)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key[0]), buckets)
 
     def _stamp(self, step: int, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         flagged = rows.withColumn("removed", F.lit(False) if removed is None else removed)
@@ -105,3 +126,7 @@ class KeyedTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, self._order))
         return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
+
+def _bucket_count(versions: list[Version]) -> int:
+    return int(versions[0].tag.partition("_")[2]) if versions else 1

@@ -68,9 +68,8 @@ class UploadValidation(StreamJob):
     )
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        judged = self.run.judge(distinct_uploads(stream))
         rows = verdicts(
-            judged.withColumn("unknown", unknown_headers()),
+            self.run.judge(stream).withColumn("unknown", unknown_headers()),
             "manifest_id",
             "version_number",
             "uploaded_at",
@@ -79,7 +78,8 @@ class UploadValidation(StreamJob):
             "IF(status = 'ok', NULL, csv_text) AS csv_text",
             "status <> 'ok' AS quarantined",
         )
-        writer = rows.writeStream.format("parquet").partitionBy("quarantined")
+        # Repeats are dropped after judging, so that only the texts of rejected uploads are shuffled.
+        writer = distinct_uploads(rows).writeStream.format("parquet").partitionBy("quarantined")
         return writer.option("path", f"{self.target}/verdicts")
 
     def result(self) -> DataFrame:

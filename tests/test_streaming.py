@@ -45,6 +45,14 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(finished_jobs, awkward,
     assert_same_rows(finished_jobs[name].result().result(), defined_result(f"stream_{name}", awkward))
 
 
+@pytest.mark.parametrize("name", ["folder_manifests", "storage_totals"])
+def test_later_batches_need_no_catalog(spark, finished_jobs, awkward, name):
+    target = finished_jobs[name].result().target
+    pq.write_table(pq.read_table(f"{awkward}/catalog_changes.parquet").slice(0, 3), f"{target}_landing/again.parquet")
+    STREAM_JOBS[name](spark, {}, target=target).watch(f"{target}_landing").awaitTermination()
+    assert_same_rows(finished_jobs[name].result().result(), defined_result(f"stream_{name}", awkward))
+
+
 def test_the_quarantine_holds_the_text_of_exactly_the_rejected_uploads(finished_jobs, awkward):
     job = finished_jobs["upload_validation"].result()
     key = ("manifest_id", "version_number")

@@ -129,3 +129,12 @@ def test_keyed_table_replaces_deletes_repeats_and_compacts(spark, tmp_path):
     assert_same_rows(table.written_in(3), [("b", 6)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
     assert len(table.superseded_versions()) == 3
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.replace(0, spark.range(1000).selectExpr("id AS key", "id AS value"), buckets=16)
+    table.upsert(1, spark.range(100).selectExpr("id AS key", "-id AS value"))
+    found = table.look_up(literal_table(spark, [(7,), (700,)], "key bigint"), 1)
+    assert_same_rows(found, [(7, -7), (700, 700)])
+    assert len({Path(path).parent.name for path in found.inputFiles()}) == 2
