@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,14 +13,17 @@ DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward, data_root):
+def outcomes(request, spark, awkward):
     """The actual and expected result of every selected test, computed side by side to save time."""
-    folders = {"awkward": awkward, "sample": str(data_root / "sf0.001")}
+    folders = {"awkward": awkward}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(request.getfixturevalue("data_root") / "sf0.001")
 
     def compute(name, tables):
         return QUERIES[name](spark, folders[tables]).toArrow(), defined_result(name, folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case for case in selected if case["tables"] in folders]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -27,7 +31,9 @@ def outcomes(request, spark, awkward, data_root):
 
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(outcomes, name, tables):
+def test_query_matches_its_definition(request, outcomes, name, tables):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     actual, expected = outcomes[name, tables].result()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
