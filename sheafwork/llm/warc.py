@@ -75,14 +75,15 @@ def write_warc(
     Of the pages with one payload of at least ``min_revisit_bytes``, the one with the smallest id
     is a response and the others revisit it. Null ids come last, ties are decided by URL, and of
     repeated rows exactly one is the response. Null HTML is empty, and a null id or URL leaves its
-    header out. Other columns are ignored. An empty table writes no file.
+    header out. Other columns are ignored. An empty table writes no archive. The list of files is
+    stored last, as the Parquet table ``index``, so a folder that has one is complete.
 
     Args:
         segment_bytes: A longer record is cut into segments of this size.
         chunk_bytes: The size of the chunks in which responses are framed, or None for no framing.
         file_bytes: A file is closed at this size, even between the segments of a record.
     """
-    folder = empty_folder(pages.sparkSession, folder)
+    address = empty_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +92,7 @@ def write_warc(
         members = (gzip.compress(record, compresslevel=3, mtime=0) for record in records)
         for number, first in enumerate(members):
             name, size = f"{TaskContext.get().partitionId():07d}-{number:05d}.warc.gz", 0
-            with new_file(f"{folder}/{name}") as stream:
+            with new_file(f"{address}/{name}") as stream:
                 for member in chain([first], members):
                     size += stream.write(member)
                     if size >= file_bytes:
@@ -112,7 +113,7 @@ def write_warc(
         .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    files = materialize(
+    files = (
         captures.join(originals.rows, "digest", "left")
         .selectExpr("page", "digest", "original", "IF(original <> page, X'', payload) AS payload")
         # A row that is no original needn't meet its repeats; it is numbered among those of its own task.
@@ -129,8 +130,9 @@ def write_warc(
         )
         .mapInArrow(write_files, "file string, bytes long")
     )
+    files.write.parquet(f"{folder}/index")
     originals.release()
-    return files
+    return pages.sparkSession.read.schema(files.schema).parquet(f"{folder}/index")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
