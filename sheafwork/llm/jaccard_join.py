@@ -4,10 +4,10 @@ Shingles are ordered from rare to common by their corpus-wide document counts. T
 similar if they share one of their first few shingles, so these prefixes are joined. Length,
 positional and suffix filters thin out the pairs, and each remaining pair is verified once.
 
-A large group of near copies would still give all its pairs. The join therefore has two steps. First,
-each set is paired with one leader per prefix shingle, which connects such a group with a number of
-pairs in proportion to its size. Then all remaining pairs are taken, but only between sets that are
-not yet connected. A link within a component changes no component, so the result is exact.
+A large group of near copies would still give all its pairs. Groups are therefore found in two steps.
+First, each set is paired with one leader per prefix shingle, which connects such a group with a
+number of pairs in proportion to its size. Then all remaining pairs are taken, but only between sets
+that are not yet connected. A link within a component changes no component, so the result is exact.
 
 Shingles are compared by 56 bits of their hash.
 """
@@ -81,11 +81,46 @@ def drop_near_duplicates(
     )
 
 
-def _members(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
-    """Each row's identity, set ``size`` and ``component``, which is null if it cannot be similar to anything."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10_000)
+def similar_pairs(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.75
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`near_duplicate_groups`, with documents that have equal sets listed as one.
+
+    A group of different but similar texts has as many pairs as the square of its size. Use the
+    groups unless the pairs themselves are wanted.
+
+    Returns:
+        The pairs of representatives ``doc_a`` and ``doc_b`` with their ``similarity``; and per input
+        row ``doc_id``, its ``representative``, the smallest id with the same set, and ``n_links``,
+        the number of other rows that it links with. A text without words represents itself.
+    """
+    similarity = _as_fraction(threshold)
+    rows, sets = _stored_sets(docs, id_col, text_col, words, similarity)
+    prefixes = materialize(_prefixes(sets.rows, similarity)).withColumn("component", F.col("node"))
+    links = materialize(_verified(_pairs_across_components(prefixes, similarity), sets.rows, similarity))
+    members = lookup_join(rows.rows.drop("tokens"), sets.rows.drop("tokens"), _SET).select(restored_id(), "node")
+    copies = materialize(
+        members.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    )
+    ends = links.join(copies.toDF("node", "a", "n_a"), "node").join(copies.toDF("target", "b", "n_b"), "target")
+    partners = copies.selectExpr("node", "n - 1 AS n").union(ends.selectExpr("stack(2, node, n_b, target, n_a)"))
+    described = copies.drop("n").join(partners.groupBy("node").agg(F.sum("n").alias("n_links")), "node")
+    linked = lookup_join(members.where("node IS NOT NULL"), described, "node").select("doc_id", "least", "n_links")
+    alone = members.where("node IS NULL").selectExpr("doc_id", "doc_id AS representative", "0L AS n_links")
+    pairs = ends.selectExpr("least(a, b) AS doc_a", "IF(least(a, b) = a, b, a) AS doc_b", "similarity")
+    return pairs, alone.union(linked)
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0.0001 <= threshold <= 1:
+        raise ValueError("the threshold must lie between 0.0001 and 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _stored_sets(
+    docs: DataFrame, id_col: str, text_col: str, words: int, similarity: Fraction
+) -> tuple[Stored, Stored]:
+    """Each row with its ordered set, and each distinct set that may have a partner, numbered as ``node``."""
     with freeing_shuffles(docs.sparkSession):
         rows = Stored(
             shared_keys(
@@ -98,12 +133,15 @@ def _members(docs: DataFrame, id_col: str, text_col: str, words: int, threshold:
                 per_document={"size": "i8", "digest": "i8"},
             )
         )
-        sets = Stored(
-            rows.rows.where("size(tokens) > 0")
-            .groupBy(*_SET)
-            .agg(F.first("tokens").alias("tokens"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        distinct = rows.rows.where("size(tokens) > 0").groupBy(*_SET).agg(F.first("tokens").alias("tokens"))
+        return rows, Stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _members(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
+    """Each row's identity, set ``size`` and ``component``, which is null if it cannot be similar to anything."""
+    similarity = _as_fraction(threshold)
+    rows, sets = _stored_sets(docs, id_col, text_col, words, similarity)
+    with freeing_shuffles(docs.sparkSession):
         components = lookup_join(sets.rows.drop("tokens"), _components(sets.rows, similarity), "node")
         members = materialize(
             lookup_join(rows.rows.drop("tokens"), components, _SET)
@@ -168,7 +206,7 @@ def _components(sets: DataFrame, similarity: Fraction) -> DataFrame:
     placed.release()
     if not further_links.measured["rows"]:
         return connected
-    return connected_components(further_links.rows.union(connected))
+    return connected_components(further_links.rows.drop("similarity").union(connected))
 
 
 def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -235,7 +273,7 @@ def _pairs_across_components(prefixes: DataFrame, similarity: Fraction) -> DataF
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of ``node`` and ``target`` that pass the suffix filter and then the exact comparison."""
+    """The pairs of ``node`` and ``target`` that pass the suffix filter and are verified, with their ``similarity``."""
     part, whole = similarity.as_integer_ratio()
     for side in ("node", "target"):
         pairs = (
@@ -244,22 +282,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
             .drop("tokens")
         )
     needed = f"((node_size + target_size) * {part} + {part + whole - 1}) DIV {part + whole} AS needed"
-    return pairs.selectExpr("node", "target", "node_suffix", "target_suffix", needed).mapInArrow(
-        _links, "node long, target long"
+    return (
+        pairs.selectExpr("node", "target", "node_size + target_size AS total", "node_suffix", "target_suffix", needed)
+        .mapInArrow(_overlaps, "node long, target long, total long, overlap long")
+        .where("overlap > 0")
+        .selectExpr("node", "target", "overlap / (total - overlap) AS similarity")
     )
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = map(overlap_reaches, *numbers(batch, "node_suffix", "target_suffix", "needed"))
-        yield batch.select(["node", "target"]).filter(pa.array(linked, pa.bool_()))
+        overlaps = map(sufficient_overlap, *numbers(batch, "node_suffix", "target_suffix", "needed"))
+        yield batch.select(["node", "target", "total"]).append_column("overlap", pa.array(overlaps, pa.int64()))
 
 
-def overlap_reaches(x: np.ndarray, y: np.ndarray, needed: int) -> bool:
-    """Whether two sorted sets have ``needed`` common tokens. The suffix filter may settle it without a merge."""
+def sufficient_overlap(x: np.ndarray, y: np.ndarray, needed: int) -> int:
+    """The common tokens of two sorted sets, or 0 if fewer than ``needed``, as the suffix filter may tell at once."""
     if hamming_lower_bound(x, y, _SUFFIX_DEPTH) > len(x) + len(y) - 2 * needed:
-        return False
-    return bool(np.count_nonzero(y.take(np.searchsorted(y, x), mode="clip") == x) >= needed)
+        return 0
+    overlap = int(np.count_nonzero(y.take(np.searchsorted(y, x), mode="clip") == x))
+    return overlap if overlap >= needed else 0
 
 
 def hamming_lower_bound(x: np.ndarray, y: np.ndarray, depth: int) -> int:

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheafwork.llm import jaccard_join
-from sheafwork.llm.jaccard_join import drop_near_duplicates, hamming_lower_bound, near_duplicate_groups, overlap_reaches
+from sheafwork.llm.jaccard_join import (
+    drop_near_duplicates,
+    hamming_lower_bound,
+    near_duplicate_groups,
+    similar_pairs,
+    sufficient_overlap,
+)
 from tests.llm.corpora import documents, edited, odd_rows, prose, unordered
 
 token_sets = st.sets(st.integers(0, 40), min_size=1)
@@ -35,7 +41,7 @@ def by_brute_force(rows, width, threshold):
 def test_the_suffix_filter_never_rejects_a_true_pair(x, y, depth, needed):
     arrays = np.array(sorted(x)), np.array(sorted(y))
     assert hamming_lower_bound(*arrays, depth) <= len(x ^ y)
-    assert overlap_reaches(*arrays, needed) == (len(x & y) >= needed)
+    assert sufficient_overlap(*arrays, needed) == (len(x & y) if len(x & y) >= needed else 0)
 
 
 @pytest.mark.parametrize("width, threshold", [(5, "0.75"), (1, "0.5")])
@@ -51,6 +57,21 @@ def test_components_equal_brute_force(spark, width, threshold):
     assert unordered(result.collect()) == by_brute_force(rows, width, Fraction(threshold))
 
 
+def test_all_pairs_and_link_counts_equal_brute_force(spark):
+    rng = random.Random(6)
+    sets = [frozenset(rng.choices("abcdefghijkl", range(1, 13), k=rng.randrange(12))) for _ in range(200)]
+    pairs, members = similar_pairs(documents(spark, list(enumerate(map(" ".join, sets)))), words=1)
+    links = {
+        (a, b): len(x & y) / len(x | y)
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if x and 4 * len(x & y) >= 3 * len(x | y)
+    }
+    first = [sets.index(one) if one else row for row, one in enumerate(sets)]
+    assert unordered(pairs.collect()) == unordered((*pair, links[pair]) for pair in links if set(pair) <= set(first))
+    counts = [(row, first[row], sum(row in pair for pair in links)) for row in range(200)]
+    assert unordered(members.collect()) == unordered(counts)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_counts(spark):
     rows = [(5, "a b c d e f g h"), (3, "a b c d e f g"), (4, "p q r s t u v"), (6, "p q r s t u")]
     rows += [(7, "twice"), (7, "twice"), (None, "twice"), (None, "alone"), (8, None), (9, "")]
