@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafwork.llm.arrays import list_array, offsets_of, portions
@@ -73,15 +73,12 @@ def encode(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
     shuffle, and neither ids nor repeats matter.
     """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = FragmentCache(_tokenizer(bpe))
-        for texts in batches:
-            uncut = np.full(len(texts), bpe.pattern != SPLIT_PATTERN)
-            for rows in portions(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-                yield cache.encode(texts[rows], uncut[rows])
+    @F.arrow_udf("ids array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, bpe):
+            yield pa.StructArray.from_arrays([ids], ["ids"])
 
-    return with_fields(docs, F.struct(token_ids(F.make_valid_utf8(text_of(text_col))).alias("ids")), ["ids"])
+    return with_fields(docs, encoded(F.make_valid_utf8(text_of(text_col))), ["ids"])
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe, ids_col: str = "ids") -> DataFrame:
@@ -89,24 +86,48 @@ def decode(encoded: DataFrame, bpe: ByteBpe, ids_col: str = "ids") -> DataFrame:
 
     They are null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    return with_fields(encoded, F.struct(_decoded(column(ids_col), bpe).alias("decoded")), ["decoded"])
 
-
-def _decoded(ids: Column, bpe: ByteBpe) -> Column:
-    @F.arrow_udf("binary")
-    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=bpe.model)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array([piece.translate(_CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces])
+    @F.arrow_udf("decoded binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _token_bytes(bpe)
         for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in portions(lengths, CHUNK_BYTES // 4):
-                flat = lists[rows].flatten().fill_null(-1).to_numpy()
-                spelled = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-                joined = pc.binary_join(list_array(spelled, offsets_of(lengths[rows])), b"")
-                yield pc.if_else(lists[rows].is_valid(), joined, None)
-
-    return token_bytes(ids)
+            for rows in portions(lists.value_lengths().fill_null(0).to_numpy(), CHUNK_BYTES // 4):
+                yield pa.StructArray.from_arrays([_spelled(lists[rows], tokens)], ["decoded"])
+
+    return with_fields(encoded, decoded(column(ids_col)), ["decoded"])
+
+
+def encode_and_decode(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _token_bytes(bpe)
+        for ids in _encode_batches(batches, bpe):
+            yield pa.StructArray.from_arrays([ids, _spelled(ids, tokens)], ["ids", "decoded"])
+
+    return with_fields(docs, there_and_back(F.make_valid_utf8(text_of(text_col))), ["ids", "decoded"])
+
+
+def _encode_batches(batches: Iterator[pa.Array], bpe: ByteBpe) -> Iterator[pa.Array]:
+    cache = FragmentCache(_tokenizer(bpe))
+    for texts in batches:
+        uncut = np.full(len(texts), bpe.pattern != SPLIT_PATTERN)
+        for rows in portions(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+            yield cache.encode(texts[rows], uncut[rows])
+
+
+def _token_bytes(bpe: ByteBpe) -> pa.Array:
+    """The bytes of every id, by mapping the characters of its piece back."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=bpe.model)
+    pieces = processor.id_to_piece(list(range(processor.unk_id())))
+    return pa.array([piece.translate(_CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces])
+
+
+def _spelled(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, lengths = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_array(spelled, offsets_of(lengths)), b""), None)
 
 
 def _tokenizer(bpe: ByteBpe) -> Callable[[list[str]], list[list[int]]]:

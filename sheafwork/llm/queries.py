@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafwork.llm.bpe import ByteBpe, decode, encode
+from sheafwork.llm.bpe import ByteBpe, encode_and_decode
 from sheafwork.llm.corpus import in_fold, read_table
 from sheafwork.llm.decontamination import benchmark_ngrams, find_contamination
 from sheafwork.llm.jaccard_join import near_duplicate_groups
@@ -57,8 +57,7 @@ def token_store(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and digests of both results."""
     bpe = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = encode(read_table(spark, folder, "documents"), bpe).select("doc_id", "ids")
-    return decode(encoded, bpe).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), bpe).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),

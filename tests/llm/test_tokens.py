@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sheafwork.llm.bpe import ByteBpe, decode, encode
+from sheafwork.llm.bpe import ByteBpe, decode, encode, encode_and_decode
 from sheafwork.llm.dac import CodeFile, write_codes
 from sheafwork.llm.fragments import SPLIT_PATTERN, FragmentCache
 from sheafwork.llm.queries import tokenizer_file
@@ -50,6 +50,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     assert unordered(row[:2] for row in result) == unordered(rows)
     for row in result:
         assert (row.ids, row.decoded, row.place) == (expected(row.text or ""), (row.text or "").encode(), "extra")
+    assert unordered(encode_and_decode(documents(spark, rows), bpe).collect()) == unordered(result)
     assert encode(documents(spark, []), bpe).collect() == []
 
 
