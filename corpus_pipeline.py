@@ -11,8 +11,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafwork.llm.bpe import ByteBpe, encode
-from sheafwork.llm.corpus import read_table
+from sheafwork.llm.bpe import ByteBpe, encode_and_decode
+from sheafwork.llm.corpus import read_table, text_of
 from sheafwork.llm.decontamination import benchmark_ngrams, drop_contaminated
 from sheafwork.llm.jaccard_join import drop_near_duplicates
 from sheafwork.llm.language_id import keep_languages, learn_profiles
@@ -45,9 +45,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens`` and the token ``ids``."""
+    """Per document: ``doc_id``, ``n_tokens``, the token ``ids``, and whether they decode to the text."""
     bpe = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return encode(docs, bpe).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    lossless = (F.col("decoded") == text_of("text").cast("binary")).alias("lossless")
+    return encode_and_decode(docs, bpe).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", lossless)
 
 
 STAGES = [
