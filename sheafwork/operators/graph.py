@@ -1,7 +1,7 @@
 """Walks over folder trees and derivation graphs of any depth, cycles included.
 
 Each function works in passes that lengthen the known links by a factor, not by one step, and
-stores the result of every pass on shared storage until the next one has replaced it. Only counts
+stores the result of every pass on shared storage for as long as it is needed. Only counts
 come back between passes.
 """
 
@@ -163,7 +163,9 @@ def fewest_hops(links: DataFrame, hub_degree: int = 64) -> DataFrame:
             .where("known IS NULL OR hops < known")
         )
         latest, seen = passes.add_measured(progress.drop("known"), **measures)
-    return passes.read().where("is_goal").groupBy("node", "target").agg(F.expr("min(hops) AS hops"))
+    reached = materialize(passes.read().where("is_goal").groupBy("node", "target").agg(F.expr("min(hops) AS hops")))
+    passes.release()
+    return reached
 
 
 def nodes_reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
