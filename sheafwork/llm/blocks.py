@@ -25,7 +25,7 @@ from sheafwork.llm.corpus import IDENTITY
 from sheafwork.sources.scratch import session_settings
 
 BLOCKS = "kind string, target long, sender long, columns array<binary>"
-KEYS_PER_BUCKET = 1 << 19
+_FEWEST_KEYS, _MOST_KEYS = 1 << 16, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,13 @@ def per_target(
 
 
 def bucket_count(spark: SparkSession, expected_keys: float) -> int:
-    """Enough buckets that each fits a task's memory, and that all shuffle partitions get some."""
-    return max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(expected_keys / KEYS_PER_BUCKET))
+    """Enough buckets that each fits a task's memory, and that all shuffle partitions get some.
+
+    Every sender has a block for every bucket, so buckets are never made so small that the blocks
+    would hold next to nothing, however many partitions there are.
+    """
+    spread = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), expected_keys / _FEWEST_KEYS)
+    return math.ceil(max(1, spread, expected_keys / _MOST_KEYS))
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
