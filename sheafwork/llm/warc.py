@@ -114,7 +114,7 @@ def write_warc(
         .where("copies > 1")
     )
     files = (
-        captures.join(originals.rows, "digest", "left")
+        lookup_join(captures, originals.rows, "digest")
         .selectExpr("page", "digest", "original", "IF(original <> page, X'', payload) AS payload")
         # A row that is no original needn't meet its repeats; it is numbered among those of its own task.
         .withColumn("origin", F.when(F.expr("original = page"), -1).otherwise(F.spark_partition_id()))
