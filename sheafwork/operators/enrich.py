@@ -1,8 +1,7 @@
 """From conformed rows to published rows: release labels and file facts, without repeats.
 
-Facts and releases are brought together per entity while they are narrow, and the wide rows of all
-components then pass through one join. Rows that have nothing to look up are keyed by their
-manifest, which spreads them out.
+The wide rows of all components are enriched together, and shuffled once at most. Rows that have
+nothing to look up are keyed by their manifest, which spreads them out.
 """
 
 from __future__ import annotations
@@ -57,8 +56,8 @@ def attach_releases(keyed: DataFrame, releases: DataFrame, settings: Settings) -
     An accessory record takes its ``entity_id`` from the release list, so it has one only once it
     is released.
     """
-    listings = _listings(releases, settings).groupBy("release_id").agg(F.collect_set("listing").alias("listings"))
-    return _with_labels(lookup_join(keyed, listings, "release_id"))
+    listings = release_listings(releases, settings).distinct().withColumn("listed", F.lit(True))
+    return _with_accessory_ids(lookup_join(keyed, listings, RELEASE_KEY))
 
 
 def attach_file_facts(rows: DataFrame, facts: DataFrame, settings: Settings) -> DataFrame:
@@ -69,23 +68,28 @@ def attach_file_facts(rows: DataFrame, facts: DataFrame, settings: Settings) ->
 def drop_duplicate_rows(keyed: DataFrame) -> DataFrame:
     """Collapse equal records of one manifest; equal records of different manifests both stay.
 
-    This comes before the join, which adds no repeats of its own. Freshly parsed rows are then
+    This comes before enrichment, which adds no repeats of its own. Freshly parsed rows are then
     still partitioned by manifest, so it takes no shuffle.
     """
     return keyed.drop("row_idx").distinct()
 
 
 def enrich_rows(
-    keyed: DataFrame, facts: DataFrame, releases: DataFrame, settings: Settings
+    keyed: DataFrame, facts: DataFrame, releases: DataFrame, settings: Settings, broadcast_releases: bool = False
 ) -> DataFrame:
-    """The published rows of conformed rows that have passed :func:`with_release_key`."""
-    entities = (
-        _packed(facts)
-        .unionByName(_listings(releases, settings), allowMissingColumns=True)
-        .groupBy("release_id")
-        .agg(F.any_value("facts", True).alias("facts"), F.collect_set("listing").alias("listings"))
-    )
-    return _with_facts(_with_labels(lookup_join(drop_duplicate_rows(keyed), entities, "release_id")), settings)
+    """The published rows of conformed rows that have passed :func:`with_release_key`.
+
+    Unless the release list is small enough to be broadcast, it is brought together with the facts
+    while both are narrow, so that the wide rows pass through a single join.
+    """
+    rows = drop_duplicate_rows(keyed)
+    if broadcast_releases:
+        return attach_file_facts(attach_releases(rows, F.broadcast(releases), settings), facts, settings)
+    listing = F.struct(F.col("release_kind").alias("kind"), *RELEASE_LABELS, F.lit(True).alias("listed"))
+    listings = release_listings(releases, settings).groupBy("release_id").agg(F.collect_set(listing).alias("listings"))
+    joined = lookup_join(rows, _packed(facts).join(listings, "release_id", "full"), "release_id")
+    labelled = joined.selectExpr("*", "inline_outer(filter(listings, listing -> listing.kind = release_kind))")
+    return _with_facts(_with_accessory_ids(labelled.drop("listings", "kind")), settings)
 
 
 def without_enrichment(keyed: DataFrame) -> DataFrame:
@@ -108,19 +112,9 @@ def _packed(facts: DataFrame) -> DataFrame:
     return facts.select(F.col("entity_id").alias("release_id"), F.struct(*FILE_FACTS).alias("facts"))
 
 
-def _listings(releases: DataFrame, settings: Settings) -> DataFrame:
-    listed = releases if settings.match_null_ids else releases.where("entity_id IS NOT NULL")
-    return listed.select(F.col("entity_id").alias("release_id"), F.struct(*RELEASE_LABELS).alias("listing"))
-
-
-def _with_labels(rows: DataFrame) -> DataFrame:
-    own = """CASE release_kind
-                 WHEN 'file' THEN listings
-                 WHEN 'accessory' THEN array_distinct(
-                     transform(listings, one -> struct(one.data_release AS data_release, string(NULL) AS cds_release)))
-             END"""
-    entity_id = F.expr("IF(release_kind = 'accessory' AND size(listings) > 0, release_id, entity_id)")
-    return rows.withColumn("entity_id", entity_id).selectExpr("*", f"inline_outer({own})").drop("listings")
+def _with_accessory_ids(rows: DataFrame) -> DataFrame:
+    entity_id = F.expr("IF(release_kind = 'accessory' AND listed, release_id, entity_id)")
+    return rows.withColumn("entity_id", entity_id).drop("listed")
 
 
 def _with_facts(rows: DataFrame, settings: Settings) -> DataFrame:

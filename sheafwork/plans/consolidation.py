@@ -194,7 +194,7 @@ class Consolidation:
         return model.attach_attributes(rows, self.templates, self.settings)
 
     def keyed_records(self, validated: DataFrame) -> DataFrame:
-        """The records of validated manifests as they enter the join: keyed, and without cell names."""
+        """The records of validated manifests as they enter enrichment: keyed, and without cell names."""
         return enrich.with_release_key(conform.judged_records(validated), self.settings).drop("cell_names")
 
     def combine(self, validated: DataFrame) -> DataFrame:
@@ -203,8 +203,8 @@ class Consolidation:
 
     def enrich(self, keyed: DataFrame) -> DataFrame:
         """Deduplicate conformed rows that have a release key, and add labels and file facts."""
-        facts = catalog.file_facts(self.live_files)
-        return enrich.enrich_rows(keyed, facts, self.inputs["released_entities"], self.settings)
+        facts, releases = catalog.file_facts(self.live_files), self.inputs["released_entities"]
+        return enrich.enrich_rows(keyed, facts, releases, self.settings, self.inputs.is_small("released_entities"))
 
     def dictionary(self, components: DataFrame) -> DataFrame:
         """The described columns of the tables of the given components."""

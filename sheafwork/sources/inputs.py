@@ -121,7 +121,17 @@ class Inputs:
         Otherwise there is no hint. Adaptive execution then measures the derived frame itself, and
         either broadcasts it or shuffles it and splits the hot keys of the other side.
         """
-        return frame.hint("broadcast") if all(map(self._is_small, tables)) else frame
+        return frame.hint("broadcast") if all(map(self.is_small, tables)) else frame
+
+    def is_small(self, table: str) -> bool:
+        """Whether a table has been measured to lie within the bounds for a broadcast."""
+        if table not in self._small:
+            size = self.stored_bytes(table)
+            if size is None:
+                self._small[table] = self[table].limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+            else:
+                self._small[table] = size <= SMALL_TABLE_BYTES
+        return self._small[table]
 
     def stored_bytes(self, table: str) -> int | None:
         """The size of a table's files, if it is given as a path."""
@@ -143,15 +153,6 @@ class Inputs:
         except AnalysisException as error:
             raise MissingInput(f"cannot read {table}: {error.getMessage()}") from error
 
-    def _is_small(self, table: str) -> bool:
-        if table not in self._small:
-            size = self.stored_bytes(table)
-            if size is None:
-                self._small[table] = self[table].limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
-            else:
-                self._small[table] = size <= SMALL_TABLE_BYTES
-        return self._small[table]
-
     def _place(self, table: str) -> DataFrame | str:
         if table not in self._places:
             raise MissingInput(f"the source has no table {table}")

@@ -184,7 +184,7 @@ class Warehouse:
 
 def buckets_for(manifests: int) -> int:
     """A number of buckets that grows with the root of the manifests, so that buckets are neither many nor large."""
-    return math.isqrt(manifests) // 24 + 1
+    return math.isqrt(manifests) // 64 + 1
 
 
 def piece_of(buckets: int) -> Column:

@@ -63,8 +63,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, how)
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
 
 
-def test_a_file_that_a_third_of_all_records_describe_is_split_in_the_one_join(spark, configure, tmp_path):
+@pytest.mark.parametrize("small", [True, False])
+def test_enrichment_shuffles_once_and_splits_a_hot_file(spark, configure, monkeypatch, tmp_path, small):
     configure(EVERYTHING_IS_LARGE)
+    monkeypatch.setattr(inputs.Inputs, "is_small", lambda _, table: small or table != "released_entities")
     texts = [
         "Component,entityId,Filename\n"
         + "\n".join(f"ImagingLevel2,{f'f{m}_{n}' if n % 3 else 'hot'},{hash((m, n))}" for n in range(300))
