@@ -141,8 +141,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``record_id``, ``record_type``, ``page_id`` (as text), ``url``, ``date``,
     ``refers_to``, ``payload_digest``, ``payload`` (null for a revisit), the number of ``segments``
     and a ``problem``. Damage stops nothing and is never silent: a record with a missing segment, a
-    wrong length or digest, or broken framing has a problem and no payload, and the unreadable rest
-    of a file is a row of its own. A segment that is stored twice counts once.
+    wrong length or digest, or broken framing has a problem and no payload. A stretch that is no
+    record is a row of its own, and the records after it are read; only broken compression ends a
+    file. A segment that is stored twice counts once, and is a problem if its copies differ.
 
     Files are streamed twice, for whole records and for segments, so that only segments are shuffled.
     """
@@ -215,13 +216,14 @@ def _page_records(row: dict, date: str, segment_bytes: int, chunk_bytes: int | N
 
 
 def _stored_records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
-    """The headers and block of every record of the files, or the problem that ends a file early."""
+    """The headers and block of every record of the files, and the problem of every stretch that is none."""
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with io.BufferedReader(open_file(path), 1 << 20) as file:
             try:
                 stream = gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else file
-                yield from ((headers, block, None) for headers, block in parse_records(stream))
-            except (DamagedRecord, EOFError, gzip.BadGzipFile, zlib.error) as error:
+                for headers, block, problem in parse_records(stream):
+                    yield headers, block, problem and f"{path}: {problem}"
+            except (EOFError, gzip.BadGzipFile, zlib.error) as error:
                 yield {}, b"", f"{path}: {error}"
 
 
@@ -250,11 +252,16 @@ def _reassembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(origin: str, ordered: Iterable[dict]) -> dict:
-    segments = [next(copies) for _, copies in groupby(ordered, itemgetter("number"))]
+    segments, consistent = [], True
+    for _, copies in groupby(ordered, itemgetter("number")):
+        segments.append(next(copies))
+        consistent &= all(copy["block"] == segments[-1]["block"] for copy in copies)
     block = b"".join(segment["block"] for segment in segments)
     total = dict(segments[-1]["headers"]).get("warc-segment-total-length")
     problem = None
-    if total is None or [segment["number"] for segment in segments] != list(range(1, len(segments) + 1)):
+    if not consistent:
+        problem = "the copies of a segment differ"
+    elif total is None or [segment["number"] for segment in segments] != list(range(1, len(segments) + 1)):
         problem = "a segment is missing"
     elif total.lstrip("0") != str(len(block)).lstrip("0"):
         problem = f"the segments hold {len(block)} bytes instead of {total}"

@@ -6,10 +6,17 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import takewhile
 from typing import BinaryIO
 from urllib.parse import quote
 
 _CRLF = b"\r\n"
+_LONGEST_HEAD = 16 << 20
+# No value of a Spark column can be longer.
+_LONGEST_BLOCK = 2**31 - 1
+_VERSION = re.compile(rb"WARC/[0-9.]+\s*")
+_LENGTH = re.compile(r"0*([0-9]{1,10})")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -37,28 +44,52 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n".encode() + block + 2 * _CRLF
 
 
-def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, by lower-case name, and the block of each record; one record is held at a time."""
-    for version in stream:
-        if not version.strip():
-            continue
-        if not version.startswith(b"WARC/"):
-            raise DamagedRecord("a record doesn't start with its version")
-        headers, name = {}, ""
-        while (line := stream.readline()).strip():
-            text = line.decode(errors="replace").rstrip(" \t\r\n")
-            if text[0] in " \t" and name:
-                headers[name] += " " + text.lstrip(" \t")
+def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+    """The headers, by lower-case name, the block and the problem of each record; one is held at a time.
+
+    Where a record's head is broken, that is one problem without headers or block, and reading goes
+    on at the next line that names a WARC version.
+    """
+    lines, skipping = iter(partial(stream.readline, _LONGEST_HEAD), b""), False
+    for line in lines:
+        if _VERSION.fullmatch(line):
+            try:
+                headers = _parse_headers(lines)
+                block = _read_block(stream, headers.get("content-length", ""))
+            except DamagedRecord as error:
+                skipping = True
+                yield {}, b"", str(error)
             else:
-                name, _, value = text.partition(":")
-                name = name.lower()
-                headers[name] = value.lstrip(" \t")
-        if not headers.get("content-length", "").isdecimal():
-            raise DamagedRecord("a record has no length")
-        block = stream.read(int(headers["content-length"]))
-        if len(block) < int(headers["content-length"]):
-            raise DamagedRecord("the archive ends within a record")
-        yield headers, block
+                skipping = False
+                yield headers, block, None
+        elif line.strip() and not skipping:
+            skipping = True
+            yield {}, b"", "a record doesn't start with its version"
+
+
+def _parse_headers(lines: Iterator[bytes]) -> dict[str, str]:
+    headers, name, size = {}, "", 0
+    for line in takewhile(bytes.strip, lines):
+        if (size := size + len(line)) >= _LONGEST_HEAD:
+            raise DamagedRecord("a record's head has no end")
+        text = line.decode(errors="replace").rstrip(" \t\r\n")
+        if text[0] in " \t" and name:
+            headers[name] += " " + text.lstrip(" \t")
+        else:
+            name, _, value = text.partition(":")
+            name = name.lower()
+            headers[name] = value.lstrip(" \t")
+    return headers
+
+
+def _read_block(stream: BinaryIO, declared: str) -> bytes:
+    digits = _LENGTH.fullmatch(declared)
+    if not digits or (length := int(digits[1])) > _LONGEST_BLOCK:
+        raise DamagedRecord("a record has no usable length")
+    block = stream.read(length)
+    if len(block) < length:
+        raise DamagedRecord("the archive ends within a record")
+    return block
 
 
 def format_response(payload: bytes | None, chunk_bytes: int | None) -> bytes:

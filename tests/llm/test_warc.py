@@ -1,4 +1,5 @@
 import gzip
+import io
 import random
 
 import pyarrow as pa
@@ -7,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheafwork.llm.warc import capture_index, read_warc, write_warc
-from sheafwork.llm.warc_format import DamagedRecord, format_record, format_response, response_payload, sha1_base32
+from sheafwork.llm.warc_format import (
+    DamagedRecord,
+    format_record,
+    format_response,
+    parse_records,
+    response_payload,
+    sha1_base32,
+)
 from tests.llm.corpora import CLASHING, prose, unordered
 
 
@@ -30,6 +38,31 @@ def test_chunk_extensions_and_trailers_are_skipped_and_broken_chunks_refused():
             response_payload(head + body)
 
 
+# Each of these is corrupted on purpose.
+BROKEN_RECORDS = {
+    "no version": b"noise\r\nmore noise\r\n\r\n",
+    "no length": b"WARC/1.1\r\nWARC-Type: response\r\n\r\nabc\r\n\r\n",
+    "negative length": b"WARC/1.1\r\nContent-Length: -1\r\n\r\nabc\r\n\r\n",
+    "length beyond memory": b"WARC/1.1\r\nContent-Length: 1000000000000\r\n\r\nabc\r\n\r\n",
+    "length beyond integers": b"WARC/1.1\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\nabc\r\n\r\n",
+    "endless head": b"WARC/1.1\r\nName: " + b"x" * (40 << 20) + b"\r\n",
+}
+
+
+@pytest.mark.parametrize("damage", BROKEN_RECORDS)
+def test_a_broken_head_is_one_problem_and_reading_goes_on(damage):
+    archive = format_record({}, b"before") + BROKEN_RECORDS[damage] + format_record({}, b"after")
+    found = [(block, bool(problem)) for _, block, problem in parse_records(io.BufferedReader(io.BytesIO(archive)))]
+    assert found == [(b"before", False), (b"", True), (b"after", False)]
+
+
+@given(st.lists(st.binary() | st.just(b"\r\nWARC/1.1\r\n\r\n")))
+@settings(deadline=None)
+def test_any_blocks_survive_their_records(blocks):
+    archive = io.BytesIO(b"".join(format_record({}, block) for block in blocks))
+    assert [record[1:] for record in parse_records(archive)] == [(block, None) for block in blocks]
+
+
 def test_pages_survive_segments_that_lie_in_different_files(spark, tmp_path):
     rng, folder = random.Random(7), str(tmp_path / "the archives")
     rows = [(n, f"https://example.org/{n}", f"{n} " + prose(rng, rng.randrange(300), "de")) for n in range(40)]
@@ -71,6 +104,7 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path):
     segments = [segment("good", 3, b"c", 3), segment("good", 2, b"b"), segment("good", 1, b"a")] * 2
     segments += [segment("gap", 1, b"a"), segment("gap", 3, b"c", 2), segment("open", 1, b"a")]
     segments += [segment("long", 1, b"a"), segment("long", 2, b"bb", 2)]
+    segments += [segment("torn", 1, b"a"), segment("torn", 2, b"b", 2), segment("torn", 2, b"c", 2)]
     forged = format_record({"WARC-Record-ID": "forged", "WARC-Payload-Digest": f"sha1:{sha1_base32(b'x')}"}, b"y")
     (tmp_path / "a.warc").write_bytes(b"".join(segments[::2]) + forged + forged[:-9])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(segments[1::2])))
@@ -81,6 +115,7 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path):
         "gap": "a segment is missing",
         "open": "a segment is missing",
         "long": "the segments hold 3 bytes instead of 2",
+        "torn": "the copies of a segment differ",
         "forged": "the payload doesn't match its digest",
     }
 
