@@ -9,7 +9,7 @@ First, each set is paired with one leader per prefix shingle, which connects suc
 number of pairs in proportion to its size. Then all remaining pairs are taken, but only between sets
 that are not yet connected. A link within a component changes no component, so the result is exact.
 
-Shingles are compared by 56 bits of their hash.
+Shingles are compared by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -177,15 +177,15 @@ def _shingles(texts: pa.Array, words: int) -> Keys:
 def _ordered_sets(docs: SimpleNamespace, shared: SimpleNamespace, similarity: Fraction) -> pa.RecordBatch:
     """Each document's shared shingles as ``tokens`` that sort from rare to common.
 
-    A token is the logarithm of the document count, followed by the hash. Unique shingles would come
-    first and match nothing, so only their number is kept: the size less the number of tokens. A
-    document with too few shared shingles to reach the threshold keeps no tokens.
+    A token is the logarithm of the document count, followed by the shingle's number. Unique shingles
+    would come first and match nothing, so they are only counted: the size less the number of tokens.
+    A document with too few shared shingles to reach the threshold keeps no tokens.
     """
     counts = np.bincount(shared.owner, minlength=len(docs.size))
     counts[counts * similarity.denominator < docs.size * similarity.numerator] = 0
     kept = counts[shared.owner] > 0
     frequency = np.ceil(3 * np.log2(shared.count[kept])).astype(np.int64)
-    tokens = frequency << 56 | (shared.key[kept] >> np.uint64(8)).view(np.int64)
+    tokens = frequency << 56 | shared.number[kept]
     ordered = list_array(tokens[np.lexsort((tokens, shared.owner[kept]))], offsets_of(counts))
     plain = {name: getattr(docs, name) for name in (*IDENTITY, "has_id", *_SET)}
     return pa.record_batch(plain | {"tokens": ordered})

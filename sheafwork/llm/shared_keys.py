@@ -2,7 +2,8 @@
 
 Most shingles or anchors of a corpus are unique, and can take part in no match. This finds the rest
 with two shuffles. A chunk of documents sends each of its keys to the key's bucket only once, with
-a count, so a key that is in a third of all documents is no hot key.
+a count, so a key that is in a third of all documents is no hot key. The bucket numbers its shared
+keys, and answers with these numbers, which are much shorter than the hashes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sheafwork.llm.arrays import numbers, runs
+from sheafwork.llm.arrays import numbers, owners, runs
 from sheafwork.llm.blocks import Records, bucket_count, bucket_of, per_chunk, per_target
 
 _CHUNK_BYTES = 4 << 20
@@ -46,24 +47,27 @@ def shared_keys(
         docs: Rows of :func:`sheafwork.llm.corpus.identified_bytes`.
         extract: Finds the keys of some texts.
         finish: Gets the documents' ``place``, ``variant``, ``has_id`` and ``per_document`` arrays, and
-            the shared keys' ``key``, ``owner``, corpus-wide ``count`` and ``per_key`` arrays.
+            the shared keys' ``owner``, corpus-wide ``count``, ``per_key`` arrays and ``number``, a small
+            positive integer that is the same for equal keys throughout the corpus, and only for them.
         schema: That of the rows which ``finish`` returns.
         expected_keys: Roughly how many keys there are; it only sizes the buckets.
         per_key, per_document: The NumPy types of the further arrays of :class:`Keys`.
     """
-    fields = {"key": "u8", "owner": "u2", **per_key}
-    counted, repeats = Records("counted", fields | {"count": "u4"}), Records("repeats", fields)
+    carried = {"owner": "u2", **per_key}
+    asked = Records("asked", {"low": "V6", "high": "u2", "copies": "u4", **carried})
+    answered = Records("answered", {"low": "V2", "high": "u2", "copies": "u4", "count": "u4", **carried})
+    repeats = Records("repeats", carried)
     documents = Records("documents", {"place": "i8", "variant": "i8", "has_id": "?", **per_document})
     buckets = bucket_count(docs.sparkSession, expected_keys)
 
     def scatter(chunk_id: int, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = extract(chunk["text"])
-        values = {"key": found.key, "owner": found.owner, **found.per_key}
+        values = {"owner": found.owner, **found.per_key}
         order = np.argsort(found.key, kind="stable")
-        starts, counts = runs(found.key[order])
-        first, further = _pick(values, order[starts]), _pick(values, np.delete(order, starts))
-        yield counted.pack(bucket_of(first["key"], buckets), chunk_id, **first, count=counts)
-        yield repeats.pack(chunk_id, chunk_id, **further)
+        starts, copies = runs(found.key[order])
+        keys, first = found.key[order[starts]], _pick(values, order[starts])
+        yield asked.pack(bucket_of(keys, buckets), chunk_id, **_split(keys), **first, copies=copies)
+        yield repeats.pack(chunk_id, chunk_id, **_pick(values, np.delete(order, starts)))
         place, variant, has_id = numbers(chunk, "place", "variant", "has_id")
         yield documents.pack(chunk_id, chunk_id, place=place, variant=variant, has_id=has_id, **found.per_document)
 
@@ -71,18 +75,20 @@ def shared_keys(
         if target >= buckets:
             yield from blocks.to_batches()
             return
-        records = counted.unpack(blocks)
-        order = np.argsort(records.key)
-        starts, lengths = runs(records.key[order])
-        totals = np.empty(len(order), np.int64)
-        totals[order] = np.repeat(np.add.reduceat(records.count[order], starts, dtype=np.int64), lengths)
-        answers = _pick(vars(records) | {"count": np.minimum(totals, 2**32 - 1)}, np.flatnonzero(totals > 1))
-        yield counted.pack(answers.pop("sender"), target, **answers)
+        records = asked.unpack(blocks)
+        key = np.unique(_joined(records), return_inverse=True)[1]
+        totals = np.minimum(np.bincount(key, records.copies), 2**32 - 1)
+        ranks = np.cumsum(totals > 1, dtype=np.uint32)
+        answers = _pick(vars(records) | _split(ranks[key]) | {"count": totals[key]}, np.flatnonzero(totals[key] > 1))
+        yield answered.pack(answers.pop("sender"), target, **answers)
 
     def gather(_: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
-        answers, further = counted.unpack(blocks), repeats.unpack(blocks)
-        further.count = answers.count[np.searchsorted(answers.key, further.key)]
-        shared = {name: np.concatenate([getattr(answers, name), getattr(further, name)]) for name in counted.fields}
+        answers, further = answered.unpack(blocks), repeats.unpack(blocks)
+        # Answers and repeats are both in the order of their keys, and every repeated key has an answer.
+        answer = np.append(np.arange(len(answers.copies)), owners(answers.copies - 1))
+        number = _joined(answers).astype(np.int64) * buckets + answers.sender
+        shared = {name: np.concatenate([getattr(answers, name), getattr(further, name)]) for name in carried}
+        shared |= {"number": number[answer], "count": answers.count[answer]}
         yield finish(documents.unpack(blocks), SimpleNamespace(**shared))
 
     return per_target(per_target(per_chunk(docs, _CHUNK_BYTES, scatter), count), gather, schema)
@@ -90,3 +96,15 @@ def shared_keys(
 
 def _pick(values: Mapping[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: array[rows] for name, array in values.items()}
+
+
+def _split(values: np.ndarray) -> dict[str, np.ndarray]:
+    """The two ``high`` bytes of integers and the ``low`` rest. Sorted high bytes form runs, which shuffles compress."""
+    parts = values.view([("low", f"V{values.itemsize - 2}"), ("high", "u2")])
+    return {"low": parts["low"], "high": parts["high"]}
+
+
+def _joined(records: SimpleNamespace) -> np.ndarray:
+    """The inverse of :func:`_split`."""
+    parts = np.rec.fromarrays([records.low, records.high])
+    return parts.view(f"u{parts.itemsize}", np.ndarray)

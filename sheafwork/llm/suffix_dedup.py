@@ -103,8 +103,8 @@ def remove_repeats(
 
 
 def _spans_by_document(docs: SimpleNamespace, shared: SimpleNamespace) -> pa.RecordBatch:
-    order = np.lexsort((shared.start, shared.owner))
-    spans = np.rec.fromarrays([shared.key, shared.count, shared.start, shared.size], _SPAN)[order]
+    order, anchors = np.lexsort((shared.start, shared.owner)), mix(shared.number.view(np.uint64))
+    spans = np.rec.fromarrays([anchors, shared.count, shared.start, shared.size], _SPAN)[order]
     owner, counts = np.unique(shared.owner, return_counts=True)
     return pa.record_batch(
         {"place": docs.place[owner], "variant": docs.variant[owner], "spans": binary_array(spans, offsets_of(counts))}
