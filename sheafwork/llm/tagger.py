@@ -50,15 +50,14 @@ class Tagger:
         for step in range(length):
             self.embedding.take(windows[step], axis=1, out=inputs[0, hidden:-1], mode="clip")
             self.embedding.take(windows[-1 - step], axis=1, out=inputs[1, hidden:-1], mode="clip")
-            gates = self.gates @ inputs
-            np.tanh(gates, out=gates)
-            logistic = gates[:, : 2 * hidden]
-            logistic *= 0.5
-            logistic += 0.5
+            gates = _squash(self.gates @ inputs)
+            shares = gates[:, : 2 * hidden]
+            shares *= 0.5
+            shares += 0.5
             before = cell - gates[:, 2 * hidden :]
             np.multiply(before, gates[:, :hidden], out=cell)
             cell += gates[:, 2 * hidden :]
-            squashed = np.tanh(cell)
+            squashed = _squash(cell)
             if tape is not None:
                 tape.append((inputs.copy(), gates, before, squashed))
             np.multiply(gates[:, hidden : 2 * hidden], squashed, out=state)
@@ -93,9 +92,9 @@ class Tagger:
         inputs, gates, before, squashed = map(np.stack, zip(*tape))
         forget, out, candidate = np.split(gates, 3, axis=2)
 
-        d_states, through_cell = self.output.mT @ d_scores, out * (1 - squashed**2)
-        slopes = 2 * before * forget * (1 - forget), 2 * squashed * out * (1 - out), (1 - forget) * (1 - candidate**2)
-        d_gates = np.concatenate(slopes, axis=2)
+        d_states, through_cell = self.output.mT @ d_scores, out * _slope(squashed)
+        d_forget, d_out = before * _slope(2 * forget - 1) / 2, squashed * _slope(2 * out - 1) / 2
+        d_gates = np.concatenate([d_forget, d_out, (1 - forget) * _slope(candidate)], axis=2)
         d_state, d_cell, recurrent = 0, 0, np.ascontiguousarray(self.gates[:, :, :hidden].mT)
         for step in reversed(range(len(windows))):
             d_state = d_state + d_states[step]
@@ -122,6 +121,19 @@ class Tagger:
                 weight -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
 
 
+def _squash(values: np.ndarray) -> np.ndarray:
+    """``x / sqrt(1 + x * x)``, which has the range of tanh and is several times cheaper on some processors."""
+    scale = values * values
+    scale += 1
+    return np.divide(values, np.sqrt(scale, out=scale), out=scale)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`_squash`, from its result."""
+    room = np.maximum(1 - squashed * squashed, 0)
+    return room * np.sqrt(room)
+
+
 def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss and its gradients for emissions and transitions, by the forward-backward algorithm."""
     length, count, batch = emissions.shape
