@@ -9,7 +9,7 @@ from sheafwork.functions.text import slips
 from sheafwork.operators.graph import connected_components
 from sheafwork.operators.model import base_attributes
 from sheafwork.operators.parsing import explode_records
-from sheafwork.operators.similarity import similar_sets
+from sheafwork.operators.similarity import similar_large_sets, similar_sets
 from sheafwork.operators.skew import lookup_join
 from sheafwork.operators.validation import unknown_headers
 from sheafwork.plans.consolidation import Consolidation
@@ -111,15 +111,9 @@ def _links(stems: DataFrame, values: DataFrame) -> DataFrame:
         .select("owner_a.stem", "owner_b.stem")
     )
 
-    # A column may hold any number of values, so it is represented by the least hash in each of 256 ranges.
-    sketches = (
-        lookup_join(values.where("value IS NOT NULL"), stems.select("stem"), "stem", "left_semi")
-        .groupBy("stem", F.shiftright("value", 56))
-        .agg(F.min("value").alias("value"))
-        .groupBy(F.col("stem").alias("owner"))
-        .agg(F.collect_list("value").alias("members"))
-    )
-    by_content = similar_sets(sketches, SIMILARITY_PERCENT).where(F.col("shared_count") >= MIN_SHARED_VALUES)
+    words = lookup_join(values.where("value IS NOT NULL"), stems.select("stem"), "stem", "left_semi")
+    alike = similar_large_sets(words.selectExpr("stem AS owner", "value AS member"), SIMILARITY_PERCENT)
+    by_content = alike.where(F.col("shared_count") >= MIN_SHARED_VALUES)
     return by_slip.union(by_name).union(by_content.select("owner_a", "owner_b")).toDF("node", "target")
 
 

@@ -36,7 +36,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     def owners(name: str) -> DataFrame:
         return owned.selectExpr(f"set_id AS set_{name}", f"owner AS {name}")
 
-    candidates = _candidate_pairs(distinct, percent)
+    candidates = _candidate_pairs(distinct.selectExpr("set_id", "size", "explode(members) AS member"), percent)
     unequal = (
         lookup_join(lookup_join(candidates, side("a"), "set_a"), side("b"), "set_b")
         .withColumn("shared_count", F.expr("bigint(size(array_intersect(members_a, members_b)))"))
@@ -64,14 +64,42 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def similar_large_sets(rows: DataFrame, percent: int) -> DataFrame:
+    """Like :func:`similar_sets`, for sets of any size: no set is ever gathered into one row.
+
+    Args:
+        rows: An ``owner`` and one ``member`` of its set. Repeats count once, and rows with a null not at all.
+        percent: The least Jaccard similarity, from 1 to 100.
+    """
+    distinct = rows.selectExpr("owner AS set_id", "member").dropna().distinct()
+    sizes = distinct.groupBy("set_id").agg(F.expr("count(*) AS size"))
+    members = materialize(lookup_join(distinct, sizes, "set_id"))
+    sought = lookup_join(
+        members.selectExpr("set_id AS set_a", "member"), _candidate_pairs(members, percent), "set_a", "inner"
+    )
+    return (
+        lookup_join(sought, members.selectExpr("set_id AS set_b", "member"), ["set_b", "member"], "left_semi")
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg(F.expr("count(*) AS shared_count"))
+        .withColumn("union_count", F.expr("size_a + size_b - shared_count"))
+        .where(f"shared_count * 100 >= union_count * {percent}")
+        .selectExpr(
+            "least(set_a, set_b) AS owner_a",
+            "greatest(set_a, set_b) AS owner_b",
+            "shared_count",
+            "union_count",
+            "shared_count / union_count AS similarity",
+        )
+    )
+
+
+def _candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different sets that may be similar, by prefix filtering.
 
     With members ranked rarest first, two similar sets share a member early in both rankings
     (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A member that
     very many sets hold ranks last, and so brings up hardly any pair that isn't a result.
     """
-    members = sets.selectExpr("set_id", "size", "explode(members) AS member")
     shared = members.groupBy("member").count().where("count > 1")
     ranked = lookup_join(members, shared, "member", "inner").withColumn(
         "remaining",

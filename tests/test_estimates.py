@@ -201,6 +201,28 @@ def test_slips_empty_columns_and_shared_values_find_their_group(spark, tmp_path)
     )
 
 
+def test_columns_of_many_values_are_compared_by_all_of_them(spark, tmp_path):
+    # Each pair of columns holds 4,000 made-up values, and shares 55 percent, just half, or one value less.
+    shared = {("Barcode", "Tube"): 2200, ("Lot", "Reagent"): 2000, ("Slide", "Cassette"): 1999}
+    tables = submissions(
+        *(
+            f"Component,{name}\n" + "\n".join(f"Sample,{first}-{n}" for n in [*held, *held[:50]])
+            for (first, second), count in shared.items()
+            for name, held in ((first, range(3000)), (second, range(3000 - count, 4000)))
+        )
+    )
+    result = group_custom_headers(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(
+        result.select("header_name", "group_id"),
+        [
+            *((name, "barcode") for name in ("Barcode", "Tube")),
+            *((name, "lot") for name in ("Lot", "Reagent")),
+            ("Slide", "slide"),
+            ("Cassette", "cassette"),
+        ],
+    )
+
+
 def test_corrections_in_the_submission_form_teach_jargon(spark, tmp_path):
     tables = submissions("Component,Method\nSample,LN2\nSample,ffpe", model={"Sample": "Method"})
     tables["data_model"].append({"model_row": 2, "attribute_name": "Method", "valid_values": "Frozen, Fixed"})
