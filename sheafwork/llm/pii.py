@@ -1,9 +1,9 @@
 """Find and redact personal data: standard spellings by patterns, all others by a character-level tagger.
 
-The tagger reads every character, in overlapping windows. Each window is decoded. Where windows
-find anything, they and their neighbours are reconciled: each character takes its scores from the
-window in which it has the most context, and the whole stretch is decoded as one sequence. A span
-therefore comes out the same wherever the windows happen to cut it.
+The tagger reads every character, in overlapping windows, and each character takes its scores from
+the window in which it has the most context. The spans are those of the best path through a whole
+text's scores: the paths' scores are carried forward over every cut between windows, and the chosen
+tags back.
 """
 
 from __future__ import annotations
@@ -79,13 +79,12 @@ def tagged_spans(texts: list[str], model: PiiModel) -> list[list[Span]]:
     owner, position = owners(counts), ranges(0, counts) * STRIDE
     windows = sliding_window_view(stream, STRIDE + 2 * MARGIN)[origins[owner] + position]
 
-    flagged = np.concatenate([model.tagger.finds_spans(scores) for scores in _scores(windows, model.tagger)])
-    wanted, continues = flagged.copy(), owner[1:] == owner[:-1]
-    wanted[1:] |= flagged[:-1] & continues
-    wanted[:-1] |= flagged[1:] & continues
-    rows = np.flatnonzero(wanted)
+    continues = np.append(owner[1:] == owner[:-1], False)
+    paths = _decoded(windows, continues, model.tagger)
+    rows = np.array(sorted(paths), np.int64)
     firsts, sizes = runs(owner[rows], rows - np.arange(len(rows)))
-    for first, tags in zip(rows[firsts], _reconciled(windows[rows], sizes, model.tagger)):
+    for first, size in zip(rows[firsts], sizes):
+        tags = np.concatenate([paths[row] for row in range(first, first + size)])
         for start, length in zip(*runs(tags)):
             if tags[start]:
                 at = int(position[first] + start)
@@ -93,26 +92,34 @@ def tagged_spans(texts: list[str], model: PiiModel) -> list[list[Span]]:
     return found
 
 
-def _scores(windows: np.ndarray, tagger: Tagger) -> Iterator[np.ndarray]:
-    """Batch by batch, the tags' scores for the characters between the windows' margins."""
-    for batch in np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE)):
-        by_time = np.ascontiguousarray(batch.T, np.intp)
-        scores = tagger.emissions(by_time)[MARGIN:-MARGIN]
-        np.copyto(scores[:, 1:], _IMPOSSIBLE, where=by_time[MARGIN:-MARGIN, None] == PADDING)
-        yield scores
-
-
-def _reconciled(windows: np.ndarray, sizes: np.ndarray, tagger: Tagger) -> list[np.ndarray]:
-    """The tags of each stretch of so many consecutive windows, decoded as one sequence."""
-    if not len(windows):
-        return []
-    scores = np.concatenate(list(_scores(windows, tagger)), axis=2)
-    firsts, tags = offsets_of(sizes), {}
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        stitched = np.concatenate([scores[:, :, firsts[alike] + step] for step in range(size)])
-        tags.update(zip(alike, tagger.best_paths(stitched).T))
-    return [tags[stretch] for stretch in range(len(sizes))]
+def _scores(windows: np.ndarray, tagger: Tagger) -> np.ndarray:
+    """The tags' scores for the characters between the windows' margins."""
+    by_time = np.ascontiguousarray(windows.T, np.intp)
+    scores = tagger.emissions(by_time)[MARGIN:-MARGIN]
+    np.copyto(scores[:, 1:], _IMPOSSIBLE, where=by_time[MARGIN:-MARGIN, None] == PADDING)
+    return scores
+
+
+def _decoded(windows: np.ndarray, continues: np.ndarray, tagger: Tagger) -> dict[int, np.ndarray]:
+    """By window, the tags of the best path through each whole text. Windows that are left out have only tag 0."""
+    entries, flagged = tagger.fresh_entries(len(windows)), np.zeros(len(windows), bool)
+    for rows in _batched(np.arange(len(windows))):
+        flagged[rows] = tagger.finds_spans(_scores(windows[rows], tagger), entries[:, rows[0] :], continues[rows])
+
+    # The way back starts wherever a span may end, and follows it through all the windows that it reaches.
+    paths, following, pending = {}, np.zeros(len(windows), np.int64), np.flatnonzero(flagged)
+    while len(pending):
+        assumed = following.copy()
+        for rows in _batched(pending):
+            tags = tagger.best_paths(_scores(windows[rows], tagger), entries.take(rows, axis=1), assumed[rows])
+            paths.update(zip(rows, tags.T))
+            following[rows - 1] = tags[0] * continues[rows - 1]
+        pending = np.flatnonzero(following != assumed)
+    return paths
+
+
+def _batched(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, -(-len(rows) // _WINDOWS_AT_ONCE))
 
 
 def _text_chunks(batches: Iterator[pa.Array]) -> Iterator[list[str | None]]:

@@ -64,26 +64,57 @@ class Tagger:
             np.matmul(self.output, state, out=scores[step])
         return scores[:, 0] + scores[::-1, 1]
 
-    def finds_spans(self, emissions: np.ndarray) -> np.ndarray:
-        """Whether the best path through each window has any tag but 0: Viterbi without the way back."""
-        gains, transitions = emissions - emissions[:, :1], (self.transitions - self.transitions[0, 0])[:, :, None]
-        best = transitions[0] + gains[0]
-        for gain in gains[1:]:
-            best = (best[:, None] + transitions).max(axis=0) + gain
-        return (best + transitions[:, 0]).max(axis=0) > 0
-
-    def best_paths(self, emissions: np.ndarray) -> np.ndarray:
-        """The most probable tags of each sequence, which is entered from tag 0 and left for it."""
-        best = np.empty_like(emissions)
-        best[0] = self.transitions[0][:, None] + emissions[0]
-        for step in range(1, len(emissions)):
-            best[step] = (best[step - 1][:, None] + self.transitions[:, :, None]).max(axis=0) + emissions[step]
-            best[step] -= best[step, 0].copy()
-        paths = np.zeros((len(emissions) + 1, emissions.shape[2]), np.int64)
+    def fresh_entries(self, count: int) -> np.ndarray:
+        """The score of each tag just before so many windows, if they are entered from tag 0."""
+        entries = np.zeros((len(self.transitions), count), self.transitions.dtype)
+        entries[1:] = -np.inf
+        return entries
+
+    def finds_spans(
+        self, emissions: np.ndarray, entries: np.ndarray | None = None, continues: np.ndarray | bool = False
+    ) -> np.ndarray:
+        """Whether the best path that leaves each window for tag 0 has another tag in it: Viterbi without the way back.
+
+        Where a window's sequence ``continues``, its last scores are written to the next column of
+        ``entries``. The next window is then scored again from these, for as long as that changes anything.
+        """
+        best, pending = self._best_scores(emissions, entries), np.flatnonzero(continues)
+        while len(pending):
+            entries[:, pending + 1] = best[-1][:, pending]
+            pending = pending[pending + 1 < len(continues)] + 1
+            scores = entries[:, pending]
+            for known, emitted in zip(best, emissions):
+                scores = self._advanced(scores, emitted[:, pending])
+                changed = (scores != known[:, pending]).any(axis=0)
+                pending, scores = pending[changed], scores[:, changed]
+                if not len(pending):
+                    break
+                known[:, pending] = scores
+            pending = pending[continues[pending]]
+        return (best.max(axis=0) + self.transitions[:, :1]).argmax(axis=0) > 0
+
+    def best_paths(
+        self, emissions: np.ndarray, entries: np.ndarray | None = None, following: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """The most probable tags of each window between its ``entries`` and the ``following`` tag, by default tag 0."""
+        best = self._best_scores(emissions, entries)
+        paths = np.full((len(emissions) + 1, emissions.shape[2]), following, np.int64)
         for step in reversed(range(len(emissions))):
             paths[step] = (best[step] + self.transitions[:, paths[step + 1]]).argmax(axis=0)
         return paths[:-1]
 
+    def _best_scores(self, emissions: np.ndarray, entries: np.ndarray | None) -> np.ndarray:
+        """The score of the best path to each tag at each place, less that of the best path to tag 0."""
+        best, count = np.empty_like(emissions), emissions.shape[2]
+        scores = self.fresh_entries(count) if entries is None else entries[:, :count]
+        for step, emitted in enumerate(emissions):
+            best[step] = scores = self._advanced(scores, emitted)
+        return best
+
+    def _advanced(self, scores: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+        scores = (scores[:, None] + self.transitions[:, :, None]).max(axis=0) + emitted
+        return scores - scores[0]
+
     def loss_and_gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The mean negative log-likelihood of the windows' tags, and its gradient for every weight."""
         tape, hidden = [], self.output.shape[2]

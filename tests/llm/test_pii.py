@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sheafwork.llm.pii import STRIDE, find_pii, redact_pii, tagged_spans
+from sheafwork.llm.arrays import runs
+from sheafwork.llm.pii import MARGIN, STRIDE, find_pii, redact_pii, tagged_spans
 from sheafwork.llm.pii_patterns import luhn_sum, pattern_spans
-from sheafwork.llm.pii_training import SPELLINGS, invent, train_tagger, weak_labels
-from sheafwork.llm.tagger import Tagger
+from sheafwork.llm.pii_training import SPELLINGS, PiiModel, invent, train_tagger, weak_labels
+from sheafwork.llm.tagger import PADDING, Tagger, symbols
 from tests.llm.corpora import documents, odd_rows, prose, unordered
 
 PLAIN_PATTERNS = {
@@ -95,6 +96,41 @@ def test_a_span_is_the_same_wherever_the_windows_cut_it(model):
     assert found == [[("phone", start, start + 14)] for start in starts]
 
 
+def test_all_spellings_across_a_cut_equal_a_decode_of_the_whole_text(model):
+    rng, texts = random.Random(18), []
+    for kind, spellings in SPELLINGS.items():
+        for value in (invent(kind, spelling, rng) for spelling in spellings * 3):
+            for start in range(STRIDE - len(value), STRIDE + 1):
+                texts.append(f"{prose(rng, 100)[: start - 1]} {value} {prose(rng, 100)}"[: 2 * STRIDE])
+    padded = np.stack([np.pad(symbols(text), MARGIN, constant_values=PADDING) for text in texts], axis=1)
+    scores = [model.tagger.emissions(padded[at : at + STRIDE + 2 * MARGIN])[MARGIN:-MARGIN] for at in (0, STRIDE)]
+    expected = [
+        [(model.kinds[tags[start] - 1], start, start + length) for start, length in zip(*runs(tags)) if tags[start]]
+        for tags in model.tagger.best_paths(np.concatenate(scores)).T
+    ]
+    differing = sum(found != whole for found, whole in zip(tagged_spans(texts, model), expected, strict=True))
+    assert differing == 0, f"{differing} of {len(texts)} texts"
+
+
+@pytest.mark.parametrize("windows_at_once", [1, 3, 1000])
+def test_a_span_that_wins_only_as_a_whole_is_found(monkeypatch, windows_at_once):
+    # Entering and leaving a span cost 8 together, which takes nine sevens or over 800 eights.
+    tagger, gains = Tagger.untrained(2, 2, 2, np.random.default_rng(0)), np.full(PADDING + 1, -5, np.float32)
+    tagger.transitions, gains[[ord("7"), ord("8")]] = np.float32([[0, -4], [-4, 0]]), (1, 0.01)
+    monkeypatch.setattr(tagger, "emissions", lambda windows: np.stack([0 * gains[windows], gains[windows]], axis=1))
+    monkeypatch.setattr("sheafwork.llm.pii._WINDOWS_AT_ONCE", windows_at_once)
+    start = STRIDE - 5
+    expected = {
+        "x" * start + "7" * 10 + "x": [("phone", start, start + 10)],
+        "x" * start + "8" * 1000: [("phone", start, start + 1000)],
+        "x" * start + "8" * 700: [],
+        "x" * start + "7" * 5: [],
+        "7" * 5: [],
+        "7" * 10: [("phone", 0, 10)],
+    }
+    assert tagged_spans(list(expected), PiiModel(tagger, ("phone",))) == list(expected.values())
+
+
 def test_redaction_touches_nothing_else(spark, model):
     rows = [(1, "😀 a@b.co the +1.20.30.40.500 he (555) 010-4477 ing"), *odd_rows()]
     docs = documents(spark, rows)
