@@ -9,8 +9,7 @@ No task and no single machine holds the model. Word pairs are hashed into cells
 buckets, so a very frequent word or pair is one record wherever it goes. A Gibbs sweep reseats the
 dishes of every cell, adds up their tables per word, and reseats the parent.
 
-Words are told apart by a 64-bit hash. When scoring, a pair is known by its cell and 32 further
-bits, so about one unseen pair in 10,000 is taken for a seen one, at any size of corpus.
+Words and pairs are told apart by 64-bit hashes, the same when they are counted and when they are scored.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ _CHUNK_BYTES = 8 << 20
 
 # What training keeps and exchanges. A pair that occurs once always has one table, so it needs no sampling.
 _DISHES = Records("dishes", {"context": "u8", "word": "u8", "count": "u8"})
-_SINGLES = Records("singles", {"fingerprint": "u4"})
+_SINGLES = Records("singles", {"packed_keys": "u8"})
 _WORDS = Records("words", {"word": "u8", "count": "u8", "as_context": "u8", "as_dish": "u8"})
 _TALLIES = Records("tallies", {"word": "u8", "as_context": "u8", "as_dish": "u8"})
 _WEIGHTS = Records("weights", {"opening": "f4", "dish": "f4"})
@@ -45,12 +44,12 @@ _TABLES = Records("tables", {"tables": "u8"})
 _PARENT = Records("parent", {"as_context": "f4", "seated": "f4"})
 _TOTALS = Records("totals", {"tokens": ">u8", "words": ">u8", "customers": ">u8", "tables": ">u8"})
 # The finished model. Per word and sample, a prediction has the word's back-off weight and parent probability.
-_PAIRS = Records("pairs", {"fingerprint": "u4", "seated": "f4"})
+_PAIRS = Records("pairs", {"packed_keys": "u8", "seated": "f4"})
 _VOCABULARY = Records("vocabulary", {"word": "u8", "count": "u8"})
 _PREDICTIONS = Records("predictions", {"back_off": "f4", "parent": "f4"})
 # What a chunk asks when it is scored, what it keeps meanwhile, and the answers, which come in the order asked.
 _ASKED_WORDS = Records("asked words", {"word": "u8"})
-_ASKED_PAIRS = Records("asked pairs", {"fingerprint": "u4"})
+_ASKED_PAIRS = Records("asked pairs", {"key": "u8"})
 _DOCUMENTS = Records("documents", {"place": "i8", "has_id": "?", "length": "i8"})
 _TOKENS = Records("tokens", {"packed": "u1"})
 _COUNTS = Records("counts", {"count": "u8"})
@@ -197,6 +196,15 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(contexts * ODD + words)
 
 
+def _packed(keys: np.ndarray) -> np.ndarray:
+    """All keys of a cell as their differences, byte place by byte place, so that sorted keys compress without loss."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.ravel().view(np.uint64)
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    return np.cumsum(packed.view(np.uint8).reshape(8, -1).T.ravel().view(np.uint64))
+
+
 def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The key, context, word and summed count of each distinct pair, by key."""
     keys = _pair_keys(contexts, words)
@@ -229,7 +237,7 @@ def _open_cell(layout: _Layout, cell: int, blocks: pa.Table) -> Iterator[pa.Reco
     arrived = _DISHES.unpack(blocks)
     keys, contexts, words, counts = _distinct_pairs(arrived.context, arrived.word, arrived.count)
     once, nothing = counts == 1, np.zeros(len(keys), bool)
-    yield _SINGLES.pack(cell, cell, fingerprint=keys[once])
+    yield _SINGLES.pack(cell, cell, packed_keys=_packed(keys[once]))
     yield _DISHES.pack(cell, cell, context=contexts[~once], word=words[~once], count=counts[~once])
     yield _tallies(layout, cell, contexts[~once], words[~once], ~nothing[~once])
     word, count, as_context, as_dish = sum_by_key(
@@ -289,11 +297,11 @@ def _average(
 ) -> Iterator[pa.RecordBatch]:
     """Reduce the samples to the terms of the predictive probability."""
     if target < layout.cells:
-        dishes, singles = _DISHES.unpack(blocks), _SINGLES.unpack(blocks).fingerprint
+        dishes, singles = _DISHES.unpack(blocks), _unpacked(_SINGLES.unpack(blocks).packed_keys)
         tables = _TABLES.unpack(blocks).tables.reshape(sampler.samples, -1).mean(axis=0)
-        fingerprints = np.append(singles, _pair_keys(dishes.context, dishes.word).astype(np.uint32))
+        keys = np.append(singles, _pair_keys(dishes.context, dishes.word))
         seated = np.append(np.full(len(singles), 1 - sampler.discount), dishes.count - sampler.discount * tables)
-        yield _PAIRS.pack(target, target, fingerprint=fingerprints, seated=seated)
+        yield _PAIRS.pack(target, target, packed_keys=_packed(keys), seated=seated)
         return
     (words, counts, *_), samples = _summed_words(blocks), _PARENT.unpack(blocks)
     tables, seated = (values.reshape(sampler.samples, -1).T for values in (samples.as_context, samples.seated))
@@ -308,7 +316,7 @@ def _ask(layout: _Layout, chunk_id: int, chunk: pa.RecordBatch) -> Iterator[pa.R
     pairs = np.sort(_pair_keys(np.roll(tokens, 1), tokens))
     pairs = pairs[runs(pairs)[0]]
     yield _ASKED_WORDS.pack(layout.bucket(words), chunk_id, word=words)
-    yield _ASKED_PAIRS.pack(layout.cell(pairs), chunk_id, fingerprint=pairs)
+    yield _ASKED_PAIRS.pack(layout.cell(pairs), chunk_id, key=pairs)
 
     place, has_id = numbers(chunk, "place", "has_id")
     packed = np.frombuffer(pa.compress(numbered.astype(np.uint32).tobytes(), "zstd"), np.uint8)
@@ -325,7 +333,7 @@ def _find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
 def _answer(layout: _Layout, unknown_word: list[float], target: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
     if target < layout.cells:
         pairs, asked = _PAIRS.unpack(blocks), _ASKED_PAIRS.unpack(blocks)
-        seated = np.append(pairs.seated, 0)[_find(pairs.fingerprint, asked.fingerprint)]
+        seated = np.append(pairs.seated, 0)[_find(_unpacked(pairs.packed_keys), asked.key)]
         yield _SEATED.pack(asked.sender, target, seated=seated)
     elif target < layout.cells + layout.buckets:
         words, predictions, asked = (records.unpack(blocks) for records in (_VOCABULARY, _PREDICTIONS, _ASKED_WORDS))
@@ -345,8 +353,7 @@ def _score(add_one_total: int, strength: float, _: int, blocks: pa.Table) -> Ite
     pair = np.unique(_pair_keys(words[context], words[word]), return_inverse=True)[1]
 
     back_off, parent = (values.reshape(len(words), -1) for values in (predictions.back_off, predictions.parent))
-    # What the back-off leaves is a bound that matters only for a mistaken fingerprint.
-    own = np.minimum(_SEATED.unpack(blocks).seated[pair] / (strength + counts)[context], 1 - back_off.mean(1)[context])
+    own = _SEATED.unpack(blocks).seated[pair] / (strength + counts)[context]
     inherited = np.einsum("ts,ts->t", back_off.take(context, axis=0), parent.take(word, axis=0)) / back_off.shape[1]
     yield pa.record_batch(
         {

@@ -4,9 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sheafwork.llm.language_model import Sampler, fit_language_model, score_documents
+from sheafwork.llm.arrays import word_hashes
+from sheafwork.llm.language_model import Sampler, _pair_keys, fit_language_model, score_documents
 from sheafwork.llm.seating import ROOM, draw_opening_weights, draw_tables, log_stirling_numbers
 from tests.llm.corpora import documents, odd_rows, prose, unordered
 
@@ -72,6 +74,24 @@ def test_probabilities_follow_the_formula_where_only_one_seating_is_possible(spa
     )
 
 
+def test_pairs_whose_keys_agree_in_32_bits_are_told_apart(spark):
+    words = [f"w{n}" for n in range(300_000)]
+    hashes, _ = word_hashes(pa.array(["a", *words]))
+    low_bits = _pair_keys(hashes[:1], hashes[1:]).astype(np.uint32)
+    order = np.argsort(low_bits, kind="stable")
+    twins = [(words[order[at]], words[order[at + 1]]) for at in np.flatnonzero(np.diff(low_bits[order]) == 0)]
+    (single, frequent), (seen, unseen) = twins[:2]
+
+    # So little text makes one cell, and with next to no smoothing a probability is a share of the counts.
+    sampler = Sampler(discount=1e-4, strength=1e-4, burn_in=0, samples=1)
+    training = list(enumerate(f"a {word}" for word in [single, seen, *[frequent] * 4]))
+    model = fit_language_model(documents(spark, training), sampler, passes=1)
+    assert model.layout.cells == 1
+    asked = list(enumerate(f"a {word}" for word in [single, frequent, seen, unseen]))
+    scored = sorted(score_documents(documents(spark, asked), model, passes=1).collect())
+    assert [10**row.score for row in scored] == pytest.approx([1 / 6, 4 / 6, 1 / 6, 0], abs=1e-3)
+
+
 def test_held_out_perplexity_is_near_that_of_the_source(spark):
     rng = random.Random(14)
 
