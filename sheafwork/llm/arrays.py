@@ -55,6 +55,34 @@ def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(value[order], starts, dtype=np.int64) for value in values)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in ascending order, and where each came from.
+
+    Positions ride in the low bits, since sorting values is several times faster than ``argsort``.
+    The few hashes that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return hashes.take(mended), order.take(mended)
+    return hashes, order
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the index among them of each given one."""
+    hashes, order = sort_hashes(hashes)
+    starts, lengths = runs(hashes)
+    numbered = np.empty(len(order), np.int32)
+    numbered[order] = owners(lengths)
+    return hashes.take(starts), numbered
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -14,6 +14,7 @@ Words and pairs are told apart by 64-bit hashes, the same when they are counted
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,8 +25,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafwork.llm.arrays import ODD, mix, numbers, offsets_of, piece_sums, runs, sum_by_key, word_hashes
-from sheafwork.llm.blocks import Records, bucket_count, bucket_of, freeing_shuffles, per_chunk, per_target
+from sheafwork.llm.arrays import (
+    ODD,
+    chunks,
+    mix,
+    number_hashes,
+    numbers,
+    offsets_of,
+    piece_sums,
+    portions,
+    runs,
+    sort_hashes,
+    word_hashes,
+)
+from sheafwork.llm.blocks import BLOCKS, Records, bucket_count, bucket_of, freeing_shuffles, per_chunk, per_target
 from sheafwork.llm.corpus import IDENTITY, identified_bytes, restored_id, text_bytes
 from sheafwork.llm.seating import draw_opening_weights, draw_tables, log_stirling_numbers
 from sheafwork.sources.scratch import Stored, materialize
@@ -33,13 +46,21 @@ from sheafwork.sources.scratch import Stored, materialize
 _END = np.uint64(0)
 _BYTES_PER_WORD = 6
 _CHUNK_BYTES = 8 << 20
+# So much text is tokenised at once that the arrays in between stay in the processor's cache.
+_CACHED_BYTES = 256 << 10
+# Beyond so many cells, they grow in size as well as in number, up to so many times the usual size.
+_MANY_CELLS, _MOST_GROWTH = 256, 4
 
 # What training keeps and exchanges. A pair that occurs once always has one table, so it needs no sampling.
-_DISHES = Records("dishes", {"context": "u8", "word": "u8", "count": "u8"})
+# During the sweeps a word goes by its number within a cell, or by its seat within its bucket.
+_COUNTED = Records("counted", {"context": "u8", "word": "u8", "count": "u4"})
+_DISHES = Records("dishes", {"context": "i4", "word": "i4", "count": "u8"})
+_DISH_KEYS = Records("dish keys", {"packed_keys": "u8", "count": "u8"})
 _SINGLES = Records("singles", {"packed_keys": "u8"})
-_WORDS = Records("words", {"word": "u8", "count": "u8", "as_context": "u8", "as_dish": "u8"})
-_TALLIES = Records("tallies", {"word": "u8", "as_context": "u8", "as_dish": "u8"})
-_WEIGHTS = Records("weights", {"opening": "f4", "dish": "f4"})
+_WORDS = Records("words", {"word": "u8", "count": "i8", "as_context": "i8", "as_dish": "i8"})
+_FIRST_TALLIES = Records("first tallies", {"word": "u8", "as_context": "u4", "as_dish": "u4"})
+_TALLIES = Records("tallies", {"seat": "i4", "as_context": "i8", "as_dish": "i8"})
+_WEIGHTS = Records("weights", {"seat": "i4", "opening": "f4", "dish": "f4"})
 _TABLES = Records("tables", {"tables": "u8"})
 _PARENT = Records("parent", {"as_context": "f4", "seated": "f4"})
 _TOTALS = Records("totals", {"tokens": ">u8", "words": ">u8", "customers": ">u8", "tables": ">u8"})
@@ -82,6 +103,12 @@ class _Layout:
     cells: int
     buckets: int
 
+    @classmethod
+    def grown(cls, cells: int, buckets: int) -> _Layout:
+        """Every cell has a block for every bucket, so where there are many, fewer and larger ones are taken."""
+        growth = min(max(1, math.sqrt(cells / _MANY_CELLS)), _MOST_GROWTH)
+        return cls(math.ceil(cells / growth), math.ceil(buckets / growth))
+
     def cell(self, pairs: np.ndarray) -> np.ndarray:
         return bucket_of(pairs, self.cells)
 
@@ -97,6 +124,7 @@ class LanguageModel:
     layout: _Layout
     tokens: int
     words: int
+    discount: float
     strength: float
     unknown_word: list[float]
 
@@ -115,15 +143,17 @@ def fit_language_model(
             scratch space that is needed at once and changes no result.
     """
     spark, expected = docs.sparkSession, text_bytes(docs, text_col) / _BYTES_PER_WORD
-    layout = _Layout(bucket_count(spark, expected), bucket_count(spark, expected / 4))
+    layout = _Layout.grown(bucket_count(spark, expected), bucket_count(spark, expected / 4))
     texts = identified_bytes(docs, id_col, text_col)
     with freeing_shuffles(spark):
         counted = []
         for part in range(passes):
-            pairs = per_chunk(texts, _CHUNK_BYTES, partial(_count_pairs, layout, part, passes))
+            # Counts add up alike however a task cuts its texts, so these need no order.
+            pairs = texts.select("text").mapInArrow(partial(_count_pairs, layout, part, passes), BLOCKS)
             counted.append(Stored(per_target(per_target(pairs, partial(_open_cell, layout)), _gather_words)))
         counts = reduce(DataFrame.union, (part.rows for part in counted))
-        samples = _sample(counts, layout, sampler)
+        words = Stored(per_target(_only(counts, _WORDS), _gather_words))
+        samples = _sample(counts, words.rows, layout, sampler)
 
         totals = [sample.measured for sample in samples]
         scales = [1 / (sampler.parent_strength + total["customers"]) for total in totals]
@@ -132,11 +162,13 @@ def fit_language_model(
             for scale, total in zip(scales, totals)
         ]
         seatings = (_only(sample.rows, _TABLES, _PARENT) for sample in samples)
-        kept = reduce(DataFrame.union, seatings, _only(counts, _DISHES, _SINGLES, _WORDS))
-        blocks = materialize(per_target(kept, partial(_average, layout, sampler, scales, unknown_word)))
-    for stored in counted + samples:
+        kept = reduce(DataFrame.union, seatings, _only(counts, _DISH_KEYS).union(words.rows))
+        averaged = per_target(kept, partial(_average, layout, sampler, scales, unknown_word))
+        blocks = materialize(averaged.union(_only(counts, _SINGLES)))
+    for stored in (*counted, words, *samples):
         stored.release()
-    return LanguageModel(blocks, layout, totals[0]["tokens"], totals[0]["words"], sampler.strength, unknown_word)
+    sizes = totals[0]["tokens"], totals[0]["words"]
+    return LanguageModel(blocks, layout, *sizes, sampler.discount, sampler.strength, unknown_word)
 
 
 def score_documents(
@@ -154,7 +186,8 @@ def score_documents(
         for part in range(passes):
             own = texts.where(F.pmod(F.xxhash64(*IDENTITY), passes) == part)
             questions = per_chunk(own, _CHUNK_BYTES, partial(_ask, layout))
-            answers = per_target(questions.union(model.blocks), partial(_answer, layout, model.unknown_word))
+            answer = partial(_answer, layout, model.discount, model.unknown_word)
+            answers = per_target(questions.union(model.blocks), answer)
             score = partial(_score, model.tokens + model.words + 1, model.strength)
             scored.append(materialize(per_target(answers, score, _SCORES)))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
@@ -162,15 +195,15 @@ def score_documents(
     return rows.select(restored_id(), "n_tokens", "n_known", "base_score", "score", perplexity)
 
 
-def _sample(counts: DataFrame, layout: _Layout, sampler: Sampler) -> list[Stored]:
+def _sample(counts: DataFrame, words: DataFrame, layout: _Layout, sampler: Sampler) -> list[Stored]:
     """Run the chain from one table per dish. Each sweep is stored, so a lost executor costs only its tasks."""
     stirling, parent_stirling = log_stirling_numbers(sampler.discount), log_stirling_numbers(sampler.parent_discount)
     totals = {name: _TOTALS.total(name) for name in _TOTALS.fields}
     rng, states = np.random.default_rng(sampler.seed), []
-    tallies, parent_weight = _only(counts, _TALLIES), sampler.parent_discount
+    tallies, parent_weight = _only(counts, _FIRST_TALLIES), sampler.parent_discount
     for sweep in range(sampler.burn_in + sampler.samples + 1):
         seat_parent = partial(_seat_parent, layout, sampler, sweep, parent_stirling, parent_weight)
-        states.append(Stored(per_target(tallies.union(_only(counts, _WORDS)), seat_parent), **totals))
+        states.append(Stored(per_target(tallies.union(words), seat_parent), **totals))
         if len(states) > sampler.samples:
             states.pop(0).release()
 
@@ -186,10 +219,11 @@ def _only(blocks: DataFrame, *kinds: Records) -> DataFrame:
     return blocks.where(F.col("kind").isin([records.kind for records in kinds]))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of the texts, and their number per text. Each token's context is the one before it, cyclically."""
-    hashes, lengths = word_hashes(texts)
-    return np.insert(hashes, offsets_of(lengths)[1:], _END), lengths + 1
+def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, their tokens and their number per text. A context is the token before, cyclically."""
+    for rows in portions(pc.binary_length(texts).to_numpy() + 1, _CACHED_BYTES):
+        hashes, lengths = word_hashes(texts[rows])
+        yield np.insert(hashes, offsets_of(lengths)[1:], _END), lengths + 1
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -205,56 +239,57 @@ def _unpacked(packed: np.ndarray) -> np.ndarray:
     return np.cumsum(packed.view(np.uint8).reshape(8, -1).T.ravel().view(np.uint64))
 
 
-def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The key, context, word and summed count of each distinct pair, by key."""
-    keys = _pair_keys(contexts, words)
-    order = np.argsort(keys)
-    starts, _ = runs(keys[order])
-    first = order[starts]
-    return keys[first], contexts[first], words[first], np.add.reduceat(counts[order], starts, dtype=np.int64)
-
-
-def _tallies(layout: _Layout, cell: int, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray) -> pa.RecordBatch:
-    """Per word of a cell, the tables in its own restaurant and the tables that serve it."""
-    nothing = np.zeros_like(tables)
-    word, as_context, as_dish = sum_by_key(
-        np.append(contexts, words), np.append(tables, nothing), np.append(nothing, tables)
-    )
-    return _TALLIES.pack(layout.bucket(word), cell, word=word, as_context=as_context, as_dish=as_dish)
+def _sums(size: int, places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """The sum of the values, or their number, at each of ``size`` places."""
+    return np.bincount(places, values, size).astype(np.int64, copy=False)
 
 
-def _count_pairs(
-    layout: _Layout, part: int, parts: int, chunk_id: int, chunk: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    words, _ = _tokens(chunk["text"])
-    contexts = np.roll(words, 1)
-    own = np.flatnonzero(layout.cell(_pair_keys(contexts, words)) % parts == part)
-    keys, context, word, count = _distinct_pairs(contexts[own], words[own], np.ones(len(own), np.int8))
-    yield _DISHES.pack(layout.cell(keys), chunk_id, context=context, word=word, count=count)
+def _count_pairs(layout: _Layout, part: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    is_own = np.arange(layout.cells) % parts == part
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        found = []
+        for words, _ in _tokens(chunk["text"]):
+            contexts = np.roll(words, 1)
+            keys = _pair_keys(contexts, words)
+            own = np.flatnonzero(is_own.take(layout.cell(keys)))
+            found.append((keys.take(own), contexts.take(own), words.take(own)))
+        keys, contexts, words = map(np.concatenate, zip(*found))
+        keys, order = sort_hashes(keys)
+        starts, counts = runs(keys)
+        if len(first := order[starts]):
+            yield _COUNTED.pack(layout.cell(keys[starts]), 0, context=contexts[first], word=words[first], count=counts)
 
 
 def _open_cell(layout: _Layout, cell: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
-    arrived = _DISHES.unpack(blocks)
-    keys, contexts, words, counts = _distinct_pairs(arrived.context, arrived.word, arrived.count)
-    once, nothing = counts == 1, np.zeros(len(keys), bool)
+    arrived = _COUNTED.unpack(blocks)
+    keys, order = sort_hashes(_pair_keys(arrived.context, arrived.word))
+    starts, _ = runs(keys)
+    keys, first, counts = keys[starts], order[starts], np.add.reduceat(arrived.count[order], starts, dtype=np.int64)
+    words, numbered = number_hashes(np.append(arrived.context[first], arrived.word[first]))
+    (context, word), per_word = numbered.reshape(2, -1), partial(_sums, len(words))
+    once, often = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
     yield _SINGLES.pack(cell, cell, packed_keys=_packed(keys[once]))
-    yield _DISHES.pack(cell, cell, context=contexts[~once], word=words[~once], count=counts[~once])
-    yield _tallies(layout, cell, contexts[~once], words[~once], ~nothing[~once])
-    word, count, as_context, as_dish = sum_by_key(
-        np.append(contexts, words), np.append(nothing, counts), np.append(once, nothing), np.append(nothing, once)
+    yield _DISH_KEYS.pack(cell, cell, packed_keys=_packed(keys[often]), count=counts[often])
+    count, as_context, as_dish = per_word(word, counts), per_word(context[once]), per_word(word[once])
+    yield _WORDS.pack(layout.bucket(words), cell, word=words, count=count, as_context=as_context, as_dish=as_dish)
+
+    context, word = context[often], word[often]
+    as_context, as_dish = per_word(context), per_word(word)
+    used = as_context + as_dish > 0
+    number, words = np.cumsum(used) - 1, words[used]
+    yield _DISHES.pack(cell, cell, context=number[context], word=number[word], count=counts[often])
+    yield _FIRST_TALLIES.pack(
+        layout.bucket(words), cell, word=words, as_context=as_context[used], as_dish=as_dish[used]
     )
-    yield _WORDS.pack(layout.bucket(word), cell, word=word, count=count, as_context=as_context, as_dish=as_dish)
-
-
-def _summed_words(blocks: pa.Table) -> tuple[np.ndarray, ...]:
-    """A bucket's words with their counts, and the tables that single pairs give them as context and as dish."""
-    words = _WORDS.unpack(blocks)
-    return sum_by_key(words.word, words.count, words.as_context, words.as_dish)
 
 
 def _gather_words(target: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Add up each word's counts, and the tables that single pairs give it as context and as dish."""
     yield from blocks.filter(pc.not_equal(blocks["kind"], _WORDS.kind)).to_batches()
-    yield _WORDS.pack(target, target, **dict(zip(_WORDS.fields, _summed_words(blocks))))
+    arrived = _WORDS.unpack(blocks)
+    words, word = number_hashes(arrived.word)
+    sums = {name: _sums(len(words), word, getattr(arrived, name)) for name in ("count", "as_context", "as_dish")}
+    yield _WORDS.pack(target, target, word=words, **sums)
 
 
 def _seat_parent(
@@ -265,15 +300,17 @@ def _seat_parent(
         yield from blocks.to_batches()
         return
     rng = np.random.default_rng([sampler.seed, sweep, target])
-    (words, counts, as_context, customers), tallies = _summed_words(blocks), _TALLIES.unpack(blocks)
-    asked = np.searchsorted(words, tallies.word)
-    np.add.at(as_context, asked, tallies.as_context.view(np.int64))
-    np.add.at(customers, asked, tallies.as_dish.view(np.int64))
+    known, tallies = _WORDS.unpack(blocks), (_TALLIES if sweep else _FIRST_TALLIES).unpack(blocks)
+    words, counts = known.word, known.count
+    asked = tallies.seat if sweep else _find(words, tallies.word)
+    as_context = known.as_context + _sums(len(words), asked, tallies.as_context)
+    customers = known.as_dish + _sums(len(words), asked, tallies.as_dish)
     tables = draw_tables(customers, np.full(len(words), weight), stirling, rng)
     seated = customers - sampler.parent_discount * tables
 
     opening = draw_opening_weights(as_context, sampler.discount, sampler.strength, rng)
-    yield _WEIGHTS.pack(tallies.sender, target, opening=opening[asked], dish=(rng.gamma(seated) + weight)[asked])
+    dish = rng.gamma(seated) + weight
+    yield _WEIGHTS.pack(tallies.sender, target, seat=asked, opening=opening.take(asked), dish=dish.take(asked))
     yield _PARENT.pack(target, sweep, as_context=as_context, seated=seated)
     yield _TOTALS.pack(
         target, sweep, tokens=[counts.sum()], words=[len(words)], customers=[customers.sum()], tables=[tables.sum()]
@@ -285,11 +322,13 @@ def _seat_cell(
 ) -> Iterator[pa.RecordBatch]:
     """Reseat every dish of a cell, given its restaurant's opening weight and its probability in the parent."""
     dishes, weights = _DISHES.unpack(blocks), _WEIGHTS.unpack(blocks)
-    context, word = np.unique(np.append(dishes.context, dishes.word), return_inverse=True)[1].reshape(2, -1)
+    opening, dish = weights.opening.take(dishes.context), weights.dish.take(dishes.word)
     rng = np.random.default_rng([sampler.seed, sweep, cell])
-    tables = draw_tables(dishes.count, weights.opening[context] * (scale * weights.dish[word]), stirling, rng)
-    yield _TABLES.pack(cell, sweep, tables=tables)
-    yield _tallies(layout, cell, dishes.context, dishes.word, tables)
+    tables = draw_tables(dishes.count, opening * (scale * dish), stirling, rng)
+    if sweep > sampler.burn_in:
+        yield _TABLES.pack(cell, sweep, tables=tables)
+    as_context, as_dish = (_sums(len(weights.seat), role, tables) for role in (dishes.context, dishes.word))
+    yield _TALLIES.pack(weights.sender, cell, seat=weights.seat, as_context=as_context, as_dish=as_dish)
 
 
 def _average(
@@ -297,13 +336,12 @@ def _average(
 ) -> Iterator[pa.RecordBatch]:
     """Reduce the samples to the terms of the predictive probability."""
     if target < layout.cells:
-        dishes, singles = _DISHES.unpack(blocks), _unpacked(_SINGLES.unpack(blocks).packed_keys)
-        tables = _TABLES.unpack(blocks).tables.reshape(sampler.samples, -1).mean(axis=0)
-        keys = np.append(singles, _pair_keys(dishes.context, dishes.word))
-        seated = np.append(np.full(len(singles), 1 - sampler.discount), dishes.count - sampler.discount * tables)
-        yield _PAIRS.pack(target, target, packed_keys=_packed(keys), seated=seated)
+        dishes = _DISH_KEYS.unpack(blocks)
+        seated = dishes.count - sampler.discount * _TABLES.unpack(blocks).tables.reshape(sampler.samples, -1).mean(0)
+        yield _PAIRS.pack(target, target, packed_keys=dishes.packed_keys, seated=seated)
         return
-    (words, counts, *_), samples = _summed_words(blocks), _PARENT.unpack(blocks)
+    known, samples = _WORDS.unpack(blocks), _PARENT.unpack(blocks)
+    words, counts = known.word, known.count
     tables, seated = (values.reshape(sampler.samples, -1).T for values in (samples.as_context, samples.seated))
     back_off = (sampler.strength + sampler.discount * tables) / (sampler.strength + counts[:, None])
     yield _VOCABULARY.pack(target, target, word=words, count=counts)
@@ -311,29 +349,37 @@ def _average(
 
 
 def _ask(layout: _Layout, chunk_id: int, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    tokens, lengths = _tokens(chunk["text"])
-    words, numbered = np.unique(tokens, return_inverse=True)
+    tokens, lengths = map(np.concatenate, zip(*_tokens(chunk["text"])))
+    words, numbered = number_hashes(tokens)
     pairs = np.sort(_pair_keys(np.roll(tokens, 1), tokens))
     pairs = pairs[runs(pairs)[0]]
     yield _ASKED_WORDS.pack(layout.bucket(words), chunk_id, word=words)
     yield _ASKED_PAIRS.pack(layout.cell(pairs), chunk_id, key=pairs)
 
     place, has_id = numbers(chunk, "place", "has_id")
-    packed = np.frombuffer(pa.compress(numbered.astype(np.uint32).tobytes(), "zstd"), np.uint8)
+    packed = np.frombuffer(pa.compress(numbered.tobytes(), "zstd"), np.uint8)
     yield _ASKED_WORDS.pack(chunk_id, chunk_id, word=words)
     yield _TOKENS.pack(chunk_id, chunk_id, packed=packed)
     yield _DOCUMENTS.pack(chunk_id, chunk_id, place=place, has_id=has_id, length=lengths)
 
 
 def _find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The index of each asked value among the known ones, or their number if it is unknown."""
-    return pc.index_in(pa.array(asked), pa.array(known)).fill_null(len(known)).to_numpy()
+    """The index of each asked hash among the known ones, which ascend, or their number if it is unknown."""
+    found = np.full(len(asked), len(known))
+    if len(known):
+        asked, order = sort_hashes(asked)
+        places = np.searchsorted(known, asked)
+        found[order] = np.where(known.take(places, mode="clip") == asked, places, len(known))
+    return found
 
 
-def _answer(layout: _Layout, unknown_word: list[float], target: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+def _answer(
+    layout: _Layout, discount: float, unknown_word: list[float], target: int, blocks: pa.Table
+) -> Iterator[pa.RecordBatch]:
     if target < layout.cells:
-        pairs, asked = _PAIRS.unpack(blocks), _ASKED_PAIRS.unpack(blocks)
+        pairs, singles, asked = (records.unpack(blocks) for records in (_PAIRS, _SINGLES, _ASKED_PAIRS))
         seated = np.append(pairs.seated, 0)[_find(_unpacked(pairs.packed_keys), asked.key)]
+        seated[_find(_unpacked(singles.packed_keys), asked.key) < len(singles.packed_keys)] = 1 - discount
         yield _SEATED.pack(asked.sender, target, seated=seated)
     elif target < layout.cells + layout.buckets:
         words, predictions, asked = (records.unpack(blocks) for records in (_VOCABULARY, _PREDICTIONS, _ASKED_WORDS))
@@ -350,7 +396,7 @@ def _score(add_one_total: int, strength: float, _: int, blocks: pa.Table) -> Ite
     docs, words = _DOCUMENTS.unpack(blocks), _ASKED_WORDS.unpack(blocks).word
     word = np.frombuffer(pa.decompress(_TOKENS.unpack(blocks).packed, 4 * docs.length.sum(), "zstd"), np.int32)
     context, counts, predictions = np.roll(word, 1), _COUNTS.unpack(blocks).count, _PREDICTIONS.unpack(blocks)
-    pair = np.unique(_pair_keys(words[context], words[word]), return_inverse=True)[1]
+    pair = number_hashes(_pair_keys(words.take(context), words.take(word)))[1]
 
     back_off, parent = (values.reshape(len(words), -1) for values in (predictions.back_off, predictions.parent))
     own = _SEATED.unpack(blocks).seated[pair] / (strength + counts)[context]

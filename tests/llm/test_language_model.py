@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sheafwork.llm.arrays import word_hashes
-from sheafwork.llm.language_model import Sampler, _pair_keys, fit_language_model, score_documents
+from sheafwork.llm.arrays import number_hashes, sort_hashes, word_hashes
+from sheafwork.llm.language_model import Sampler, _Layout, _pair_keys, fit_language_model, score_documents
 from sheafwork.llm.seating import ROOM, draw_opening_weights, draw_tables, log_stirling_numbers
 from tests.llm.corpora import documents, odd_rows, prose, unordered
 
@@ -105,6 +105,20 @@ def test_held_out_perplexity_is_near_that_of_the_source(spark):
     assert all(3 <= row.perplexity < 3.2 if row.doc_id < 10 else row.perplexity > 100 for row in scored)
 
 
+def test_the_blocks_of_a_sweep_grow_like_the_corpus():
+    small, large = _Layout.grown(256, 64), _Layout.grown(16 * 256, 16 * 64)
+    assert small == _Layout(256, 64)
+    assert large.cells * large.buckets == 16 * small.cells * small.buckets
+
+
+@pytest.mark.parametrize("size, bound", [(0, 1), (1, 2**64), (5000, 2**64), (5000, 300)])
+def test_hashes_are_sorted_and_numbered_even_if_only_their_low_bits_differ(size, bound):
+    hashes = np.random.default_rng(0).integers(bound, size=size, dtype=np.uint64)
+    ascending, order = sort_hashes(hashes)
+    assert np.array_equal(ascending, np.sort(hashes)) and np.array_equal(order, np.argsort(hashes, kind="stable"))
+    assert all(map(np.array_equal, number_hashes(hashes), np.unique(hashes, return_inverse=True)))
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SHORT_CHAIN, passes=1)
     assert score_documents(documents(spark, []), model, passes=1).collect() == []
