@@ -7,6 +7,7 @@ import pytest
 
 from sheafwork import Settings, Warehouse, refresh
 from sheafwork.plans import consolidation
+from sheafwork.plans.rehearsals import refresh_from_storage
 from tests.helpers import NOTHING_IS_SMALL, submissions, write_tables
 
 MANIFESTS, RECORDS, CELL_BYTES = 12, 10, 20_000
@@ -56,3 +57,7 @@ def test_a_refresh_shuffles_the_texts_once_and_the_records_never(spark, source,
     assert 0.5 < traffic(lambda: refresh(source, warehouse, Settings(buckets=3))) < 1.3
     assert warehouse.table("ImagingLevel2").read().count() == MANIFESTS * RECORDS
     assert len(warehouse.combined.read().inputFiles()) == len(warehouse.combined.require().pieces)
+
+
+def test_texts_from_storage_are_shuffled_once_after_they_are_staged_for_two_nights(spark, source, traffic):
+    assert 0.5 < traffic(lambda: refresh_from_storage(spark, source)) < 2.3
