@@ -6,9 +6,12 @@ import random
 import pytest
 
 from sheafwork import Settings, Warehouse, refresh
+from sheafwork.operators.graph import nodes_reaching
+from sheafwork.operators.skew import matching, sift
 from sheafwork.plans import consolidation
+from sheafwork.plans.editions import purge_withdrawn
 from sheafwork.plans.rehearsals import refresh_from_storage
-from tests.helpers import NOTHING_IS_SMALL, submissions, write_tables
+from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows_of, submissions, write_tables
 
 MANIFESTS, RECORDS, CELL_BYTES = 12, 10, 20_000
 MODEL = {"Imaging Level 2": "Component, Filename", "Participant": "Participant ID, Consent Group, Filename"}
@@ -61,3 +64,34 @@ def test_a_refresh_shuffles_the_texts_once_and_the_records_never(spark, source,
 
 def test_texts_from_storage_are_shuffled_once_after_they_are_staged_for_two_nights(spark, source, traffic):
     assert 0.5 < traffic(lambda: refresh_from_storage(spark, source)) < 2.3
+
+
+def test_sifting_loses_no_match_however_small_the_filter(spark):
+    rows = spark.range(200).selectExpr("nullif(id, 7) AS key")
+    keys, expected = rows.where("key IS NULL OR key < 3"), [(None,), (0,), (1,), (2,)]
+    suspects, others = sift(rows, keys, "key", filter_bits=6)
+    assert_same_rows(suspects.union(others), rows)
+    assert set(expected) < set(rows_of(suspects))
+    assert_same_rows(matching(rows, keys, "key"), expected)
+
+
+def test_a_purge_shuffles_no_record_that_stays(spark, traffic, tmp_path):
+    source, warehouse = write_tables(tmp_path, **wide_tables("Participant")), Warehouse.at(spark)
+    refresh(source, warehouse)
+    assert traffic(lambda: purge_withdrawn(source, warehouse)) < 0.3
+    assert warehouse.table("Participant").read().count() == MANIFESTS * RECORDS - 1
+
+
+def test_a_short_walk_leaves_the_rest_of_the_graph_unshuffled(spark, traffic):
+    edges = spark.range(50_000).where("id % 4 > 0").selectExpr("md5(string(id)) AS node", "md5(string(id - 1)) target")
+    marked, found = spark.sql("SELECT md5('0') AS node"), []
+    assert traffic(lambda: found.extend(nodes_reaching(edges, marked).collect())) < 0.1
+    assert len(found) == 4
+
+
+@pytest.mark.parametrize("single_steps", [0, 2])
+def test_a_walk_goes_on_beyond_its_single_steps(spark, single_steps):
+    ring_and_tail = spark.range(9).selectExpr("string(id) AS node", "string((id + 1) % 6) AS target")
+    edges = ring_and_tail.union(spark.sql("VALUES ('0', 'out'), ('apart', 'out')"))
+    found = nodes_reaching(edges, spark.sql("SELECT '0' AS node"), single_steps)
+    assert_same_rows(found, [(str(node),) for node in range(9)])
