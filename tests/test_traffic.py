@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from sheafwork import Settings, Warehouse, refresh
+from sheafwork import Settings, Warehouse, refresh, refresh_changes
 from sheafwork.operators.graph import nodes_reaching
 from sheafwork.operators.skew import matching, sift
 from sheafwork.plans import consolidation
@@ -66,6 +66,15 @@ def test_texts_from_storage_are_shuffled_once_after_they_are_staged_for_two_nigh
     assert 0.5 < traffic(lambda: refresh_from_storage(spark, source)) < 2.3
 
 
+def test_an_incremental_refresh_shuffles_no_kept_record(spark, source, traffic, tmp_path):
+    warehouse, tables = Warehouse.at(spark), wide_tables()
+    refresh(source, warehouse)
+    tables["manifest_files"][1]["version_number"] = 2
+    assert traffic(lambda: refresh_changes(write_tables(tmp_path / "later", **tables), warehouse)) < 0.5
+    versions = rows_of(warehouse.table("ImagingLevel2").read().select("Manifest_Version"))
+    assert versions == {(1,): (MANIFESTS - 1) * RECORDS, (2,): RECORDS}
+
+
 def test_sifting_loses_no_match_however_small_the_filter(spark):
     rows = spark.range(200).selectExpr("nullif(id, 7) AS key")
     keys, expected = rows.where("key IS NULL OR key < 3"), [(None,), (0,), (1,), (2,)]
