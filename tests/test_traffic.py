@@ -9,7 +9,7 @@ from sheafwork import Settings, Warehouse, refresh, refresh_changes
 from sheafwork.operators.graph import nodes_reaching
 from sheafwork.operators.skew import matching, sift
 from sheafwork.plans import consolidation
-from sheafwork.plans.editions import purge_withdrawn
+from sheafwork.plans.editions import publish_edition, purge_withdrawn
 from sheafwork.plans.rehearsals import refresh_from_storage
 from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows_of, submissions, write_tables
 
@@ -104,3 +104,9 @@ def test_a_walk_goes_on_beyond_its_single_steps(spark, single_steps):
     edges = ring_and_tail.union(spark.sql("VALUES ('0', 'out'), ('apart', 'out')"))
     found = nodes_reaching(edges, spark.sql("SELECT '0' AS node"), single_steps)
     assert_same_rows(found, [(str(node),) for node in range(9)])
+
+
+def test_an_edition_shuffles_no_released_record(spark, source, traffic):
+    edition = Warehouse.at(spark)
+    assert 0.5 < traffic(lambda: publish_edition(source, edition)) < 1.3
+    assert edition.table("ImagingLevel2").read().count() == MANIFESTS * RECORDS
