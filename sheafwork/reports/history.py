@@ -9,11 +9,11 @@ from sheafwork.functions.cells import render_cells
 from sheafwork.functions.text import text_array
 from sheafwork.operators.discovery import distinct_uploads, revised_uploads
 from sheafwork.operators.parsing import explode_records, header_names
-from sheafwork.operators.skew import with_successor
+from sheafwork.operators.skew import sift, with_successor
 from sheafwork.plans.consolidation import Consolidation
 from sheafwork.settings import DEFAULTS, Settings
 from sheafwork.sources.inputs import Source
-from sheafwork.sources.scratch import materialize, work_folder
+from sheafwork.sources.scratch import WIDE_CODEC, materialize, work_folder
 from sheafwork.sources.tables import VersionedTable
 
 _UPLOAD = ["manifest_id", "version_number", "uploaded_at"]
@@ -42,10 +42,15 @@ def record_history(
 ) -> DataFrame:
     """Write each state of each record with the versions and times between which it held."""
     run = Consolidation(spark, source, settings)
-    records = materialize(_keyed_records(run, distinct_uploads(run.uploads)))
-    changes = materialize(_transitions(records, "cells").where("old IS DISTINCT FROM new"))
+    spans = run.uploads.groupBy("manifest_id").agg(F.expr("min(version_number) < max(version_number) AS revised"))
+    # The records of a manifest's only version have one state each, which needs no comparing and no shuffle.
+    revised, unrevised = sift(run.uploads, spans.where("revised"), "manifest_id")
+    records = materialize(_keyed_records(run, distinct_uploads(revised)), WIDE_CODEC)
+    changes = materialize(_transitions(records, "cells").where("old IS DISTINCT FROM new"), WIDE_CODEC)
+    lasting = _keyed_records(run, distinct_uploads(unrevised)).withColumnRenamed("content", "new")
     history = (
         with_successor(changes, ["manifest_id", "record_key"], "version_number", "uploaded_at")
+        .unionByName(lasting, allowMissingColumns=True)
         .where("new IS NOT NULL")
         .selectExpr(
             "manifest_id",

@@ -11,6 +11,7 @@ from sheafwork.operators.skew import matching, sift
 from sheafwork.plans import consolidation
 from sheafwork.plans.editions import publish_edition, purge_withdrawn
 from sheafwork.plans.rehearsals import refresh_from_storage
+from sheafwork.reports.history import record_history
 from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows_of, submissions, write_tables
 
 MANIFESTS, RECORDS, CELL_BYTES = 12, 10, 20_000
@@ -110,3 +111,9 @@ def test_an_edition_shuffles_no_released_record(spark, source, traffic):
     edition = Warehouse.at(spark)
     assert 0.5 < traffic(lambda: publish_edition(source, edition)) < 1.3
     assert edition.table("ImagingLevel2").read().count() == MANIFESTS * RECORDS
+
+
+def test_the_history_shuffles_no_record_of_an_unrevised_manifest(spark, source, traffic):
+    states = []
+    assert 0.5 < traffic(lambda: states.extend(record_history(spark, source).drop("cells").collect())) < 1.3
+    assert [(state.from_version, state.to_version) for state in states] == [(1, None)] * MANIFESTS * RECORDS
