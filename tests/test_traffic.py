@@ -10,8 +10,10 @@ from sheafwork.operators.graph import nodes_reaching
 from sheafwork.operators.skew import matching, sift
 from sheafwork.plans import consolidation
 from sheafwork.plans.editions import publish_edition, purge_withdrawn
+from sheafwork.plans.merges import update_file_facts
 from sheafwork.plans.rehearsals import refresh_from_storage
 from sheafwork.reports.history import record_history
+from sheafwork.sources.inputs import Inputs
 from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows_of, submissions, write_tables
 
 MANIFESTS, RECORDS, CELL_BYTES = 12, 10, 20_000
@@ -85,6 +87,15 @@ def test_sifting_loses_no_match_however_small_the_filter(spark):
     assert_same_rows(matching(rows, keys, "key"), expected)
 
 
+def test_new_file_facts_shuffle_only_the_records_that_change(spark, source, traffic, tmp_path):
+    warehouse = Warehouse.at(spark)
+    refresh(source, warehouse)
+    catalog = Inputs(spark, write_tables(tmp_path / "later", **wide_tables(size=20)))["file_catalog"]
+    assert traffic(lambda: update_file_facts(warehouse, catalog)) < 0.3
+    sizes = rows_of(warehouse.table("ImagingLevel2").read().select("File_Size"))
+    assert sizes == {(20,): 1, (None,): MANIFESTS * RECORDS - 1}
+
+
 def test_a_purge_shuffles_no_record_that_stays(spark, traffic, tmp_path):
     source, warehouse = write_tables(tmp_path, **wide_tables("Participant")), Warehouse.at(spark)
     refresh(source, warehouse)
