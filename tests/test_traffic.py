@@ -65,6 +65,12 @@ def test_a_refresh_shuffles_the_texts_once_and_the_records_never(spark, source,
     assert len(warehouse.combined.read().inputFiles()) == len(warehouse.combined.require().pieces)
 
 
+def test_tables_store_checksum_like_text_in_half_its_size(spark, source, tmp_path):
+    refresh(source, Warehouse(spark, str(tmp_path / "warehouse")))
+    stored = sum(file.stat().st_size for file in (tmp_path / "warehouse" / "tables").rglob("*.parquet"))
+    assert 0.4 < stored / (MANIFESTS * RECORDS * CELL_BYTES) < 0.7
+
+
 def test_texts_from_storage_are_shuffled_once_after_they_are_staged_for_two_nights(spark, source, traffic):
     assert 0.5 < traffic(lambda: refresh_from_storage(spark, source)) < 2.3
 
