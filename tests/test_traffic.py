@@ -13,7 +13,7 @@ from sheafwork.plans.editions import publish_edition, purge_withdrawn
 from sheafwork.plans.merges import update_file_facts
 from sheafwork.plans.rehearsals import refresh_from_storage
 from sheafwork.reports.history import record_history
-from sheafwork.sources.inputs import Inputs
+from sheafwork.sources.inputs import CATALOG, SCHEMAS, Inputs
 from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows_of, submissions, write_tables
 
 MANIFESTS, RECORDS, CELL_BYTES = 12, 10, 20_000
@@ -71,6 +71,13 @@ def test_tables_store_checksum_like_text_in_half_its_size(spark, source, tmp_pat
     assert 0.4 < stored / (MANIFESTS * RECORDS * CELL_BYTES) < 0.7
 
 
+def test_a_refresh_from_named_tables_shuffles_the_texts_once(spark, source, traffic):
+    for table in SCHEMAS:
+        Inputs(spark, source)[table].createOrReplaceTempView(f"wide_{table}")
+    named = {table: f"{CATALOG}wide_{table}" for table in SCHEMAS}
+    assert 0.5 < traffic(lambda: refresh(named, Warehouse.at(spark))) < 1.3
+
+
 def test_texts_from_storage_are_shuffled_once_after_they_are_staged_for_two_nights(spark, source, traffic):
     assert 0.5 < traffic(lambda: refresh_from_storage(spark, source)) < 2.3
 
