@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -151,10 +153,7 @@ def _encode(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, special_tokens_as_text: bool
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Per chunk of documents: all their ids, and each one's length, place and whether it has an id."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = special_tokens_as_text
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _worker_tokenizer(definition, special_tokens_as_text)
     cache = FragmentCache(
         lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     )
@@ -168,6 +167,18 @@ def _encode(
         yield ids, np.diff(offsets) + 1, *numbers(chunk, "place", "has_id")
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str, special_tokens_as_text: bool) -> Tokenizer:
+    """One tokenizer for all tasks of a process, since each one that is loaded leaves memory behind for good."""
+    # A task has one core. Otherwise the library starts a thread, with its own memory, for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = special_tokens_as_text
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _splits_like_byte_level_bpe(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False

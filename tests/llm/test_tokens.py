@@ -2,6 +2,7 @@
 
 import base64
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sheafwork.llm import token_store
 from sheafwork.llm.bpe import ByteBpe, decode, encode, encode_and_decode
 from sheafwork.llm.dac import CodeFile, write_codes
 from sheafwork.llm.fragments import SPLIT_PATTERN, FragmentCache
@@ -107,3 +109,12 @@ def test_an_empty_store_can_be_read_but_not_written_over(spark, tmp_path):
     assert read_tokens(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileExistsError):
         write_tokens(*arguments)
+
+
+def test_the_tasks_of_one_process_load_the_tokenizer_once(monkeypatch):
+    definition = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    monkeypatch.setattr(token_store, "Tokenizer", loader := Mock(wraps=Tokenizer))
+    batch = pa.record_batch({"text": ["one text"], "place": [1], "has_id": [True]})
+    tasks = [next(token_store._encode(iter([batch]), definition, 2, False))[0].tolist() for _ in range(3)]
+    assert tasks == [Tokenizer.from_str(definition).encode("one text", add_special_tokens=False).ids + [2]] * 3
+    assert loader.from_str.call_count == 1
