@@ -4,16 +4,20 @@ import base64
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheafwork import Settings, Warehouse, refresh, refresh_changes
+from sheafwork.operators.catalog import file_facts
+from sheafwork.operators.enrich import attach_file_facts
 from sheafwork.operators.graph import nodes_reaching
+from sheafwork.operators.lanes import Lanes
 from sheafwork.operators.skew import matching, sift
 from sheafwork.plans import consolidation
 from sheafwork.plans.editions import publish_edition, purge_withdrawn
 from sheafwork.plans.merges import update_file_facts
 from sheafwork.plans.rehearsals import refresh_from_storage
 from sheafwork.reports.history import record_history
-from sheafwork.sources.inputs import CATALOG, SCHEMAS, Inputs
+from sheafwork.sources.inputs import CATALOG, SCHEMAS, Inputs, locate_tables
 from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows_of, submissions, write_tables
 
 MANIFESTS, RECORDS, CELL_BYTES = 12, 10, 20_000
@@ -78,6 +82,40 @@ def test_a_refresh_from_named_tables_shuffles_the_texts_once(spark, source, traf
     assert 0.5 < traffic(lambda: refresh(named, Warehouse.at(spark))) < 1.3
 
 
+def test_lanes_grow_with_the_texts_of_a_named_table(spark, source, monkeypatch):
+    monkeypatch.setattr(consolidation, "_MOST_LANE_BYTES", RECORDS * CELL_BYTES)
+    uploads = Inputs(spark, source)["manifest_files"]
+    named = locate_tables(source) | {"manifest_files": f"{CATALOG}long_uploads"}
+
+    def lanes(repeats):
+        uploads.withColumn("csv_text", F.repeat("csv_text", repeats)).createOrReplaceTempView("long_uploads")
+        return consolidation.Consolidation(spark, named).lanes
+
+    assert [lanes(repeats) for repeats in (0, 1, 4)] == [Lanes(1, 2), Lanes(1, 4), Lanes(1, 13)]
+
+
+def with_checksums(spark, folder, checksums):
+    """One file record per checksum, after it has looked up the facts of its file."""
+    catalog = [{"entity_id": f"f{n}", "file_md5": md5} for n, md5 in enumerate(checksums)]
+    files = Inputs(spark, write_tables(folder, file_catalog=catalog))["file_catalog"]
+    rows = files.selectExpr("entity_id", "entity_id AS release_id", "'ImagingLevel2' AS component")
+    return attach_file_facts(rows, file_facts(files), Settings()).select("entity_id", "md5")
+
+
+def test_checksums_are_shuffled_in_half_their_size(spark, traffic, tmp_path):
+    # Made up, and so long that all else weighs nothing beside them.
+    rng, found = random.Random(0), []
+    checksums = [rng.randbytes(CELL_BYTES // 2).hex() for _ in range(MANIFESTS * RECORDS)]
+    assert 0.4 < traffic(lambda: found.extend(with_checksums(spark, tmp_path, checksums).collect())) < 0.7
+    assert dict(found) == {f"f{n}": md5 for n, md5 in enumerate(checksums)}
+
+
+def test_checksums_keep_any_spelling(spark, tmp_path):
+    # Made up for this test, and all but the first deliberately irregular.
+    checksums = ["00ff" * 8, "00FF" * 8, "0aB1", "abc", "0", "", " ab", "ab\n", "0xab", "none", "éé", None]
+    assert_same_rows(with_checksums(spark, tmp_path, checksums), [(f"f{n}", md5) for n, md5 in enumerate(checksums)])
+
+
 def test_texts_from_storage_are_shuffled_once_after_they_are_staged_for_two_nights(spark, source, traffic):
     assert 0.5 < traffic(lambda: refresh_from_storage(spark, source)) < 2.3
 
